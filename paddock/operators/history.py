@@ -226,3 +226,10 @@ def people_form(runners: DataFrame) -> DataFrame:
     out = out.join(person_days(runners, "jk_no", "jockey"), ["jk_no", "race_date"], "left")
     out = out.join(person_days(runners, "trainer_id", "trainer"), ["trainer_id", "race_date"], "left")
     return out.select(*RUNNER_KEY, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in PEOPLE_COLUMNS])
+
+
+def prior_ranked_starts(runners: DataFrame) -> DataFrame:
+    """``prev_total_races`` alone: ranked starts of the horse on strictly earlier days."""
+    before = (Window.partitionBy("horse_id").orderBy(F.unix_date("race_date"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    return runners.select(*RUNNER_KEY, F.count("final_rank").over(before).alias("prev_total_races"))
