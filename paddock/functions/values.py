@@ -22,10 +22,13 @@ _NUMBER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 @dataclass(frozen=True)
 class Value:
-    """A feed value as its JSON kind (STRING, BIGINT, DECIMAL(p,s), BOOLEAN, VOID, ...) and its text."""
+    """A feed value: its JSON kind (STRING, BIGINT, DECIMAL(p,s), BOOLEAN, VOID, ...), its text, and
+    whether it is truthy as sent (``t``) and after trimming text (``tt``)."""
 
     kind: Column
     text: Column
+    t: Column
+    tt: Column
 
 
 def _slot(name: str) -> str:
@@ -35,21 +38,45 @@ def _slot(name: str) -> str:
 
 def field(name: str) -> Value:
     """The extracted columns of field ``name`` (see ``extract``)."""
-    return Value(F.col(f"_k_{_slot(name)}"), F.col(f"_s_{_slot(name)}"))
+    n = _slot(name)
+    return Value(F.col(f"_k_{n}"), F.col(f"_s_{n}"), F.col(f"_t_{n}"), F.col(f"_u_{n}"))
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+
+
+def _truthy(kind: Column, text: Column) -> Column:
+    test = (F.when(kind == "STRING", text != "")
+            .when(kind == "BOOLEAN", text == "true")
+            .when(_is_number(kind), text.try_cast("double") != 0)
+            .when(kind == "VOID", F.lit(False))
+            .otherwise(F.lit(True)))
+    return kind.isNotNull() & F.coalesce(test, F.lit(False))
 
 
 def extract(df: DataFrame, names: list[str], map_col: str = "f") -> DataFrame:
-    """Add the kind and text columns of every named field of the map column; absent fields are null."""
-    cols = []
-    for n in dict.fromkeys(names):
+    """Add kind, text and truthiness columns for every named field of the map column.
+
+    Two steps, so each field's variant is decoded once and each rule below is
+    a small expression over plain columns; absent fields are null and falsy.
+    """
+    names = list(dict.fromkeys(names))
+    first = []
+    for n in names:
         v = F.try_element_at(F.col(map_col), F.lit(n))
-        cols += [F.schema_of_variant(v).alias(f"_k_{_slot(n)}"),
-                 F.try_variant_get(v, "$", "string").alias(f"_s_{_slot(n)}")]
-    return df.select("*", *cols)
+        first += [F.schema_of_variant(v).alias(f"_k_{_slot(n)}"),
+                  F.try_variant_get(v, "$", "string").alias(f"_s_{_slot(n)}")]
+    out = df.select("*", *first)
+    second = []
+    for n in names:
+        k, s = F.col(f"_k_{_slot(n)}"), F.col(f"_s_{_slot(n)}")
+        second += [_truthy(k, s).alias(f"_t_{_slot(n)}"), _truthy(k, strip(s)).alias(f"_u_{_slot(n)}")]
+    return out.select("*", *second)
 
 
 def drop_extracted(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("_k_", "_s_"))])
+    return df.drop(*[c for c in df.columns if c.startswith(("_k_", "_s_", "_t_", "_u_"))])
 
 
 def strip(text: Column) -> Column:
@@ -58,28 +85,24 @@ def strip(text: Column) -> Column:
 
 
 def is_number(v: Value) -> Column:
-    return v.kind.isin(*_NUMBER_KINDS) | v.kind.startswith("DECIMAL")
+    return _is_number(v.kind)
 
 
 def truthy(v: Value, trimmed: bool = False) -> Column:
     """Present and not null, false, 0 or an empty string (after trimming if asked)."""
-    s = strip(v.text) if trimmed else v.text
-    test = (F.when(v.kind == "STRING", s != "")
-            .when(v.kind == "BOOLEAN", v.text == "true")
-            .when(is_number(v), v.text.try_cast("double") != 0)
-            .when(v.kind == "VOID", F.lit(False))
-            .otherwise(F.lit(True)))
-    return v.kind.isNotNull() & F.coalesce(test, F.lit(False))
+    return v.tt if trimmed else v.t
 
 
 def first_truthy(*values: Value, trimmed: bool = False) -> Value:
-    """The first alias that is truthy (a null value when none is)."""
+    """The first alias that is truthy (a null, falsy value when none is)."""
     kind, text = F.lit(None).cast("string"), F.lit(None).cast("string")
+    any_true = F.lit(False)
     for v in reversed(values):
-        t = truthy(v, trimmed)
-        kind = F.when(t, v.kind).otherwise(kind)
-        text = F.when(t, v.text).otherwise(text)
-    return Value(kind, text)
+        flag = truthy(v, trimmed)
+        kind = F.when(flag, v.kind).otherwise(kind)
+        text = F.when(flag, v.text).otherwise(text)
+        any_true = flag | any_true
+    return Value(kind, text, any_true, any_true)
 
 
 def text_or(v: Value, default: str | None = "", trim: bool = True) -> Column:

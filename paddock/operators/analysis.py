@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators.history import HISTORY_COLUMNS, PEOPLE_COLUMNS, horse_history, people_form
+from paddock.session import reuse
 
 ENTRY_COLUMNS = [
     "jk_no", "trainer_id", "entry_number", "horse_weight", "horse_weight_diff", "horse_race_days",
@@ -93,6 +94,7 @@ def analysis_rows(runners: DataFrame, races: DataFrame, horses: DataFrame) -> Da
     History is computed over all runners, including those whose race or horse
     row is missing, and only then restricted to star-join runners.
     """
+    runners = reuse(runners)
     race_side = races.select(*RK, *RACE_COLUMNS).withColumn("_has_race", F.lit(True))
     with_race = runners.join(race_side, RK, "left")
     history = horse_history(with_race)

@@ -115,16 +115,17 @@ def racing_features(rows: DataFrame) -> DataFrame:
 
     The field windows share one partitioning by race key. The practical score
     divides by the largest speed score of the whole input: a one-row global
-    aggregate, joined back as a broadcast of that single row.
+    aggregate over row-level columns (so it needs no field window), joined
+    back as a broadcast of that single row.
     """
+    speed = F.col("prev_3_avg_speed_mps")
+    rows = rows.withColumns(practical_columns())
+    rows = rows.withColumn("speed_competitiveness",
+                           F.when(speed > 0, speed * (1 + F.col("distance_performance_score"))).otherwise(0.0))
+    best = rows.agg(F.max("speed_competitiveness").alias("_best_speed"))
     out = rows.select("*", *zscore_columns(), *field_ranks_columns(), time_advantage_column())
     out = out.withColumns(composite_columns())
     out = out.withColumn("championship_probability", championship_probability())
-    out = out.withColumns(practical_columns())
-    speed = F.col("prev_3_avg_speed_mps")
-    out = out.withColumn("speed_competitiveness",
-                         F.when(speed > 0, speed * (1 + F.col("distance_performance_score"))).otherwise(0.0))
-    best = out.agg(F.max("speed_competitiveness").alias("_best_speed"))
     out = out.crossJoin(F.broadcast(best))
     out = out.withColumn(
         "practical_racing_score",

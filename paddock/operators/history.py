@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
+from paddock.session import reuse
 
 NO_RANK_MEAN = 6.0
 """Mean rank assumed for a horse with no earlier ranked start."""
@@ -84,7 +85,7 @@ def horse_history(runners: DataFrame) -> DataFrame:
     times to null.
     """
     rank = F.col("final_rank")
-    base = runners.withColumn(_DAY, F.unix_date("race_date")).repartition("horse_id")
+    base = reuse(runners.withColumn(_DAY, F.unix_date("race_date")).repartition("horse_id"))
 
     ranked = base.where(rank.isNotNull())
     rank_state = _end_of_day(ranked, ["horse_id"], {

@@ -46,7 +46,7 @@ def result_items(pages: DataFrame) -> DataFrame:
 
 def with_keys(items: DataFrame) -> DataFrame:
     """Items with their resolved keys and a ``_valid`` flag (all required keys truthy after trimming)."""
-    extracted = [c for c in items.columns if c.startswith(("_k_", "_s_"))]
+    extracted = [c for c in items.columns if c.startswith(("_k_", "_s_", "_t_", "_u_"))]
     out = items.select(
         *PAGE_IDENTITY, "item", *extracted,
         V.yyyymmdd(_f("rcDate")).alias("race_date"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators import analysis, field, history, prepare
-from paddock.session import new_output_dir
+from paddock.session import new_output_dir, reuse
 from paddock.sources.tables import load_races, load_runners, read_table
 
 
@@ -98,7 +98,7 @@ def analysis_table(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return field.smoothed_rates(analysis_rows(spark, tables_dir))
+    return reuse(field.smoothed_rates(analysis_rows(spark, tables_dir)))
 
 
 def smoothed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

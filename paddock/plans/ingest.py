@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators import ingest, normalize
-from paddock.plans.prepare import reuse
-from paddock.session import new_output_dir
+from paddock.session import new_output_dir, reuse
 from paddock.sources import feeds
 from paddock.sources.tables import latest_runners, race_rows, read_table
 

@@ -14,16 +14,10 @@ from paddock import RUNNER_KEY
 from paddock.operators import field, prepare
 from paddock.operators.analysis import ANALYSIS_COLUMNS
 from paddock.plans.features import analysis_rows, training_scan
-from paddock.session import ensure_checkpoint_dir
+from paddock.session import reuse
 from paddock.sources.tables import load_runners, read_table
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner, top-three, rank-class and male flags for every runner."""
     horses = read_table(spark, tables_dir, "horses").select("horse_id", "gender")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -50,3 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and continue from there.
+
+    Used where one intermediate feeds several branches of a plan: without it
+    each branch would recompute the whole lineage. The checkpoint keeps the
+    intermediate's partitioning, so a following window on the same key needs
+    no new shuffle, and it is reliable storage, so a lost executor does not
+    force a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
