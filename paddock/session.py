@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,3 +64,19 @@ def reuse(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def row_index(df: DataFrame, name: str = "_index") -> DataFrame:
+    """Number the rows 0..n-1 without moving them all to one task.
+
+    Rows are numbered within their partition, and each partition is offset by
+    the sizes of the partitions before it (a table with one row per partition).
+    The input is checkpointed first so its partitions are stable.
+    """
+    df = reuse(df).withColumn("_pid", F.spark_partition_id())
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*df.columns)) - 1)
+    sizes = df.groupBy("_pid").count()
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
