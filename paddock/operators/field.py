@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 
-FIELD = Window.partitionBy(*RK)
+
+
+def _field() -> Window:
+    """All runners of one race key."""
+    return Window.partitionBy(*RK)
+
 
 ZSCORE_INPUTS = [
     # (input column, output column, constant added to the deviation)
@@ -44,14 +49,14 @@ def smoothed_rates(rows: DataFrame) -> DataFrame:
 def field_rank(value: Column, ascending: bool = False) -> Column:
     """Rank within the field, ties sharing the lowest rank; a null value gets no rank."""
     order = value.asc_nulls_last() if ascending else value.desc_nulls_last()
-    return F.when(value.isNotNull(), F.rank().over(FIELD.orderBy(order)))
+    return F.when(value.isNotNull(), F.rank().over(_field().orderBy(order)))
 
 
 def zscore_columns() -> list[Column]:
     out = []
     for source, name, eps in ZSCORE_INPUTS:
         x = F.col(source).cast("double")
-        mean, sd, n = F.avg(x).over(FIELD), F.stddev_samp(x).over(FIELD), F.count(x).over(FIELD)
+        mean, sd, n = F.avg(x).over(_field()), F.stddev_samp(x).over(_field()), F.count(x).over(_field())
         out.append(F.when(x.isNotNull() & (n >= 2), (x - mean) / (sd + eps)).alias(name))
     return out
 
@@ -63,7 +68,7 @@ def field_ranks_columns() -> list[Column]:
 def time_advantage_column() -> Column:
     """(n + 1 - rank) / n of the recent same-distance time, fastest first; n counts the whole field."""
     rank = field_rank(F.col("prev_3_avg_time_same_distance"), ascending=True)
-    n = F.count(F.lit(1)).over(FIELD)
+    n = F.count(F.lit(1)).over(_field())
     return ((n + 1 - rank) / n).alias("time_advantage_score")
 
 
