@@ -93,7 +93,10 @@ def analysis_table(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     out = output_dir or new_output_dir(spark, "analysis_table")
     rows = analysis_rows(spark, tables_dir).withColumn("race_month", F.date_format("race_date", "yyyy-MM"))
-    rows.repartition("race_month").write.mode("overwrite").partitionBy("race_month").parquet(out)
+    # Range partitioning by date gives each task a short run of days: a month is spread
+    # over as many tasks as its size needs, and each task writes few files.
+    rows = rows.repartitionByRange("race_date")
+    rows.write.mode("overwrite").partitionBy("race_month").parquet(out)
     return spark.read.parquet(out).select(*analysis.ANALYSIS_COLUMNS)
 
 

@@ -164,8 +164,8 @@ def _overwrite_months(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Replace exactly the month partitions present in ``rows``; staged first, then swapped in."""
     staging = new_output_dir(spark, "staging")
     rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+    (spark.read.parquet(staging).repartitionByRange("race_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 
 def _replace_table(spark: SparkSession, path: str, rows: DataFrame) -> None:
