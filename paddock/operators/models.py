@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from paddock.operators import prepare
 
 SEED = 42
+TREE_TUNING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+"""Execution settings for tree learners: larger node batches mean fewer Spark jobs per tree level.
+They change how training is scheduled, not the model's hyperparameters."""
 
 CORE_FEATURES = [
     "horse_age", "is_male", "horse_class_code", "race_distance", "total_horses", "horse_weight",
@@ -76,8 +79,10 @@ def basic_estimators(label: str = "is_winner") -> dict:
     """The basic ensemble: forest (winner weight 20), boosted trees and balanced logistic regression."""
     return {
         "forest": RandomForestClassifier(labelCol=label, featuresCol="fv", weightCol="w", numTrees=500, maxDepth=15,
-                                         minInstancesPerNode=2, featureSubsetStrategy="log2", seed=SEED),
-        "boost": GBTClassifier(labelCol=label, featuresCol="fv", maxIter=200, maxDepth=6, stepSize=0.1, seed=SEED),
+                                         minInstancesPerNode=2, featureSubsetStrategy="log2", seed=SEED,
+                                         **TREE_TUNING),
+        "boost": GBTClassifier(labelCol=label, featuresCol="fv", maxIter=200, maxDepth=6, stepSize=0.1, seed=SEED,
+                               **TREE_TUNING),
     }
 
 
@@ -91,21 +96,23 @@ def fit_logistic(train: DataFrame, label: str, c: float, max_iter: int, features
 def rank_regressors(label: str = "final_rank") -> dict:
     return {
         "rank_forest": RandomForestRegressor(labelCol=label, featuresCol="fv", numTrees=300, maxDepth=15,
-                                             featureSubsetStrategy="all", seed=SEED),
+                                             featureSubsetStrategy="all", seed=SEED, **TREE_TUNING),
         "rank_boost": GBTRegressor(labelCol=label, featuresCol="fv", maxIter=200, maxDepth=6, stepSize=0.1,
-                                   lossType="squared", seed=SEED),
+                                   lossType="squared", seed=SEED, **TREE_TUNING),
     }
 
 
 def class_forest(label: str = "class_index") -> RandomForestClassifier:
     return RandomForestClassifier(labelCol=label, featuresCol="fv", weightCol="w", numTrees=300, maxDepth=12,
-                                  seed=SEED)
+                                  seed=SEED, **TREE_TUNING)
 
 
 def precision_estimators(label: str = "is_winner") -> dict:
     return {
         "forest": RandomForestClassifier(labelCol=label, featuresCol="fv", weightCol="w", numTrees=300, maxDepth=10,
-                                         minInstancesPerNode=10, featureSubsetStrategy="sqrt", seed=SEED),
+                                         minInstancesPerNode=10, featureSubsetStrategy="sqrt", seed=SEED,
+                                         **TREE_TUNING),
         "boost": GBTClassifier(labelCol=label, featuresCol="fv", weightCol="w", maxIter=200, maxDepth=4,
-                               stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED),
+                               stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=SEED,
+                               **TREE_TUNING),
     }

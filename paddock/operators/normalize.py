@@ -179,10 +179,14 @@ def master_stubs(valid: DataFrame) -> DataFrame:
     return first.select("kind", "id", F.when(F.col("name") == "", stub).otherwise(F.col("name")).alias("name"))
 
 
+KEPT_COLUMNS = ["jk_no", "trainer_id", "entry_number", "horse_weight", "horse_weight_diff", "budam", "budam_weight",
+                "horse_rating", "final_rank", "finish_time", "win_odds"]
+
+
 def keep_first(entries: DataFrame) -> DataFrame:
     """The earliest-landed row per runner key, with the number of other rows for that key."""
     key = RK + ["horse_id"]
-    cols = [c for c in entries.columns if c not in key and c not in ARRIVAL]
+    cols = KEPT_COLUMNS
     first = entries.groupBy(*key).agg(F.min(F.struct(*ARRIVAL, *cols)).alias("_v"),
                                       (F.count(F.lit(1)) - 1).alias("dropped"))
     return first.select(*key, *[F.col("_v." + c).alias(c) for c in cols],

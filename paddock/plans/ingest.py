@@ -139,14 +139,18 @@ def backfill_masters(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
 
 
 def reject_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Incoming runner rows marked accepted or rejected with a reason; both sides are written."""
+    """Incoming runner rows marked accepted or rejected with a reason.
+
+    Accepted runner rows and the rejected ones (with their reason) are written
+    to ``output_dir`` (a fresh folder under the shared folder by default).
+    """
     valid = _valid(spark, tables_dir)
     entries = normalize.normalize_entries(valid)
-    out = ingest.reject_rows(entries, read_table(spark, tables_dir, "races"), normalize.normalize_races(valid))
-    if output_dir:
-        out = reuse(out)
-        out.where("accepted").write.mode("overwrite").parquet(output_dir + "/accepted")
-        out.where(~F.col("accepted")).write.mode("overwrite").parquet(output_dir + "/quarantine")
+    out = reuse(ingest.reject_rows(entries, read_table(spark, tables_dir, "races"), normalize.normalize_races(valid)))
+    target = output_dir or new_output_dir(spark, "reject_rows")
+    keyed = entries.join(out.where("accepted").select(*normalize.PAGE_IDENTITY), normalize.PAGE_IDENTITY, "left_semi")
+    keyed.write.mode("overwrite").parquet(target + "/accepted")
+    out.where(~F.col("accepted")).write.mode("overwrite").parquet(target + "/quarantine")
     return out
 
 

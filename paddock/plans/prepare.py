@@ -7,6 +7,8 @@ the history windows run once and a lost executor does not recompute them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from paddock.plans.features import analysis_rows, training_scan
 from paddock.session import reuse
 from paddock.sources.tables import load_runners, read_table
 
+log = logging.getLogger("paddock.prepare")
+
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner, top-three, rank-class and male flags for every runner."""
@@ -42,8 +46,16 @@ def training_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Analysis rows with complete data, enough earlier starts and a plausible age."""
-    return prepare.strict_filter(analysis_rows(spark, tables_dir)).select(*ANALYSIS_COLUMNS)
+    """Analysis rows with complete data, enough earlier starts and a plausible age.
+
+    Logs rows in, rows kept and the share kept (counted on the checkpointed rows).
+    """
+    rows = reuse(analysis_rows(spark, tables_dir))
+    kept = prepare.strict_filter(rows).select(*ANALYSIS_COLUMNS)
+    report = prepare.filter_report(rows, kept).first()
+    log.info("strict filter: %d rows in, %d kept (%.1f%%)", report["rows_in"], report["rows_kept"],
+             100.0 * (report["share_kept"] or 0.0))
+    return kept
 
 
 def strict_filter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
