@@ -459,3 +459,41 @@ def class_accuracy(spark: SparkSession, tables_dir: str, smoothing: float = 1.0)
     total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
     rows = rows.withColumn("probs", F.transform(counts, lambda x: x / total)).withColumn("actual", cls)
     return evaluate.class_accuracy(rows, "probs", "actual").select(F.col("rows").cast("bigint"), "class_accuracy")
+
+
+def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
+    """Score one race day with the saved basic bundle (trained first if none is saved).
+
+    ``card_date`` defaults to the latest race day with stored runners. Features
+    come from the full history, so the card's fields are whole and only earlier
+    days count. Returns each runner's ensemble win probability, its rank within
+    the race, and the confidence and novice flags.
+    """
+    from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
+                                           RandomForestClassificationModel)
+    from paddock.operators.predictions import CONFIDENT_LABEL, HOLD_LABEL, NOVICE_LABEL
+    path = model_dir(spark, tables_dir, "basic")
+    meta = read_meta(spark, path)
+    if meta is None:
+        train_basic(spark, tables_dir)
+        meta = read_meta(spark, path)
+    if card_date is None:
+        card_date = load_runners(spark, tables_dir).agg(F.max("race_date")).first()[0].isoformat()
+    rows = model_rows(spark, tables_dir).where(F.col("race_date") == F.lit(card_date).cast("date"))
+    rows = prepare.apply_codes(rows, spark.read.parquet(path + "/codes"))
+    rows = models.with_vector(rows, prepare.BASIC_FEATURES)
+    scored = _score_basic(rows, RandomForestClassificationModel.load(path + "/forest"),
+                          GBTClassificationModel.load(path + "/boost"),
+                          LogisticRegressionModel.load(path + "/logistic"), spark.read.parquet(path + "/scaler"))
+    threshold = float(meta.get("threshold", 0.5))
+    out = scored.withColumn("win_probability", F.col("p_ensemble"))
+    out = out.withColumn("prediction_rank", field.field_rank(F.col("win_probability")).cast("int"))
+    high = F.when(F.col("win_probability") > threshold, 1).otherwise(0)
+    novice = F.when(F.col("prev_total_races") <= 5, 1).otherwise(0)
+    out = out.withColumns({"high_confidence": high, "is_inexperienced": novice})
+    return out.select(
+        *RUNNER_KEY, "horse_name", "entry_number", "horse_age", "horse_class", "is_male", "final_rank",
+        "prev_total_races", "win_probability", "prediction_rank", "high_confidence",
+        F.when(F.col("high_confidence") == 1, CONFIDENT_LABEL).otherwise(HOLD_LABEL).alias("recommendation"),
+        "is_inexperienced",
+        F.when(F.col("is_inexperienced") == 1, NOVICE_LABEL).otherwise("").alias("experience_flag"))
