@@ -40,7 +40,7 @@ _IS_QUERY = "_query"
 def _end_of_day(frame: DataFrame, partition: list[str], state: dict) -> DataFrame:
     """Rolling values over ``frame`` in start order, kept at the last start of each day.
 
-    ``state`` maps output names to window expressions built with ``_rolling``.
+    ``state`` maps output names to functions from the ordered window to a column.
     The result has one row per partition and day, with the values as they stood
     after that day's last start, packed into one struct so a legitimately null
     member is never skipped by ``last(..., ignorenulls)``.

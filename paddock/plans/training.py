@@ -106,10 +106,21 @@ def _score_basic(rows: DataFrame, forest, boost, logistic, scaler: DataFrame) ->
     return out.withColumn("p_ensemble", (F.col("p_forest") + F.col("p_boost") + F.col("p_logistic")) / 3)
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+"""Tree learners run one Spark job per tree level and boosting round; fewer, fuller partitions
+cut the per-task overhead of those jobs on small training sets without limiting large ones."""
+
+
+def fit_frame(df: DataFrame) -> DataFrame:
+    """``df`` cached in as many partitions as its size needs (at least one per 200,000 rows)."""
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    return (df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df).persist()
+
+
 def _basic_data(spark: SparkSession, tables_dir: str, start: str, end: str):
     data, codes = training_split(spark, tables_dir, start, end)
-    data = models.with_vector(data, prepare.BASIC_FEATURES).persist()
-    return data, codes
+    return fit_frame(models.with_vector(data, prepare.BASIC_FEATURES)), codes
 
 
 def train_basic(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1],
@@ -158,7 +169,7 @@ def _rank_data(spark: SparkSession, tables_dir: str, start: str, end: str):
     data, codes = training_split(spark, tables_dir, start, end)
     data = models.with_vector(data, models.RANKING_FEATURES)
     data = data.withColumn("class_index", (prepare.rank_class(F.col("final_rank")) - 1).cast("double"))
-    return data.withColumn("final_rank_d", F.col("final_rank").cast("double")).persist(), codes
+    return fit_frame(data.withColumn("final_rank_d", F.col("final_rank").cast("double"))), codes
 
 
 def _auc_or_zero(long: DataFrame, group: list[str]) -> DataFrame:
@@ -271,7 +282,7 @@ def train_precision(spark: SparkSession, tables_dir: str, start: str = TRAIN_RAN
     medians = prepare.fit_medians(fit_part, numeric)
     train = models.with_vector(fit_part, models.PRECISION_FEATURES).select(*RUNNER_KEY, "_row", "is_winner",
                                                                            "features")
-    train = smote(reuse(train)).withColumn("fv", array_to_vector("features")).persist()
+    train = fit_frame(smote(reuse(train)).withColumn("fv", array_to_vector("features")))
     weights = {"forest": 10.0, "boost": 8.0}
     fitted = {}
     for name, est in models.precision_estimators().items():
@@ -394,7 +405,7 @@ def score_ranking(spark: SparkSession, tables_dir: str, card_date: str = "2025-1
     data = models.with_vector(data, models.RANKING_FEATURES)
     data = data.withColumn("class_index", (prepare.rank_class(F.col("final_rank")) - 1).cast("double")) \
         .withColumn("final_rank_d", F.col("final_rank").cast("double"))
-    train = data.where(F.col("split") == "train").persist()
+    train = fit_frame(data.where(F.col("split") == "train"))
     card_keys = card_scan(spark, tables_dir, card_date).select(*RUNNER_KEY, "entry_number")
     card = rows.join(card_keys.drop("entry_number"), RUNNER_KEY, "inner")
     card = models.with_vector(prepare.apply_codes(card, codes), models.RANKING_FEATURES)
