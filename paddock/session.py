@@ -80,3 +80,14 @@ def row_index(df: DataFrame, name: str = "_index") -> DataFrame:
     offsets = sizes.select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its input has fewer partitions than the cluster has cores.
+
+    Landed pages are few, large rows; when a small landing table arrives as one
+    file, its JSON parsing would otherwise run in one task. Larger inputs already
+    split into enough partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

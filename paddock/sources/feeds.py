@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import spread
+
 ITEM_PATH = "$.response.body.items.item"
 
 
@@ -33,7 +35,7 @@ def explode_items(pages: DataFrame, keep: list[str]) -> DataFrame:
     Item text keeps its keys in order and its values' JSON types.
     """
     items = F.from_json(item_list_text(F.col("body")), "array<string>")
-    out = pages.select(*keep, F.posexplode(items).alias("pos", "item"))
+    out = spread(pages).select(*keep, F.posexplode(items).alias("pos", "item"))
     return out.withColumn("pos", F.col("pos").cast("int"))
 
 
