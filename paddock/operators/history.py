@@ -4,13 +4,13 @@ Every value for a runner dated D uses only starts dated strictly before D, so
 two starts of one horse on the same day never see each other, and a result
 entered later can never leak into an earlier race.
 
-Counts and means over "all earlier days" or "the previous 365 days" are range
-frames over the day number. "The latest k qualifying starts" cannot be a range
-frame, so those are computed as a rolling state over the qualifying starts,
-kept once per horse and day (the state at the end of that day), and carried to
-later rows with ``last(..., ignorenulls)`` over strictly earlier days. Both
-steps run inside one shuffle by ``horse_id``; nothing is quadratic in a
-horse's career length.
+Starts are first reduced to one row per horse (or person) and day. Counts and
+means over "all earlier days" or "the previous 365 days" are range frames over
+the day number. "The latest k qualifying starts" are a bounded rolling list
+kept at the end of each qualifying day and carried to later days with
+``last(..., ignorenulls)`` over strictly earlier days. Window partitions are
+therefore bounded by the number of race days, not by how many starts one
+horse, jockey or trainer holds, and nothing is quadratic in a career.
 """
 
 from __future__ import annotations
@@ -34,46 +34,37 @@ HISTORY_COLUMNS = [
 ]
 
 _DAY = "_day"
-_IS_QUERY = "_query"
 
 
-def _end_of_day(frame: DataFrame, partition: list[str], state: dict) -> DataFrame:
-    """Rolling values over ``frame`` in start order, kept at the last start of each day.
+def _last(items, k: int):
+    """The last ``k`` elements of an array (all of them when it is shorter)."""
+    return F.slice(items, F.greatest(F.size(items) - k + 1, F.lit(1)), k)
 
-    ``state`` maps output names to functions from the ordered window to a column.
-    The result has one row per partition and day, with the values as they stood
-    after that day's last start, packed into one struct so a legitimately null
-    member is never skipped by ``last(..., ignorenulls)``.
-    """
-    order = Window.partitionBy(*partition).orderBy(_DAY, "meet_code", "race_id")
-    cols = [F.col(c) for c in partition] + [F.col(_DAY)]
-    rolled = frame.select(
-        *cols,
-        F.struct(*[expr(order).alias(name) for name, expr in state.items()]).alias("_state"),
-        F.lead(_DAY).over(order).alias("_next_day"),
-    )
-    last_of_day = F.col("_next_day").isNull() | (F.col("_next_day") != F.col(_DAY))
-    return rolled.where(last_of_day).drop("_next_day")
+
+def _mean(items, field: str | None = None):
+    """Mean of an array (or of one field of an array of structs); null when empty."""
+    values = F.transform(items, lambda x: x[field]) if field else items
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(F.size(values) > 0, total / F.size(values))
 
 
-def _carry(rows: DataFrame, states: dict[str, DataFrame], partition: list[str], aggregates: list) -> DataFrame:
-    """Attach to every row the latest end-of-day state from a strictly earlier day.
+def _rolling_days(days: DataFrame, partition: list[str], list_col: str, k: int, out: str) -> DataFrame:
+    """Per partition and qualifying day, the last ``k`` list elements up to the end of that day.
 
-    ``states`` maps a struct column name to a table of end-of-day states. The
-    rows and states are unioned and scanned once per partition in day order.
-    ``aggregates`` are extra expressions, evaluated over the same strictly
-    earlier frame, that ignore the state rows because their inputs are null there.
+    Every qualifying day adds at least one element, so the last ``k`` elements
+    lie within the last ``k`` qualifying days: a bounded row frame.
     """
-    u = rows.withColumn(_IS_QUERY, F.lit(True))
-    for name, st in states.items():
-        u = u.unionByName(st.withColumnRenamed("_state", name).withColumn(_IS_QUERY, F.lit(False)),
-                          allowMissingColumns=True)
-    by_day = Window.partitionBy(*partition).orderBy(_DAY)
-    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    carried = [F.last(name, ignorenulls=True).over(before).alias(name) for name in states]
-    extra = [expr(by_day).alias(alias) for alias, expr in aggregates]
-    keep = [c for c in u.columns if c not in states]
-    return u.select(*keep, *carried, *extra).where(F.col(_IS_QUERY)).drop(_IS_QUERY)
+    qualifying = days.where(F.size(list_col) > 0)
+    w = Window.partitionBy(*partition).orderBy(_DAY).rowsBetween(-(k - 1), 0)
+    return qualifying.select(*partition, _DAY, _last(F.flatten(F.collect_list(list_col).over(w)), k).alias(out))
+
+
+def _carried(days: DataFrame, states: DataFrame, partition: list[str], cols: list[str]) -> DataFrame:
+    """Attach to every day the state of the latest strictly earlier qualifying day."""
+    packed = states.select(*partition, _DAY, F.struct(*cols).alias("_state"))
+    joined = days.join(packed, [*partition, _DAY], "left")
+    before = Window.partitionBy(*partition).orderBy(_DAY).rangeBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn("_state", F.last("_state", ignorenulls=True).over(before))
 
 
 def horse_history(runners: DataFrame) -> DataFrame:
@@ -83,61 +74,71 @@ def horse_history(runners: DataFrame) -> DataFrame:
     there is no result), ``finish_time`` and ``race_distance`` (null when the
     race has no stored row). Counts default to 0, mean ranks to 6.0, speeds and
     times to null.
+
+    Starts are first reduced to one row per horse and day (and per horse,
+    distance and day for times at a distance), holding that day's counts and
+    its starts in race order. Windows then run over days, so a horse's task
+    size is bounded by the calendar, however many rows the horse holds; the
+    day rows are joined back to the runners on horse and day.
     """
     rank = F.col("final_rank")
-    base = reuse(runners.withColumn(_DAY, F.unix_date("race_date")).repartition("horse_id"))
-
-    ranked = base.where(rank.isNotNull())
-    rank_state = _end_of_day(ranked, ["horse_id"], {
-        "last5_mean": lambda w: F.avg("final_rank").over(w.rowsBetween(-4, 0)),
-        "last10": lambda w: F.collect_list(F.struct("race_distance", "final_rank")).over(w.rowsBetween(-9, 0)),
-    })
-    timed = base.where((F.col("finish_time") > 0) & F.col("race_distance").isNotNull())
+    rows = runners.withColumn(_DAY, F.unix_date("race_date"))
+    timed = (F.col("finish_time") > 0) & F.col("race_distance").isNotNull()
     speed = F.col("race_distance") / F.col("finish_time")
-    speed_state = _end_of_day(timed.withColumn("_speed", speed), ["horse_id"], {
-        "last3_speed": lambda w: F.avg("_speed").over(w.rowsBetween(-2, 0)),
-        "last5_speed": lambda w: F.avg("_speed").over(w.rowsBetween(-4, 0)),
-    })
-
-    def past(f):
-        return lambda w: f.over(w.rangeBetween(Window.unboundedPreceding, -1))
-
-    def year(f):
-        return lambda w: f.over(w.rangeBetween(-365, -1))
-
-    aggregates = [
-        ("prev_total_races", past(F.count(rank))),
-        ("prev_wins", past(F.count_if(rank == 1))),
-        ("prev_top3", past(F.count_if(rank <= 3))),
-        ("prev_top5", past(F.count_if(rank <= 5))),
-        ("year_wins", year(F.count_if(rank == 1))),
-        ("year_top3", year(F.count_if(rank <= 3))),
-        ("year_top5", year(F.count_if(rank <= 5))),
-        ("_career_mean", past(F.avg(rank))),
-    ]
-    out = _carry(base, {"_rank_state": rank_state, "_speed_state": speed_state}, ["horse_id"], aggregates)
-
-    same_distance = F.filter("_rank_state.last10", lambda s: s["race_distance"] == F.col("race_distance"))
-    n_same = F.coalesce(F.size(same_distance), F.lit(0))
-    out = out.select(
-        *[c for c in out.columns if c not in ("_rank_state", "_speed_state", "_career_mean")],
-        F.coalesce(F.col("_rank_state.last5_mean"), F.lit(NO_RANK_MEAN)).alias("prev_5_avg_rank"),
-        F.coalesce(F.col("_career_mean"), F.lit(NO_RANK_MEAN)).alias("prev_total_avg_rank"),
-        n_same.cast("bigint").alias("races_at_distance"),
-        F.when(n_same > 0,
-               F.aggregate(same_distance, F.lit(0.0), lambda acc, s: acc + s["final_rank"]) / n_same)
-        .otherwise(F.lit(NO_RANK_MEAN)).alias("avg_rank_at_distance"),
-        F.col("_speed_state.last3_speed").alias("prev_3_avg_speed_mps"),
-        F.col("_speed_state.last5_speed").alias("prev_5_avg_speed_mps"),
-        (F.col("_speed_state.last3_speed") - F.col("_speed_state.last5_speed")).alias("speed_improvement_trend"),
+
+    def in_order(cond, *fields):
+        # The day's qualifying starts sorted by track and race number.
+        return F.sort_array(F.collect_list(F.when(cond, F.struct("meet_code", "race_id", *fields))))
+
+    days = rows.groupBy("horse_id", _DAY).agg(
+        F.count(rank).alias("_n"), F.count_if(rank == 1).alias("_w"), F.count_if(rank <= 3).alias("_t3"),
+        F.count_if(rank <= 5).alias("_t5"), F.sum(rank).alias("_sr"),
+        in_order(rank.isNotNull(), "race_distance", "final_rank").alias("_ranked"),
+        in_order(timed, speed.alias("speed")).alias("_speeds"),
     )
+    days = reuse(days)
+    rank_state = _rolling_days(days, ["horse_id"], "_ranked", 10, "last10")
+    speed_state = _rolling_days(days, ["horse_id"], "_speeds", 5, "last5")
+    days = _carried(days, rank_state, ["horse_id"], ["last10"]).withColumnRenamed("_state", "_rank_state")
+    days = _carried(days, speed_state, ["horse_id"], ["last5"]).withColumnRenamed("_state", "_speed_state")
 
-    time_state = _end_of_day(timed, ["horse_id", "race_distance"], {
-        "last3_time": lambda w: F.avg("finish_time").over(w.rowsBetween(-2, 0)),
-    })
-    out = _carry(out, {"_time_state": time_state}, ["horse_id", "race_distance"], [])
-    out = out.withColumn("prev_3_avg_time_same_distance", F.col("_time_state.last3_time"))
-    return out.drop("_time_state", _DAY)
+    by_day = Window.partitionBy("horse_id").orderBy(_DAY)
+    past = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    year = by_day.rangeBetween(-365, -1)
+
+    def total(c, w):
+        return F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint")
+    last10 = F.col("_rank_state.last10")
+    last5_speed = F.col("_speed_state.last5.speed")
+    p3, p5 = _mean(_last(last5_speed, 3)), _mean(last5_speed)
+    days = days.select(
+        "horse_id", _DAY,
+        total("_n", past).alias("prev_total_races"), total("_w", past).alias("prev_wins"),
+        total("_t3", past).alias("prev_top3"), total("_t5", past).alias("prev_top5"),
+        total("_w", year).alias("year_wins"), total("_t3", year).alias("year_top3"),
+        total("_t5", year).alias("year_top5"),
+        F.coalesce(F.sum("_sr").over(past) / F.sum("_n").over(past), F.lit(NO_RANK_MEAN)).alias("prev_total_avg_rank"),
+        F.coalesce(_mean(_last(last10, 5), "final_rank"), F.lit(NO_RANK_MEAN)).alias("prev_5_avg_rank"),
+        last10.alias("_last10"),
+        p3.alias("prev_3_avg_speed_mps"), p5.alias("prev_5_avg_speed_mps"), (p3 - p5).alias("speed_improvement_trend"),
+    )
+
+    out = rows.join(days, ["horse_id", _DAY], "left")
+    same_distance = F.filter("_last10", lambda s: s["race_distance"] == F.col("race_distance"))
+    n_same = F.coalesce(F.size(same_distance), F.lit(0))
+    out = out.withColumns({
+        "races_at_distance": n_same.cast("bigint"),
+        "avg_rank_at_distance": F.coalesce(_mean(same_distance, "final_rank"), F.lit(NO_RANK_MEAN)),
+    }).drop("_last10")
+
+    dist_days = rows.where(F.col("race_distance").isNotNull()).groupBy("horse_id", "race_distance", _DAY).agg(
+        in_order(timed, "finish_time").alias("_times"))
+    time_state = _rolling_days(dist_days, ["horse_id", "race_distance"], "_times", 3, "last3")
+    dist_days = _carried(dist_days, time_state, ["horse_id", "race_distance"], ["last3"])
+    dist_days = dist_days.select("horse_id", "race_distance", _DAY,
+                                 _mean("_state.last3", "finish_time").alias("prev_3_avg_time_same_distance"))
+    out = out.join(dist_days, ["horse_id", "race_distance", _DAY], "left")
+    return out.drop(_DAY)
 
 
 def _ranked_before(runners: DataFrame, card_date: str, horses: DataFrame) -> DataFrame:
@@ -230,7 +231,14 @@ def people_form(runners: DataFrame) -> DataFrame:
 
 
 def prior_ranked_starts(runners: DataFrame) -> DataFrame:
-    """``prev_total_races`` alone: ranked starts of the horse on strictly earlier days."""
+    """``prev_total_races`` alone: ranked starts of the horse on strictly earlier days.
+
+    Counted per horse and day first, so the window runs over days, not starts.
+    """
+    days = runners.groupBy("horse_id", "race_date").agg(F.count("final_rank").alias("_n"))
     before = (Window.partitionBy("horse_id").orderBy(F.unix_date("race_date"))
               .rangeBetween(Window.unboundedPreceding, -1))
-    return runners.select(*RUNNER_KEY, F.count("final_rank").over(before).alias("prev_total_races"))
+    days = days.select("horse_id", "race_date",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("prev_total_races"))
+    return runners.select(*RUNNER_KEY).join(days, ["horse_id", "race_date"], "left").select(*RUNNER_KEY,
+                                                                                          "prev_total_races")
