@@ -348,7 +348,7 @@ def tune_forest(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0
             .addGrid(rf.minInstancesPerNode, splits).build())
     evaluator = BinaryClassificationEvaluator(labelCol="is_winner", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds,
                         parallelism=parallelism, seed=models.SEED)
     fitted = cv.fit(train)
     rows = [(int(p[rf.numTrees]), int(p[rf.maxDepth]), int(p[rf.minInstancesPerNode]), float(m))

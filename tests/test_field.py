@@ -47,7 +47,8 @@ def test_composite_scores_match_worked_example(spark):
 
 
 def test_time_advantage_ties_and_nulls(spark):
-    rows = spark.createDataFrame([(1, 72.0), (2, 72.0), (3, 73.5), (4, None)], "g int, prev_3_avg_time_same_distance double")
+    rows = spark.createDataFrame([(1, 72.0), (2, 72.0), (3, 73.5), (4, None)],
+                                 "g int, prev_3_avg_time_same_distance double")
     rows = rows.withColumns({"race_date": F.lit("2024-01-06").cast("date"), "meet_code": F.lit("1"),
                              "race_id": F.lit(1)})
     got = {r["g"]: r["time_advantage_score"] for r in rows.select("g", field.time_advantage_column()).collect()}

@@ -30,7 +30,8 @@ def pages_df(spark, rows):
 
 
 def test_envelopes(spark):
-    rows = [page([item(), item(hrNo="0000102")]), page(item(hrNo="0000103"), 2), page(None, 3, raw='{"response": {"body": {"items": ""}}}'),
+    rows = [page([item(), item(hrNo="0000102")]), page(item(hrNo="0000103"), 2),
+            page(None, 3, raw='{"response": {"body": {"items": ""}}}'),
             page(None, 4, raw='{"response": {"header": {"resultCode": "00"}}}'),
             page(None, 5, raw="<html><body>Service unavailable</body></html>")]
     items = feeds.feed_items(pages_df(spark, rows)).orderBy("page", "pos").collect()

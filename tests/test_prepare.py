@@ -44,7 +44,8 @@ def test_codes_sort_by_code_point_and_fall_back(spark):
     applied = [r[0] for r in prepare.apply_codes(later, codes, ["horse_class"]).select("horse_class_code").collect()]
     assert sorted(applied) == [2, 3, 3]
     no_unknown = codes.where(F.col("value") != "unknown")
-    applied = [r[0] for r in prepare.apply_codes(later, no_unknown, ["horse_class"]).select("horse_class_code").collect()]
+    applied = prepare.apply_codes(later, no_unknown, ["horse_class"]).select("horse_class_code")
+    applied = [r[0] for r in applied.collect()]
     assert sorted(applied) == [0, 0, 2]
 
 
