@@ -399,15 +399,22 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-
 
 def score_ranking(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01",
                   start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> DataFrame:
-    """Score one race day with the rank regressors and classifiers; the win score sums to one per race."""
+    """Score one race day with the rank regressors and classifiers; the win score sums to one per race.
+
+    A day without runners returns no rows without fitting any model.
+    """
+    card_keys = card_scan(spark, tables_dir, card_date).select(*RUNNER_KEY)
+    if card_keys.isEmpty():
+        schema = ("race_date date, meet_code string, race_id int, horse_id string, entry_number int, "
+                  "win_score double, score_rank int")
+        return spark.createDataFrame([], schema)
     rows = model_rows(spark, tables_dir)
     data, codes = training_split(spark, tables_dir, start, end, rows)
     data = models.with_vector(data, models.RANKING_FEATURES)
     data = data.withColumn("class_index", (prepare.rank_class(F.col("final_rank")) - 1).cast("double")) \
         .withColumn("final_rank_d", F.col("final_rank").cast("double"))
     train = fit_frame(data.where(F.col("split") == "train"))
-    card_keys = card_scan(spark, tables_dir, card_date).select(*RUNNER_KEY, "entry_number")
-    card = rows.join(card_keys.drop("entry_number"), RUNNER_KEY, "inner")
+    card = rows.join(card_keys, RUNNER_KEY, "inner")
     card = models.with_vector(prepare.apply_codes(card, codes), models.RANKING_FEATURES)
     card = card.withColumn("class_index", F.lit(0.0))
     scored = card
