@@ -59,12 +59,27 @@ def _rolling_days(days: DataFrame, partition: list[str], list_col: str, k: int,
     return qualifying.select(*partition, _DAY, _last(F.flatten(F.collect_list(list_col).over(w)), k).alias(out))
 
 
-def _carried(days: DataFrame, states: DataFrame, partition: list[str], cols: list[str]) -> DataFrame:
-    """Attach to every day the state of the latest strictly earlier qualifying day."""
-    packed = states.select(*partition, _DAY, F.struct(*cols).alias("_state"))
-    joined = days.join(packed, [*partition, _DAY], "left")
+def _with_carried(days: DataFrame, states: dict[str, DataFrame], partition: list[str], aggregates: list) -> DataFrame:
+    """Day rows with each state as of the latest strictly earlier qualifying day, in one window pass.
+
+    ``states`` maps a column name to a table of (partition, day, state struct).
+    The state rows are unioned with the day rows, so one shuffle and one sort
+    serve both the carried states and the ``aggregates`` (expressions over the
+    same strictly-earlier frame whose inputs are null on the state rows).
+    """
+    u = days.withColumn("_is_day", F.lit(True))
+    for name, st in states.items():
+        u = u.unionByName(st.withColumnRenamed("_state", name).withColumn("_is_day", F.lit(False)),
+                          allowMissingColumns=True)
     before = Window.partitionBy(*partition).orderBy(_DAY).rangeBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn("_state", F.last("_state", ignorenulls=True).over(before))
+    keep = [c for c in u.columns if c not in states]
+    carried = [F.last(name, ignorenulls=True).over(before).alias(name) for name in states]
+    extra = [expr.alias(alias) for alias, expr in aggregates]
+    return u.select(*keep, *carried, *extra).where("_is_day").drop("_is_day")
+
+
+def _state_rows(rolled: DataFrame, partition: list[str], cols: list[str]) -> DataFrame:
+    return rolled.select(*partition, _DAY, F.struct(*cols).alias("_state"))
 
 
 def horse_history(runners: DataFrame) -> DataFrame:
@@ -97,10 +112,8 @@ def horse_history(runners: DataFrame) -> DataFrame:
         in_order(timed, speed.alias("speed")).alias("_speeds"),
     )
     days = reuse(days)
-    rank_state = _rolling_days(days, ["horse_id"], "_ranked", 10, "last10")
-    speed_state = _rolling_days(days, ["horse_id"], "_speeds", 5, "last5")
-    days = _carried(days, rank_state, ["horse_id"], ["last10"]).withColumnRenamed("_state", "_rank_state")
-    days = _carried(days, speed_state, ["horse_id"], ["last5"]).withColumnRenamed("_state", "_speed_state")
+    rank_state = _state_rows(_rolling_days(days, ["horse_id"], "_ranked", 10, "last10"), ["horse_id"], ["last10"])
+    speed_state = _state_rows(_rolling_days(days, ["horse_id"], "_speeds", 5, "last5"), ["horse_id"], ["last5"])
 
     by_day = Window.partitionBy("horse_id").orderBy(_DAY)
     past = by_day.rangeBetween(Window.unboundedPreceding, -1)
@@ -108,16 +121,19 @@ def horse_history(runners: DataFrame) -> DataFrame:
 
     def total(c, w):
         return F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint")
+    days = _with_carried(days, {"_rank_state": rank_state, "_speed_state": speed_state}, ["horse_id"], [
+        ("prev_total_races", total("_n", past)), ("prev_wins", total("_w", past)),
+        ("prev_top3", total("_t3", past)), ("prev_top5", total("_t5", past)),
+        ("year_wins", total("_w", year)), ("year_top3", total("_t3", year)), ("year_top5", total("_t5", year)),
+        ("_rank_sum", F.sum("_sr").over(past)), ("_rank_count", F.sum("_n").over(past)),
+    ])
     last10 = F.col("_rank_state.last10")
     last5_speed = F.col("_speed_state.last5.speed")
     p3, p5 = _mean(_last(last5_speed, 3)), _mean(last5_speed)
     days = days.select(
-        "horse_id", _DAY,
-        total("_n", past).alias("prev_total_races"), total("_w", past).alias("prev_wins"),
-        total("_t3", past).alias("prev_top3"), total("_t5", past).alias("prev_top5"),
-        total("_w", year).alias("year_wins"), total("_t3", year).alias("year_top3"),
-        total("_t5", year).alias("year_top5"),
-        F.coalesce(F.sum("_sr").over(past) / F.sum("_n").over(past), F.lit(NO_RANK_MEAN)).alias("prev_total_avg_rank"),
+        "horse_id", _DAY, "prev_total_races", "prev_wins", "prev_top3", "prev_top5", "year_wins", "year_top3",
+        "year_top5",
+        F.coalesce(F.col("_rank_sum") / F.col("_rank_count"), F.lit(NO_RANK_MEAN)).alias("prev_total_avg_rank"),
         F.coalesce(_mean(_last(last10, 5), "final_rank"), F.lit(NO_RANK_MEAN)).alias("prev_5_avg_rank"),
         last10.alias("_last10"),
         p3.alias("prev_3_avg_speed_mps"), p5.alias("prev_5_avg_speed_mps"), (p3 - p5).alias("speed_improvement_trend"),
@@ -133,10 +149,11 @@ def horse_history(runners: DataFrame) -> DataFrame:
 
     dist_days = rows.where(F.col("race_distance").isNotNull()).groupBy("horse_id", "race_distance", _DAY).agg(
         in_order(timed, "finish_time").alias("_times"))
-    time_state = _rolling_days(dist_days, ["horse_id", "race_distance"], "_times", 3, "last3")
-    dist_days = _carried(dist_days, time_state, ["horse_id", "race_distance"], ["last3"])
+    partition = ["horse_id", "race_distance"]
+    time_state = _state_rows(_rolling_days(dist_days, partition, "_times", 3, "last3"), partition, ["last3"])
+    dist_days = _with_carried(dist_days, {"_time_state": time_state}, partition, [])
     dist_days = dist_days.select("horse_id", "race_distance", _DAY,
-                                 _mean("_state.last3", "finish_time").alias("prev_3_avg_time_same_distance"))
+                                 _mean("_time_state.last3", "finish_time").alias("prev_3_avg_time_same_distance"))
     out = out.join(dist_days, ["horse_id", "race_distance", _DAY], "left")
     return out.drop(_DAY)
 
