@@ -118,3 +118,43 @@ def card_rows(star: DataFrame, card_date: str, meet_code: str | None = None,
     if race_no is not None:
         rows = rows.where(F.col("race_id") == race_no)
     return rows.dropDuplicates().dropDuplicates(RUNNER_KEY + ["entry_number"])
+
+
+NESTED = {
+    # embedded column -> (table key, prefix its fields get when flattened)
+    "horse": (["horse_id"], "horse_"),
+    "race": (RK, "race_"),
+    "jockey": (["jk_no"], "jockey_"),
+    "trainer": (["trainer_id"], "trainer_"),
+}
+
+
+def nested_join(runners: DataFrame, tables: dict[str, DataFrame], start_date: str, end_date: str) -> DataFrame:
+    """Finished runners of a date range with their related rows embedded as struct columns.
+
+    ``tables`` maps ``horse``, ``race``, ``jockey`` and ``trainer`` to their
+    tables (each one row per key); a missing related row leaves its struct null.
+    """
+    d = F.col("race_date")
+    out = runners.where((d >= F.lit(start_date).cast("date")) & (d <= F.lit(end_date).cast("date"))
+                        & F.col("final_rank").isNotNull())
+    for name, (key, _) in NESTED.items():
+        table = tables[name]
+        embedded = table.select(*[F.col(k).alias("_k_" + k) for k in key],
+                                F.struct(*[F.col(c) for c in table.columns]).alias(name))
+        cond = [out[k] == embedded["_k_" + k] for k in key]
+        out = out.join(embedded, cond, "left").drop(*["_k_" + k for k in key])
+    return out
+
+
+def flatten_nested(rows: DataFrame, prefixes: dict[str, str] | None = None) -> DataFrame:
+    """Expand embedded struct columns into top-level columns named ``<prefix><field>``."""
+    prefixes = prefixes or {name: prefix for name, (_, prefix) in NESTED.items()}
+    cols = []
+    for field in rows.schema.fields:
+        if field.name in prefixes and hasattr(field.dataType, "fields"):
+            cols += [F.col(f"{field.name}.{f.name}").alias(prefixes[field.name] + f.name)
+                     for f in field.dataType.fields]
+        else:
+            cols.append(F.col(field.name))
+    return rows.select(*cols)

@@ -162,3 +162,16 @@ def training_scan(spark: SparkSession, tables_dir: str, start_date: str = "2024-
     The date bound applies after history is computed, so earlier starts count.
     """
     return prepare.training_rows(analysis_rows(spark, tables_dir), start_date, end_date, min_starts)
+
+
+def nested_join(spark: SparkSession, tables_dir: str, start_date: str = "2016-01-01",
+                end_date: str = "2025-12-31") -> DataFrame:
+    """Finished runners with their race, horse, jockey and trainer rows embedded as structs."""
+    tables = {"horse": read_table(spark, tables_dir, "horses"), "race": load_races(spark, tables_dir),
+              "jockey": read_table(spark, tables_dir, "jockeys"), "trainer": read_table(spark, tables_dir, "trainers")}
+    return analysis.nested_join(load_runners(spark, tables_dir), tables, start_date, end_date)
+
+
+def flatten_nested(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """The nested runner rows with every embedded field as a prefixed top-level column."""
+    return analysis.flatten_nested(nested_join(spark, tables_dir, **kw))
