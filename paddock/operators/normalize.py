@@ -90,13 +90,11 @@ ENTRY_COLUMNS = ["jk_no", "trainer_id", "entry_number", "horse_race_days", "hors
                  "budam", "budam_weight", "horse_rating", "final_rank", "finish_time", "win_odds"]
 
 
-def normalize_entries(valid: DataFrame) -> DataFrame:
-    """One typed runner row per valid item, with its page identity."""
+def entry_columns() -> list[Column]:
+    """The typed runner columns of one item (beyond its keys)."""
     weight, change = weight_columns(_f("wgHr"))
     rank = V.int_or(V.first_truthy(_f("rcOrd"), _f("ord")), None)
-    odds = _f("winOdds")
-    out = valid.select(
-        *PAGE_IDENTITY, *RK, "horse_id", "jk_no", "trainer_id",
+    return [
         V.int_or(V.first_truthy(_f("rcChul"), _f("chulNo")), 0).alias("entry_number"),
         V.int_or(V.first_truthy(_f("rundayth"), _f("ilsu")), None).alias("horse_race_days"),
         weight.alias("horse_weight"), change.alias("horse_weight_diff"),
@@ -105,9 +103,15 @@ def normalize_entries(valid: DataFrame) -> DataFrame:
         V.float_or(_f("rating"), DEFAULT_RATING).alias("horse_rating"),
         F.when(rank >= 1, rank).alias("final_rank"),
         V.number_or(_f("rcTime"), 0.0).alias("finish_time"),
-        V.present_double(odds).alias("win_odds"),
-    )
-    return out
+        V.present_double(_f("winOdds")).alias("win_odds"),
+    ]
+
+
+def normalize_entries(valid: DataFrame) -> DataFrame:
+    """One typed runner row per valid item, with its page identity."""
+    if "entry_number" not in valid.columns:
+        valid = valid.select("*", *entry_columns())
+    return valid.select(*PAGE_IDENTITY, *RK, "horse_id", "jk_no", "trainer_id", *ENTRY_COLUMNS[2:])
 
 
 RACE_COLUMNS = ["race_distance", "race_grade", "race_age", "race_sex", "race_type", "race_kind", "race_flag",
@@ -156,22 +160,28 @@ def first_by(df: DataFrame, keys: list[str], order: list[str], columns: list[str
 
 def normalize_races(valid: DataFrame) -> DataFrame:
     """One race row per race key, from the first-seen valid item of that race."""
-    rows = valid.select(*RK, *ARRIVAL, *race_columns())
+    race = [*race_columns()] if "race_distance" not in valid.columns else RACE_COLUMNS
+    rows = valid.select(*RK, *ARRIVAL, *race)
     return first_by(rows, RK, ARRIVAL, RACE_COLUMNS)
 
 
+ID_COLUMNS = {"horse": "horse_id", "jockey": "jk_no", "trainer": "trainer_id", "owner": "owner_id"}
+NAME_FIELDS = {"horse": ["hrName"], "jockey": ["jkName"], "trainer": ["prtrName", "trName"],
+               "owner": ["prowName", "owName"]}
+
+
+def name_columns() -> list[Column]:
+    """Each item's horse, jockey, trainer and owner names (first truthy alias, trimmed, else '')."""
+    return [V.text_or(V.first_truthy(*[_f(n) for n in fields], trimmed=True), "").alias(f"_name_{kind}")
+            for kind, fields in NAME_FIELDS.items()]
+
+
 def master_stubs(valid: DataFrame) -> DataFrame:
     """Each horse, jockey, trainer and owner id once, named from its first-seen item or a stub."""
-    def name(*fields):
-        return V.text_or(V.first_truthy(*[_f(n) for n in fields], trimmed=True), "")
-    people = F.array(
-        F.struct(F.lit("horse").alias("kind"), F.col("horse_id").alias("id"), name("hrName").alias("name")),
-        F.struct(F.lit("jockey").alias("kind"), F.col("jk_no").alias("id"), name("jkName").alias("name")),
-        F.struct(F.lit("trainer").alias("kind"), F.col("trainer_id").alias("id"),
-                 name("prtrName", "trName").alias("name")),
-        F.struct(F.lit("owner").alias("kind"), F.col("owner_id").alias("id"),
-                 name("prowName", "owName").alias("name")),
-    )
+    if "_name_horse" not in valid.columns:
+        valid = valid.select("*", *name_columns())
+    people = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(ID_COLUMNS[kind]).alias("id"),
+                                F.col(f"_name_{kind}").alias("name")) for kind in NAME_FIELDS])
     rows = valid.select(*ARRIVAL, F.inline(people))
     first = first_by(rows, ["kind", "id"], ARRIVAL, ["name"])
     prefix = F.create_map(*[x for k, v in STUB_PREFIX.items() for x in (F.lit(k), F.lit(v))])
@@ -179,6 +189,17 @@ def master_stubs(valid: DataFrame) -> DataFrame:
     return first.select("kind", "id", F.when(F.col("name") == "", stub).otherwise(F.col("name")).alias("name"))
 
 
+def typed_items(items: DataFrame) -> DataFrame:
+    """Every result item reduced to typed columns: identity, keys, validity, runner, race and name columns.
+
+    A compact form to materialise once when several tables are built from the
+    same pages: the raw field columns are not kept.
+    """
+    keyed = with_keys(items)
+    return keyed.select(*PAGE_IDENTITY, *RK, "horse_id", "jk_no", "trainer_id", "owner_id", "_valid",
+                        *entry_columns(), *race_columns(), *name_columns())
+
+
 KEPT_COLUMNS = ["jk_no", "trainer_id", "entry_number", "horse_weight", "horse_weight_diff", "budam", "budam_weight",
                 "horse_rating", "final_rank", "finish_time", "win_odds"]
 

@@ -215,11 +215,11 @@ def load_result_pages(spark: SparkSession, pages: DataFrame, warehouse: str, run
     Writes the merged months of races and runners, appends unseen masters as
     stubs, and writes rejected items with a reason to a quarantine folder.
     """
-    keyed = reuse(normalize.with_keys(normalize.result_items(pages)))
+    keyed = reuse(normalize.typed_items(normalize.result_items(pages)))
     valid = keyed.where("_valid").drop("_valid")
     entries = normalize.normalize_entries(valid)
     incoming = ingest.latest_incoming_entries(entries.withColumn("race_time", F.col("finish_time")))
-    races_in = ingest.first_incoming_races(valid.select(*RK, *normalize.ARRIVAL, *normalize.race_columns()))
+    races_in = ingest.first_incoming_races(valid.select(*RK, *normalize.ARRIVAL, *normalize.RACE_COLUMNS))
     months = [r[0] for r in incoming.select(ingest.month_of().alias("m"))
               .union(races_in.select(ingest.month_of().alias("m"))).distinct().collect()]
     if months:
