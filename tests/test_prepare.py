@@ -55,3 +55,31 @@ def test_scaler_uses_population_deviation(spark):
     out = [r[0] for r in prepare.apply_scaler(df, scaler).select("scaled").collect()]
     assert out[0][0] == pytest.approx((1 - 2.5) / 1.118033988749895)
     assert all(v[1] == 0.0 for v in out)
+
+
+def test_class_weights_balanced_and_fixed(spark):
+    train = spark.createDataFrame([(1,), (0,), (0,), (0,), (0,), (1,), (0,)], "is_winner int")
+    balanced = {r.is_winner: (r.rows, r.weight) for r in prepare.class_weights(train).collect()}
+    assert balanced == {1: (2, 7 / 4), 0: (5, 7 / 10)}
+    fixed = {r.is_winner: (r.rows, r.weight) for r in prepare.class_weights(train, 4.0).collect()}
+    assert fixed == {1: (2, 4.0), 0: (5, 1.0)}
+
+
+def test_label_balance_matches_brute_force(spark):
+    # Made-up split rows with a null rank and tied rank counts.
+    rows = [("train", 1, 1), ("train", 2, 0), ("train", 2, 0), ("train", 3, 0), ("train", None, 0),
+            ("test", 1, 1), ("test", 1, 1), ("test", 4, 0), ("test", 5, 0)]
+    df = spark.createDataFrame(rows, "split string, final_rank int, is_winner int")
+    got = {r.split: (r.rows, r.winners, r.winner_share, r.top_ranks)
+           for r in prepare.label_balance(df, top=2).collect()}
+    want = {}
+    for split in ("train", "test"):
+        part = [r for r in rows if r[0] == split]
+        freq = {}
+        for _, rank, _ in part:
+            if rank is not None:
+                freq[rank] = freq.get(rank, 0) + 1
+        top = [k for k, _ in sorted(freq.items(), key=lambda kv: (-kv[1], kv[0]))][:2]
+        winners = sum(1 for r in part if r[2] == 1)
+        want[split] = (len(part), winners, winners / len(part), top)
+    assert got == want
