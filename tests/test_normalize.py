@@ -99,3 +99,25 @@ def test_budam_codes(spark):
     df = spark.createDataFrame([("별정a",), ("별정A",), (None,), ("마령",), (" 마령",)], "budam string")
     got = [r[0] for r in df.select(prepare.budam_code()).collect()]
     assert got == [2, 0, 0, 1, 0]
+
+
+def test_keep_first_takes_the_earliest_landed_row(spark):
+    early = FETCHED - dt.timedelta(hours=1)
+    landed = [  # (fetched_at, page, items) with repeated runner keys across pages and fetches
+        (FETCHED, 1, [item(hrNo="0000101", ord=1), item(hrNo="0000102", ord=2)]),
+        (FETCHED, 2, [item(hrNo="0000101", ord=3), item(hrNo="0000103", ord=4)]),
+        (early, 7, [item(hrNo="0000102", ord=5)]),
+    ]
+    rows = [("race_result", 1, "202401", p, json.dumps({"response": {"body": {"items": {"item": its}}}}), at)
+            for at, p, its in landed]
+    entries = normalize.normalize_entries(normalize.valid_items(normalize.result_items(pages_df(spark, rows))))
+    got = {r["horse_id"]: (r["final_rank"], r["page"], r["dropped"]) for r in normalize.keep_first(entries).collect()}
+    seen = {}
+    for at, p, its in landed:
+        for pos, it in enumerate(its):
+            seen.setdefault(it["hrNo"], []).append(((at, p, pos), it["ord"], p))
+    want = {}
+    for hr, found in seen.items():
+        first = min(found)
+        want[hr] = (first[1], first[2], len(found) - 1)
+    assert got == want
