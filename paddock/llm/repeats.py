@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.exchange import PACKED, pack, unpack
-from paddock.llm.tables import shared_folder, ship_package, shuffle_partitions, written
+from paddock.llm.tables import release_shuffles, shared_folder, ship_package, shuffle_partitions, written
 from paddock.llm.text import row_windows, slices, words
 
 SHORTEST = 50
@@ -110,7 +110,8 @@ def remove_repeats(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """
     folder, buckets = shared_folder(docs.sparkSession), 2 * shuffle_partitions(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    hits = anchors(docs, shortest).groupBy(F.col("doc_id").alias("_hit_id")).agg(F.collect_set("place").alias("spans"))
+    hits = written(anchors(docs, shortest).groupBy(F.col("doc_id").alias("_hit_id")).agg(F.collect_set("place").alias("spans")), folder, "hits")
+    release_shuffles(docs.sparkSession)
     marked = docs.join(hits, F.col("doc_id") == F.col("_hit_id"), "left").drop("_hit_id")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +179,7 @@ def remove_repeats(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
         return _answer(batch.column("doc_id"), np.diff(found.first), np.diff(removed), out)
 
     parts = written(marked.mapInArrow(split, _SPLIT), folder, "slices")
+    release_shuffles(docs.sparkSession)
     clean = parts.where("kind = 0 and slice = ''").select(
         "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("text").alias("kept"))
     answers = parts.where("kind = 1").select("bucket", "slice", "keys", "owners", "places").groupBy("bucket").applyInArrow(
