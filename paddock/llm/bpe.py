@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from paddock.llm.tables import ship_package
 from paddock.llm.text import slices
-from paddock.llm.tokens import gather, ids_of_words, memo, text_ids, tokenizer_file
+from paddock.llm.tokens import flatten, gather, memo, text_ids, tokenizer_file
 
 
 class Merges:
@@ -26,6 +26,7 @@ class Merges:
         model = held["model"]
         self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"] or ""
         special = {t["content"]: t["id"] for t in held["added_tokens"]}
+        self.special = special
         self.size = max([*self.vocabulary.values(), *special.values()]) + 1
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
@@ -120,9 +121,11 @@ def merge_one(piece: str, table: Merges) -> list[int]:
         ids[i : i + 2] = [made]
 
 
-def encode_by_merging(definition: str, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of words by the pair index."""
-    return ids_of_words(definition, found, lambda pieces: merge_pieces(pieces, merges_of(definition)))
+def encode_by_merging(definition: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each piece by the pair index, one after the other, and how many each has."""
+    table = merges_of(definition)
+    merged = iter(merge_pieces([p for p in pieces if p not in table.special], table))
+    return flatten([[table.special[p]] if p in table.special else next(merged) for p in pieces])
 
 
 class Spelling:

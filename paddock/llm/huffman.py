@@ -16,6 +16,7 @@ from paddock.llm.tokens import encode_with_library, id_counts, library_tokenizer
 
 LONGEST = 16
 BLOCK = 1024
+SLICE = 8 << 20
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -93,7 +94,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """Encode all texts and write their ids to ``folder`` in ascending order of doc_id (null first, ties by text).
 
     ``folder/codes`` holds the code length of every id that occurs, and
-    ``folder/ids`` rows of about 16 MB of text each: the row's place, its
+    ``folder/ids`` rows of about 8 MB of text each: the row's place, its
     documents and their lengths, the coded ids, and the bit offset of every
     block of 1,024 ids. ``end_id`` closes every document, so a null or empty
     text is that one id.
@@ -108,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             total += id_counts(batch.column("text"), memo(encode_with_library, definition), size)
             total[end_id] += batch.num_rows
         ids = np.flatnonzero(total)
@@ -123,7 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part = Code(lengths), TaskContext.get().partitionId()
-        for turn, batch in enumerate(slices(batches, "text")):
+        for turn, batch in enumerate(slices(batches, "text", SLICE)):
             ids, first = text_ids(batch.column("text"), memo(encode_with_library, definition))
             ids = np.insert(ids, first[1:], end_id)
             stream, offsets = code.encode(ids)

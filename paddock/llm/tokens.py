@@ -19,7 +19,7 @@ import regex
 
 from paddock.llm.text import Words, words
 
-MOST_KEPT = 2_000_000
+MOST_KEPT = 3_000_000
 
 
 def tokenizer_file(path: str) -> str:
@@ -57,50 +57,46 @@ def _rules(definition: str) -> tuple[regex.Pattern | None, regex.Pattern | None,
     return regex.compile(steps[0]["pattern"]["Regex"]) if simple else None, either, special
 
 
-def _pieces(definition: str, normal: str) -> list[str]:
-    pattern = _rules(definition)[0]
-    if pattern is None:
-        return [p for p, _ in library_tokenizer(definition).pre_tokenizer.pre_tokenize_str(normal)]
-    found = pattern.findall(normal)
-    return found if normal.isascii() and normal.isprintable() else [
-        p.encode().decode("latin-1").translate(_byte_alphabet()) for p in found]
+def split_words(definition: str, found: list[str]) -> tuple[list[str], list[int]]:
+    """Pieces of all words in the tokenizer's alphabet, one after the other, and how many each word has.
 
+    A special token is a piece of its own, spelled as it is.
+    """
+    tokenizer = library_tokenizer(definition)
+    pattern, either, special = _rules(definition)
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    joined = " ".join(found)
+    parts = normalize(joined).split(" ")
+    if len(parts) != len(found) or either and either.search(joined):
+        words_parts = [[p if p in special else normalize(p) for p in (either.split(w) if either else [w]) if p] for w in found]
+    else:
+        words_parts = [[p] for p in parts]
 
-def split_words(definition: str, found: list[str]) -> list[list[str | int]]:
-    """Each word's pieces in the tokenizer's alphabet; special tokens are their ids."""
-    normalizer, special = library_tokenizer(definition).normalizer, _rules(definition)[1]
-    normalize = normalizer.normalize_str if normalizer else str
-    parts = normalize(" ".join(found)).split(" ")
-    if len(parts) == len(found) and not (special and special.search(" ".join(found))):
-        return [_pieces(definition, p) for p in parts]
-    return [_split_word(definition, word, normalize) for word in found]
+    def split(part: str) -> list[str]:
+        if part in special:
+            return [part]
+        if pattern is None:
+            return [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+        pieces = pattern.findall(part)
+        return pieces if part.isascii() and part.isprintable() else [p.encode().decode("latin-1").translate(_byte_alphabet()) for p in pieces]
 
+    pieces, counts = [], []
+    for word in words_parts:
+        before = len(pieces)
+        for part in word:
+            pieces += split(part)
+        counts.append(len(pieces) - before)
+    return pieces, counts
 
-def _split_word(definition: str, word: str, normalize: Callable[[str], str]) -> list[str | int]:
-    _, either, special = _rules(definition)
-    out: list[str | int] = []
-    for part in either.split(word) if either else [word]:
-        out += [special[part]] if part in special else _pieces(definition, normalize(part)) if part else []
-    return out
 
+def encode_with_library(definition: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each piece by the library's own model, one after the other, and how many each has."""
+    tokenize, special = library_tokenizer(definition).model.tokenize, _rules(definition)[2]
+    return flatten([[special[p]] if p in special else [t.id for t in tokenize(p)] for p in pieces])
 
-def ids_of_words(definition: str, found: list[str],
-                 encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each word, one after the other, and how many each word has; equal pieces are encoded once."""
-    split, numbers = split_words(definition, found), {}
-    for parts in split:
-        for p in parts:
-            if isinstance(p, str) and p not in numbers:
-                numbers[p] = len(numbers)
-    encoded = encode(list(numbers)) if numbers else []
-    ids = [[i for p in parts for i in (encoded[numbers[p]] if isinstance(p, str) else [p])] for parts in split]
-    return np.array([i for word in ids for i in word], np.uint32), np.array([len(word) for word in ids], np.int64)
 
-
-def encode_with_library(definition: str, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of words by the library's own model."""
-    tokenize = library_tokenizer(definition).model.tokenize
-    return ids_of_words(definition, found, lambda pieces: [[t.id for t in tokenize(p)] for p in pieces])
+def flatten(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([i for own in ids for i in own], np.uint32), np.array([len(own) for own in ids], np.int64)
 
 
 def gather(flat: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -114,13 +110,13 @@ def gather(flat: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray
 class WordMemo:
     """Ids of words by word hash; encodes only words it hasn't met, and starts anew beyond ``MOST_KEPT`` words."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lower: bool = False):
+        self.encode, self.lower = encode, lower
         self._clear()
 
     def _clear(self) -> None:
         self.keys, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def look_up(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
         """For every word, its number among the distinct words; for every distinct word, its place in the memo."""
@@ -141,20 +137,38 @@ class WordMemo:
             order = np.argsort(keys, kind="stable")
             first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
             self.keys, self.first = keys[order], first[order]
-            self.count, self.ids = np.concatenate([self.count, count])[order], np.concatenate([self.ids, ids])
+            self.count, self.ids = np.concatenate([self.count, count.astype(np.int32)])[order], np.concatenate([self.ids, ids])
             place = np.searchsorted(self.keys, distinct)
         return number, place
 
 
 @lru_cache(maxsize=2)
 def memo(encode: Callable, definition: str) -> WordMemo:
-    """This worker's memo for one tokenizer and one way of encoding."""
-    return WordMemo(lambda found: encode(definition, found))
+    """This worker's memo for one tokenizer and one way of encoding pieces.
+
+    New words are often known pieces with another mark or case, so pieces have
+    a memo of their own.
+    """
+    known = WordMemo(lambda pieces: encode(definition, pieces))
+
+    def encode_words(found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces, counts = split_words(definition, found)
+        number, place = known.look_up(words(pa.array([" ".join(pieces)], pa.string())))
+        size, first = known.count[place][number], known.first[place][number]
+        ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])]
+        return gather(known.ids, first, size), np.diff(ends)
+
+    return WordMemo(encode_words, lower=_lowers(definition))
+
+
+def _lowers(definition: str) -> bool:
+    normalizer = json.loads(definition)["normalizer"] or {}
+    return any(n["type"] == "Lowercase" for n in normalizer.get("normalizers", [normalizer]) if n)
 
 
 def text_ids(texts: pa.Array, known: WordMemo) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all rows, one row after the other, and where each row starts."""
-    found = words(texts)
+    found = words(texts, lower=known.lower)
     number, place = known.look_up(found)
     count, first = known.count[place][number], known.first[place][number]
     ends = np.concatenate([[0], np.cumsum(count)])
@@ -163,7 +177,7 @@ def text_ids(texts: pa.Array, known: WordMemo) -> tuple[np.ndarray, np.ndarray]:
 
 def id_counts(texts: pa.Array, known: WordMemo, size: int) -> np.ndarray:
     """How often each id occurs in the rows."""
-    number, place = known.look_up(words(texts))
+    number, place = known.look_up(words(texts, lower=known.lower))
     count = known.count[place]
     times = np.repeat(np.bincount(number, minlength=len(place)), count)
     return np.bincount(gather(known.ids, known.first[place], count), times, minlength=size).astype(np.int64)
