@@ -10,13 +10,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import ship_package, shuffle_partitions
+from paddock.llm.tables import release_shuffles, shared_folder, ship_package, shuffle_partitions, written
 from paddock.llm.text import slices
-from paddock.llm.tokens import encode_with_library, id_counts, library_tokenizer, memo, text_ids, tokenizer_file
+from paddock.llm.tokens import encode_with_library, library_tokenizer, memo, text_ids, tokenizer_file
 
 LONGEST = 16
 BLOCK = 1024
 SLICE = 8 << 20
+_ROW = "part long, turn long, doc_ids array<long>, lengths array<long>, stream binary, offsets array<long>"
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -99,44 +100,58 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     block of 1,024 ids. ``end_id`` closes every document, so a null or empty
     text is that one id.
 
-    Ids are counted over all texts first; the texts are then encoded a second
-    time, which costs less than keeping all plain ids in between.
+    Texts are put in order and encoded once. Their plain ids are kept in a
+    written table while all ids are counted, as the codes depend on the counts.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    held = shared_folder(spark)
     definition = tokenizer_file(tokenizer_path)
     size = max(library_tokenizer(definition).get_vocab_size(with_added_tokens=True), end_id + 1)
+    plain = "<u2" if size <= 1 << 16 else "<u4"
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for turn, batch in enumerate(slices(batches, "text", SLICE)):
+            ids, first = text_ids(batch.column("text"), memo(encode_with_library, definition))
+            ids = np.insert(ids, first[1:], end_id).astype(plain)
+            yield _row(part, turn, batch.column("doc_id").to_pylist(), (np.diff(first) + 1).tolist(), ids.tobytes(), [])
+
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    rows = written(ordered.mapInArrow(tokenize, _ROW), held, "plain")
+    release_shuffles(spark)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in slices(batches, "text", SLICE):
-            total += id_counts(batch.column("text"), memo(encode_with_library, definition), size)
-            total[end_id] += batch.num_rows
+        for batch in batches:
+            for stream in batch.column("stream"):
+                total += np.bincount(np.frombuffer(stream.as_py(), plain), minlength=size)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids])], names=["id", "n"])
 
-    found = texts.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.select("stream").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size, np.int64)
     counts[found["id"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     lengths = code_lengths(counts)
     codes = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
-    docs.sparkSession.createDataFrame(codes, "id long, length int").coalesce(1).write.parquet(f"{folder}/codes")
+    spark.createDataFrame(codes, "id long, length int").coalesce(1).write.parquet(f"{folder}/codes")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part = Code(lengths), TaskContext.get().partitionId()
-        for turn, batch in enumerate(slices(batches, "text", SLICE)):
-            ids, first = text_ids(batch.column("text"), memo(encode_with_library, definition))
-            ids = np.insert(ids, first[1:], end_id)
-            stream, offsets = code.encode(ids)
-            yield pa.RecordBatch.from_pylist([{
-                "part": part, "turn": turn, "doc_ids": batch.column("doc_id").to_pylist(),
-                "lengths": (np.diff(first) + 1).tolist(), "stream": stream, "offsets": offsets.tolist()}], schema=pa.schema([
-                    ("part", pa.int64()), ("turn", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                    ("lengths", pa.list_(pa.int64())), ("stream", pa.binary()), ("offsets", pa.list_(pa.int64()))]))
+        code = Code(lengths)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part, turn, doc_ids, sizes, ids = (batch.column(c)[row].as_py() for c in ("part", "turn", "doc_ids", "lengths", "stream"))
+                stream, offsets = code.encode(np.frombuffer(ids, plain))
+                yield _row(part, turn, doc_ids, sizes, stream, offsets.tolist())
+
+    rows.mapInArrow(encode, _ROW).write.parquet(f"{folder}/ids")
+
 
-    ordered = texts.repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, "part long, turn long, doc_ids array<long>, lengths array<long>, stream binary, offsets array<long>") \
-        .write.parquet(f"{folder}/ids")
+def _row(part: int, turn: int, doc_ids: list, lengths: list[int], stream: bytes, offsets: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([
+        pa.array([part], pa.int64()), pa.array([turn], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
+        pa.array([lengths], pa.list_(pa.int64())), pa.array([stream], pa.binary()), pa.array([offsets], pa.list_(pa.int64()))],
+        names=["part", "turn", "doc_ids", "lengths", "stream", "offsets"])
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +187,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_parts"))
     earlier = Window.partitionBy("part").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    places = sizes.withColumn("_turns", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(parts, "part")
+    places = sizes.withColumn("_turns", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(parts, "part").drop("n")
+    places = written(places, shared_folder(spark), "places")
     documents = rows.mapInArrow(decode, "part long, turn long, doc_id long, start long, n_tokens long, ids binary")
-    return documents.join(places.drop("n"), ["part", "turn"]).select(
+    return documents.join(places, ["part", "turn"]).select(
         "doc_id", (F.col("start") + F.col("_parts") + F.col("_turns")).alias("start"), "n_tokens", "ids")
