@@ -46,6 +46,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes:
                         F.octet_length(payload).alias("bytes"), base32_sha1(payload).alias("digest"))
     older = sizes.join(first, F.col("digest") == F.col("_digest")).where("page_id < first_id or page_id is null and first_id is not null")
     older = older.groupBy(F.coalesce("page_id", F.lit(-1)).alias("_page"), F.col("digest").alias("_digest")).agg(F.max("first_id").alias("first_id"))
+    older = written(older, shared_folder(pages.sparkSession), "revisits")  # few rows as a rule: then the pages stay where they are
     rows = rows.join(older, (F.coalesce("page_id", F.lit(-1)) == F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
     revisit = F.col("first_id").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}Content-Length: "),
