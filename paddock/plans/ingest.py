@@ -10,6 +10,8 @@ be run again.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +151,7 @@ def reject_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     out = reuse(ingest.reject_rows(entries, read_table(spark, tables_dir, "races"), normalize.normalize_races(valid)))
     target = output_dir or new_output_dir(spark, "reject_rows")
     keyed = entries.join(out.where("accepted").select(*normalize.PAGE_IDENTITY), normalize.PAGE_IDENTITY, "left_semi")
+    keyed = keyed.dropDuplicates(normalize.PAGE_IDENTITY)  # a page stored twice has one accepted copy of each row
     keyed.write.mode("overwrite").parquet(target + "/accepted")
     out.where(~F.col("accepted")).write.mode("overwrite").parquet(target + "/quarantine")
     return out
@@ -243,7 +246,16 @@ def load_result_pages(spark: SparkSession, pages: DataFrame, warehouse: str, run
         .where(~F.col("accepted")).drop("accepted")
     missing = keyed.where(~F.col("_valid")).select(
         *normalize.PAGE_IDENTITY, *RUNNER_KEY, F.lit("missing_key").alias("reason"))
-    rejected.unionByName(missing).write.mode("append").parquet(f"{warehouse}/quarantine")
+    _quarantine(spark, f"{warehouse}/quarantine", rejected.unionByName(missing))
+
+
+def _quarantine(spark: SparkSession, path: str, rejected: DataFrame) -> None:
+    """Add rejected items that aren't in quarantine yet, so loading a page again adds nothing."""
+    if _exists(spark, path):
+        held = spark.read.parquet(path).select(*[F.col(c).alias("_" + c) for c in normalize.PAGE_IDENTITY])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col("_" + c)) for c in normalize.PAGE_IDENTITY])
+        rejected = rejected.join(held, same, "left_anti")
+    rejected.write.mode("append").parquet(path)
 
 
 def merged_entries(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -300,6 +312,7 @@ def refresh_horses(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                                 ["name", "gender", "breed", "rank", "age"])
     stats = normalize.normalize_horse_stats(pages)
     out = ingest.upsert_by_key(stored, basics, "horse_id", ["name", "gender", "breed", "rank", "age"])
+    stats = stats.join(out.select("horse_id"), "horse_id", "left_semi")  # statistics alone don't make a new horse
     out = ingest.upsert_by_key(out, stats, "horse_id", normalize.HORSE_STATS)
     out = out.select("horse_id", "name", "gender", "breed", "rank", "age", *normalize.HORSE_STATS)
     path = f"{warehouse or new_output_dir(spark, 'warehouse')}/horses"

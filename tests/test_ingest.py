@@ -1,5 +1,6 @@
 """Merges of landed result pages: reruns and batch order leave the same tables."""
 
+import json
 import uuid
 
 from conftest import data_dir
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from paddock.operators import ingest as merge_ops
 from paddock.operators import normalize
 from paddock.plans import ingest
-from paddock.session import shared_dir
+from paddock.session import reuse, shared_dir
 from paddock.sources.tables import read_table
 
 
@@ -77,3 +78,32 @@ def test_rejected_rows_have_reasons(spark):
     firsts = out.where("accepted").groupBy("race_date", "meet_code", "race_id", "horse_id").count()
     assert firsts.where("count > 1").count() == 0
     assert set(r[0] for r in out.select("reason").distinct().collect()) <= {None, "duplicate_key", "missing_race"}
+
+
+def test_loading_pages_again_adds_nothing_to_quarantine(spark):
+    pages = read_table(spark, data_dir("sf0.001"), "result_pages")
+    items = normalize.result_items(pages).select(*normalize.PAGE_IDENTITY).limit(50)
+    rejected = reuse(items.withColumn("meet_req", F.when(F.col("pos") > 3, F.col("meet_req"))).withColumn("reason", F.lit("missing_key")))
+    path = fresh_warehouse(spark) + "/quarantine"
+    for _ in range(2):
+        ingest._quarantine(spark, path, rejected)
+        assert spark.read.parquet(path).count() == 50
+
+
+def test_accepted_rows_are_written_once(spark):
+    target = fresh_warehouse(spark)
+    out = ingest.reject_rows(spark, data_dir("odd"), output_dir=target)
+    assert spark.read.parquet(f"{target}/accepted").count() == out.where("accepted").count() > 0
+
+
+def test_backfilled_records_have_every_column(spark):
+    records = [json.loads(r.record) for r in ingest.backfill_masters(spark, data_dir("sf0.01")).where("kind = 'horse'").collect()]
+    assert records and len({frozenset(r) for r in records}) == 1 and "total_races" in records[0]
+
+
+def test_statistics_alone_make_no_new_horse(spark):
+    tables = data_dir("odd")
+    out = ingest.refresh_horses(spark, tables)
+    basics = normalize.normalize_horses(ingest._profile_pages(spark, tables), "2026-01-01").select("horse_id")
+    known = read_table(spark, tables, "horses").select("horse_id").union(basics)
+    assert out.join(known, "horse_id", "left_anti").count() == 0
