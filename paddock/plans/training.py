@@ -16,20 +16,18 @@ from __future__ import annotations
 import hashlib
 import json
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
-from paddock.operators import evaluate, field, models, prepare
+from paddock.operators import evaluate, field, models, prepare, tuning
 from paddock.operators.oversample import oversample as smote
 from paddock.plans.features import _rated, card_scan
-from paddock.session import reuse, shared_dir
+from paddock.session import concurrently, new_output_dir, reuse, shared_dir
 from paddock.sources.tables import load_runners
 
 TRAIN_RANGE = ("2024-01-01", "2024-12-31")
@@ -106,16 +104,9 @@ def _score_basic(rows: DataFrame, forest, boost, logistic, scaler: DataFrame) ->
     return out.withColumn("p_ensemble", (F.col("p_forest") + F.col("p_boost") + F.col("p_logistic")) / 3)
 
 
-ROWS_PER_FIT_PARTITION = 200_000
-"""Tree learners run one Spark job per tree level and boosting round; fewer, fuller partitions
-cut the per-task overhead of those jobs on small training sets without limiting large ones."""
-
-
 def fit_frame(df: DataFrame) -> DataFrame:
-    """``df`` cached in as many partitions as its size needs (at least one per 200,000 rows)."""
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_FIT_PARTITION))
-    return (df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df).persist()
+    """``df`` cached in at most one partition per core, so each of a fit's many short jobs is one wave of tasks."""
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist()
 
 
 def _basic_data(spark: SparkSession, tables_dir: str, start: str, end: str):
@@ -337,29 +328,39 @@ def _tune_threshold(rows: DataFrame) -> float:
 
 
 def tune_forest(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1],
-                folds: int = 5, parallelism: int = 4) -> DataFrame:
-    """Five-fold search of a 27-point forest grid with whole races per fold; the best model is refitted."""
+                folds: int = 5, parallelism: int = 8) -> DataFrame:
+    """Five-fold search of a 27-point forest grid with whole races per fold; the best model is refitted.
+
+    One forest of the most trees and largest depth is fitted per fold and minimum
+    node size; it scores its fold for every smaller setting too.
+    """
     data, _ = _basic_data(spark, tables_dir, start, end)
     train = data.where(F.col("split") == "train").withColumn(
         "fold", (F.abs(F.xxhash64(*RK)) % folds).cast("int"))
-    rf = RandomForestClassifier(labelCol="is_winner", featuresCol="fv", seed=models.SEED)
     trees, depths, splits = [100, 200, 300], [8, 10, 12], [2, 5, 10]
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, trees).addGrid(rf.maxDepth, depths)
-            .addGrid(rf.minInstancesPerNode, splits).build())
-    evaluator = BinaryClassificationEvaluator(labelCol="is_winner", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=folds,
-                        parallelism=parallelism, seed=models.SEED)
-    fitted = cv.fit(train)
-    rows = [(int(p[rf.numTrees]), int(p[rf.maxDepth]), int(p[rf.minInstancesPerNode]), float(m))
-            for p, m in zip(grid, fitted.avgMetrics)]
-    best = sorted(rows, key=lambda r: (-r[3], r[0], r[1], r[2]))[0]
-    refit = rf.copy().setNumTrees(best[0]).setMaxDepth(best[1]).setMinInstancesPerNode(best[2]).fit(train)
-    refit.write().overwrite().save(model_dir(spark, tables_dir, "tuned_forest"))
+    folder = new_output_dir(spark, "forest-search")
+
+    def forest(n: int, depth: int, split: int) -> RandomForestClassifier:
+        return RandomForestClassifier(labelCol="is_winner", featuresCol="fv", seed=models.SEED, numTrees=n,
+                                      maxDepth=depth, minInstancesPerNode=split, **models.TREE_TUNING)
+
+    def fold_scores(split: int, fold: int) -> DataFrame:
+        model = forest(max(trees), max(depths), split).fit(train.where(F.col("fold") != fold))
+        held_out = train.where(F.col("fold") == fold).select("fold", "is_winner", "fv")
+        scored = tuning.setting_scores(spark, model, held_out, trees, depths, f"{folder}/{split}-{fold}")
+        return scored.drop("fv").withColumn("min_split", F.lit(split))
+
+    parts = concurrently(spark, [partial(fold_scores, m, k) for m in splits for k in range(folds)], parallelism)
+    setting = ["num_trees", "max_depth", "min_split"]
+    aucs = evaluate.roc_auc(reduce(DataFrame.unionByName, parts), [*setting, "fold"])
+    found = {tuple(r[c] for c in setting): r["mean_auc"]
+             for r in aucs.groupBy(*setting).agg(F.avg("auc").alias("mean_auc")).collect()}
+    rows = [(n, d, m, found.get((n, d, m))) for n in trees for d in depths for m in splits]
+    best = min(rows, key=lambda r: (-(r[3] or 0.0), *r[:3]))
+    forest(*best[:3]).fit(train).write().overwrite().save(model_dir(spark, tables_dir, "tuned_forest"))
     data.unpersist()
-    df = spark.createDataFrame(rows, "num_trees int, max_depth int, min_split int, mean_auc double")
-    is_best = (F.col("num_trees") == best[0]) & (F.col("max_depth") == best[1]) & (F.col("min_split") == best[2])
-    return df.withColumn("best", is_best)
+    return spark.createDataFrame([(*r, r == best) for r in rows],
+                                 "num_trees int, max_depth int, min_split int, mean_auc double, best boolean")
 
 
 def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-01", force: bool = False,

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,3 +95,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def concurrently(spark: SparkSession, tasks: list[Callable], width: int = 8) -> list:
+    """Results of ``tasks`` in order, with up to ``width`` of them submitting Spark jobs at once.
+
+    Model fits run many short jobs one after another; independent fits side by side keep the executors busy.
+    """
+    with ThreadPool(min(width, len(tasks))) as pool:
+        return pool.map(lambda task: inheritable_thread_target(spark)(task)(), tasks, chunksize=1)
