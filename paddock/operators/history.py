@@ -247,15 +247,15 @@ def people_form(runners: DataFrame) -> DataFrame:
     return out.select(*RUNNER_KEY, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in PEOPLE_COLUMNS])
 
 
-def prior_ranked_starts(runners: DataFrame) -> DataFrame:
-    """``prev_total_races`` alone: ranked starts of the horse on strictly earlier days.
+def prior_ranked_starts(runners: DataFrame, days_back: int | None = None,
+                        name: str = "prev_total_races") -> DataFrame:
+    """``name`` alone: ranked starts of the horse on strictly earlier days, or on the last ``days_back`` of them.
 
     Counted per horse and day first, so the window runs over days, not starts.
     """
     days = runners.groupBy("horse_id", "race_date").agg(F.count("final_rank").alias("_n"))
     before = (Window.partitionBy("horse_id").orderBy(F.unix_date("race_date"))
-              .rangeBetween(Window.unboundedPreceding, -1))
+              .rangeBetween(-days_back if days_back else Window.unboundedPreceding, -1))
     days = days.select("horse_id", "race_date",
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("prev_total_races"))
-    return runners.select(*RUNNER_KEY).join(days, ["horse_id", "race_date"], "left").select(*RUNNER_KEY,
-                                                                                          "prev_total_races")
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias(name))
+    return runners.select(*RUNNER_KEY).join(days, ["horse_id", "race_date"], "left").select(*RUNNER_KEY, name)

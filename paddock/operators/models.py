@@ -37,7 +37,7 @@ PRECISION_FEATURES = CORE_FEATURES + [
     "prev_3_avg_speed_mps", "prev_5_avg_speed_mps", "speed_improvement_trend",
     "prev_3_avg_time_same_distance", "avg_rank_at_distance", "races_at_distance",
     "prev_top3", "prev_top5", "year_top3", "year_top5",
-    "total_races", "total_win_rate", "total_place_rate", "year_races", "year_win_rate", "year_place_rate",
+    "prev_wins", "career_win_rate", "career_top3_rate", "year_starts", "year_win_share", "year_top3_share",
     "jockey_total_races", "jockey_total_wins", "jockey_year_races", "jockey_year_wins",
     "trainer_total_races", "trainer_total_wins", "trainer_year_races", "trainer_year_wins",
     "horse_top3_rate", "experience_score", "recent_form", "championship_rank", "is_clear_favorite",

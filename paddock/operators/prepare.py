@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.session import reuse
+
 CATEGORY_COLUMNS = ["horse_class", "race_grade", "track_condition", "weather"]
 
 BUDAM_CODES = {
@@ -32,6 +34,7 @@ BASIC_FEATURES = [
 BASIC_FEATURE_NAMES = [c.replace("_code", "") if c.endswith("_code") else c for c in BASIC_FEATURES]
 
 RANK_CAP = 16
+BROADCAST_CODES = 100_000
 
 
 def training_rows(rows: DataFrame, start_date: str, end_date: str, min_starts: int = 3) -> DataFrame:
@@ -130,16 +133,18 @@ def fit_codes(rows: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFra
 def apply_codes(rows: DataFrame, codes: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Add ``<column>_code``: the fitted code, else the code of 'unknown' if fitted, else 0.
 
-    The code tables hold one row per category value; adaptive execution
-    broadcasts them once it has measured them. The 'unknown' codes travel as
-    one broadcast row holding a small map.
+    The code table holds one row per category value. It is written once and
+    counted: up to ``BROADCAST_CODES`` rows it is broadcast, so that rows are not
+    shuffled by a column with a handful of values; a larger one is joined by key.
     """
+    codes = reuse(codes)
+    sent = F.broadcast if codes.count() <= BROADCAST_CODES else (lambda table: table)
     unknown = codes.where(F.col("value") == "unknown").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "code"))).alias("_unknown"))
     out = rows.crossJoin(F.broadcast(unknown))
     for c in columns:
         table = codes.where(F.col("column_name") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
-        out = (out.join(table, out[c] == table["_v"], "left")
+        out = (out.join(sent(table), out[c] == table["_v"], "left")
                .withColumn(c + "_code",
                            F.coalesce("_c", F.try_element_at("_unknown", F.lit(c)), F.lit(0)).cast("int"))
                .drop("_v", "_c"))

@@ -18,17 +18,18 @@ import json
 from datetime import date, timedelta
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
-from paddock.operators import evaluate, field, models, prepare, tuning
+from paddock.operators import evaluate, field, history, models, prepare, tuning
 from paddock.operators.oversample import oversample as smote
 from paddock.plans.features import _rated, card_scan
 from paddock.session import concurrently, new_output_dir, reuse, shared_dir
-from paddock.sources.tables import load_runners
+from paddock.sources.tables import load_runners, read_table
 
 TRAIN_RANGE = ("2024-01-01", "2024-12-31")
 MODEL_COLUMNS = ["model_name", "accuracy", "precision", "recall", "f1", "auc"]
@@ -45,10 +46,29 @@ def _write_meta(spark: SparkSession, path: str, meta: dict) -> None:
 
 
 def read_meta(spark: SparkSession, path: str) -> dict | None:
+    """The saved description of a bundle, or None where no bundle was saved."""
     try:
-        return json.loads(spark.read.text(path + "/meta").first()[0])
-    except Exception:
+        saved = spark.read.text(path + "/meta")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return json.loads(saved.first()[0])
+
+
+def tables_stamp(spark: SparkSession, tables_dir: str) -> str:
+    """A value that changes when any file of the training tables does; reads no column."""
+    files = reduce(DataFrame.unionByName, [
+        read_table(spark, tables_dir, name).select("_metadata.file_path", "_metadata.file_size",
+                                                   "_metadata.file_modification_time")
+        for name in ("race_entries", "races", "horses", "jockeys", "trainers")])
+    return str(files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+
+def current_meta(spark: SparkSession, tables_dir: str, name: str) -> dict | None:
+    """The description of a saved bundle that was trained on the tables as they are now, else None."""
+    meta = read_meta(spark, model_dir(spark, tables_dir, name))
+    return meta if meta and meta.get("inputs") == tables_stamp(spark, tables_dir) else None
 
 
 def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +108,28 @@ def _scaled(rows: DataFrame, scaler: DataFrame) -> DataFrame:
 
 
 def _fit_basic(train: DataFrame, width: int):
-    forest = models.basic_estimators()["forest"].fit(
-        train.withColumn("w", F.when(F.col("is_winner") == 1, 20.0).otherwise(1.0)))
-    boost = models.basic_estimators()["boost"].fit(train)
-    scaler = prepare.fit_scaler(train, width)
+    estimators, scaler = models.basic_estimators(), reuse(prepare.fit_scaler(train, width))
+    weighted = train.withColumn("w", F.when(F.col("is_winner") == 1, 20.0).otherwise(1.0))
     scaled = models.balanced_weights(_scaled(train, scaler), "is_winner")
-    logistic = models.fit_logistic(scaled, "is_winner", c=1.0, max_iter=1000)
-    return forest, boost, logistic, scaler
+    return (*concurrently(train.sparkSession, [
+        lambda: estimators["forest"].fit(weighted),
+        lambda: estimators["boost"].fit(train),
+        lambda: models.fit_logistic(scaled, "is_winner", c=1.0, max_iter=1000),
+    ]), scaler)
+
+
+def _save_basic(spark: SparkSession, tables_dir: str, path: str, fitted: tuple, codes: DataFrame, train: DataFrame,
+                meta: dict) -> None:
+    """Write the basic models with the codes, scaling and medians of their own training rows."""
+    *fits, scaler = fitted
+    for name, model in zip(("forest", "boost", "logistic"), fits):
+        model.write().overwrite().save(f"{path}/{name}")
+    codes.write.mode("overwrite").parquet(path + "/codes")
+    scaler.write.mode("overwrite").parquet(path + "/scaler")
+    numeric = [c for c in prepare.BASIC_FEATURES if not c.endswith("_code")]
+    prepare.fit_medians(train, numeric).write.mode("overwrite").parquet(path + "/medians")
+    _write_meta(spark, path, {"features": prepare.BASIC_FEATURES, "threshold": 0.5,
+                              "inputs": tables_stamp(spark, tables_dir), **meta})
 
 
 def _score_basic(rows: DataFrame, forest, boost, logistic, scaler: DataFrame) -> DataFrame:
@@ -119,36 +154,22 @@ def train_basic(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0
     """Forest, boosted trees and logistic regression on the basic features; test metrics; saved bundle."""
     data, codes = _basic_data(spark, tables_dir, start, end)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    forest, boost, logistic, scaler = _fit_basic(train, len(prepare.BASIC_FEATURES))
-    scored = _score_basic(test, forest, boost, logistic, scaler)
-    report = binary_report(_long_scores(scored, ["forest", "boost", "logistic", "ensemble"]))
-    path = bundle or model_dir(spark, tables_dir, "basic")
-    for name, model in (("forest", forest), ("boost", boost), ("logistic", logistic)):
-        model.write().overwrite().save(f"{path}/{name}")
-    codes.write.mode("overwrite").parquet(path + "/codes")
-    scaler.write.mode("overwrite").parquet(path + "/scaler")
-    numeric = [c for c in prepare.BASIC_FEATURES if not c.endswith("_code")]
-    prepare.fit_medians(train, numeric).write.mode("overwrite").parquet(path + "/medians")
-    report = reuse(report)
-    _write_meta(spark, path, {"features": prepare.BASIC_FEATURES, "threshold": 0.5, "saved_for": end,
-                              "metrics": [r.asDict() for r in report.collect()]})
+    fitted = _fit_basic(train, len(prepare.BASIC_FEATURES))
+    scored = reuse(_score_basic(test, *fitted).select("is_winner", "p_forest", "p_boost", "p_logistic", "p_ensemble"))
+    report = reuse(binary_report(_long_scores(scored, ["forest", "boost", "logistic", "ensemble"])))
+    _save_basic(spark, tables_dir, bundle or model_dir(spark, tables_dir, "basic"), fitted, codes, train,
+                {"saved_for": end, "metrics": [r.asDict() for r in report.collect()]})
     data.unpersist()
     return report
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0],
                        end: str = TRAIN_RANGE[1]) -> DataFrame:
-    """The basic forest's feature importances, largest first (trained if no bundle is saved)."""
+    """The basic forest's feature importances, largest first (trained first when no bundle fits the tables)."""
     from pyspark.ml.classification import RandomForestClassificationModel
-    path = model_dir(spark, tables_dir, "basic") + "/forest"
-    try:
-        forest = RandomForestClassificationModel.load(path)
-    except Exception:
-        data, _ = _basic_data(spark, tables_dir, start, end)
-        train = data.where(F.col("split") == "train").withColumn(
-            "w", F.when(F.col("is_winner") == 1, 20.0).otherwise(1.0))
-        forest = models.basic_estimators()["forest"].fit(train)
-        data.unpersist()
+    if current_meta(spark, tables_dir, "basic") is None:
+        train_basic(spark, tables_dir, start, end)
+    forest = RandomForestClassificationModel.load(model_dir(spark, tables_dir, "basic") + "/forest")
     values = forest.featureImportances.toArray().tolist()
     rows = [(name, float(v)) for name, v in zip(prepare.BASIC_FEATURE_NAMES, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
@@ -156,11 +177,11 @@ def feature_importance(spark: SparkSession, tables_dir: str, start: str = TRAIN_
     return df.withColumn("position", F.row_number().over(order).cast("int"))
 
 
-def _rank_data(spark: SparkSession, tables_dir: str, start: str, end: str):
-    data, codes = training_split(spark, tables_dir, start, end)
+def _rank_data(data: DataFrame) -> DataFrame:
+    """Training and test rows with the ranking features, cached for fitting."""
     data = models.with_vector(data, models.RANKING_FEATURES)
     data = data.withColumn("class_index", (prepare.rank_class(F.col("final_rank")) - 1).cast("double"))
-    return fit_frame(data.withColumn("final_rank_d", F.col("final_rank").cast("double"))), codes
+    return fit_frame(data.withColumn("final_rank_d", F.col("final_rank").cast("double")))
 
 
 def _auc_or_zero(long: DataFrame, group: list[str]) -> DataFrame:
@@ -168,15 +189,30 @@ def _auc_or_zero(long: DataFrame, group: list[str]) -> DataFrame:
     return out.withColumn("auc", F.coalesce("auc", F.lit(0.0)))
 
 
+def _save_metrics(spark: SparkSession, tables_dir: str, name: str, report: DataFrame) -> DataFrame:
+    report = reuse(report)
+    _write_meta(spark, model_dir(spark, tables_dir, name), {
+        "inputs": tables_stamp(spark, tables_dir), "metrics": [r.asDict() for r in report.collect()]})
+    return report
+
+
 def train_rank_regressors(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0],
                           end: str = TRAIN_RANGE[1]) -> DataFrame:
     """Forest and boosted regressors of finishing rank: test MSE, MAE and winner AUC of 1/(rank+0.5)."""
-    data, codes = _rank_data(spark, tables_dir, start, end)
+    data, codes = training_split(spark, tables_dir, start, end)
+    data = _rank_data(data)
+    report = _rank_regressors(spark, tables_dir, data, codes)
+    data.unpersist()
+    return report
+
+
+def _rank_regressors(spark: SparkSession, tables_dir: str, data: DataFrame, codes: DataFrame) -> DataFrame:
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     path = model_dir(spark, tables_dir, "rank")
+    estimators = models.rank_regressors("final_rank_d")
+    fitted = concurrently(spark, [partial(est.fit, train) for est in estimators.values()])
     parts = []
-    for name, est in models.rank_regressors("final_rank_d").items():
-        model = est.fit(train)
+    for name, model in zip(estimators, fitted):
         model.write().overwrite().save(f"{path}/{name}")
         pred = model.transform(test).select("final_rank", "is_winner", F.col("prediction").alias("pred"))
         parts.append(pred.select(F.lit(name).alias("model_name"), "final_rank", "is_winner", "pred",
@@ -185,26 +221,27 @@ def train_rank_regressors(spark: SparkSession, tables_dir: str, start: str = TRA
     long = reuse(reduce(DataFrame.unionByName, parts))
     errors = evaluate.rank_errors(long, ["model_name"], "pred")
     out = errors.join(_auc_or_zero(long, ["model_name"]).select("model_name", "auc"), "model_name", "left")
-    data.unpersist()
-    return out.select("model_name", "mse", "mae", "auc")
+    return _save_metrics(spark, tables_dir, "rank_regressors", out.select("model_name", "mse", "mae", "auc"))
 
 
 def _class_probabilities(train: DataFrame, test: DataFrame):
     """Forest and one-vs-rest logistic class probabilities (classes 1..6) on ``test``."""
-    forest = models.class_forest().fit(models.balanced_weights(train, "class_index"))
-    scaler = prepare.fit_scaler(train, len(models.RANKING_FEATURES))
+    scaler = reuse(prepare.fit_scaler(train, len(models.RANKING_FEATURES)))
     train_s, test_s = _scaled(train, scaler), _scaled(test, scaler)
+    present = {int(r[0]) for r in train.select("class_index").distinct().collect()}
+
+    def one_class(k: int):
+        if k not in present:
+            return None
+        labelled = train_s.withColumn("_y", (F.col("class_index") == k).cast("double"))
+        return models.fit_logistic(models.balanced_weights(labelled, "_y"), "_y", c=1.0, max_iter=2000)
+
+    balanced = models.balanced_weights(train, "class_index")
+    forest, *binaries = concurrently(train.sparkSession, [lambda: models.class_forest().fit(balanced),
+                                                          *[partial(one_class, k) for k in range(6)]])
     out = forest.transform(test_s).withColumn(
         "p_class_forest", F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), 6)), 1, 6)) \
         .drop("rawPrediction", "probability", "prediction")
-    binaries = []
-    for k in range(6):
-        labelled = train_s.withColumn("_y", (F.col("class_index") == k).cast("double"))
-        if labelled.where(F.col("_y") == 1).limit(1).count() == 0:
-            binaries.append(None)
-            continue
-        weighted = models.balanced_weights(labelled, "_y")
-        binaries.append(models.fit_logistic(weighted, "_y", c=1.0, max_iter=2000))
     for k, model in enumerate(binaries):
         if model is None:
             out = out.withColumn(f"_c{k}", F.lit(0.0))
@@ -220,7 +257,14 @@ def _class_probabilities(train: DataFrame, test: DataFrame):
 def train_rank_classifiers(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0],
                            end: str = TRAIN_RANGE[1]) -> DataFrame:
     """Six-class rank classifiers: class accuracy and AUC of the class-1 probability for winners."""
-    data, _ = _rank_data(spark, tables_dir, start, end)
+    data, _ = training_split(spark, tables_dir, start, end)
+    data = _rank_data(data)
+    report = _rank_classifiers(spark, tables_dir, data)
+    data.unpersist()
+    return report
+
+
+def _rank_classifiers(spark: SparkSession, tables_dir: str, data: DataFrame) -> DataFrame:
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     scored, forest, binaries = _class_probabilities(train, test)
     path = model_dir(spark, tables_dir, "rank")
@@ -236,22 +280,28 @@ def train_rank_classifiers(spark: SparkSession, tables_dir: str, start: str = TR
     long = reduce(DataFrame.unionByName, parts)
     acc = evaluate.class_accuracy(long, "probs", "actual_class", ["model_name"])
     auc = _auc_or_zero(long, ["model_name"]).select("model_name", "auc")
-    data.unpersist()
-    return acc.join(auc, "model_name", "left").select("model_name", "class_accuracy", "auc")
-
-
-def _precision_frame(spark: SparkSession, tables_dir: str, start: str, end: str):
-    data, codes = training_split(spark, tables_dir, start, end)
-    data = data.withColumn("_row", F.xxhash64(*RUNNER_KEY))
+    return _save_metrics(spark, tables_dir, "rank_classifiers", acc.join(auc, "model_name", "left").select(
+        "model_name", "class_accuracy", "auc"))
+
+
+def _precision_frame(spark: SparkSession, tables_dir: str, data: DataFrame) -> DataFrame:
+    """Rows with the precision features; a horse's totals and rates count earlier days only."""
+    year = history.prior_ranked_starts(load_runners(spark, tables_dir), 365, "year_starts")
+    data = data.join(year, RUNNER_KEY, "left").withColumn("_row", F.xxhash64(*RUNNER_KEY))
+    data = data.withColumns({name: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for name, part, whole in (
+        ("career_win_rate", F.col("prev_wins"), F.col("prev_total_races")),
+        ("career_top3_rate", F.col("prev_top3"), F.col("prev_total_races")),
+        ("year_win_share", F.col("year_wins"), F.col("year_starts")),
+        ("year_top3_share", F.col("year_top3"), F.col("year_starts")))})
     raw = F.array(*[F.col(c).cast("double") for c in models.PRECISION_FEATURES])
     complete = F.forall(raw, lambda x: x.isNotNull() & ~F.isnan(x))
-    return data.withColumn("_complete", complete), codes
+    return reuse(data.withColumn("_complete", complete))
 
 
 def oversample(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1],
                ratio: float = 0.15) -> DataFrame:
     """Complete training rows of the precision features plus synthetic winners up to ``ratio`` of non-winners."""
-    data, _ = _precision_frame(spark, tables_dir, start, end)
+    data = _precision_frame(spark, tables_dir, training_split(spark, tables_dir, start, end)[0])
     train = data.where((F.col("split") == "train") & F.col("_complete"))
     train = models.with_vector(train, models.PRECISION_FEATURES).select(*RUNNER_KEY, "_row", "is_winner",
                                                                         "features")
@@ -263,7 +313,13 @@ def train_precision(spark: SparkSession, tables_dir: str, start: str = TRAIN_RAN
                     validation_share: float = 0.2) -> DataFrame:
     """The precision ensemble: complete rows only, oversampled winners, weights and threshold tuned on a
     validation slice of the training dates; test metrics per model and for the weighted ensemble."""
-    data, codes = _precision_frame(spark, tables_dir, start, end)
+    data, codes = training_split(spark, tables_dir, start, end)
+    return _train_precision(spark, tables_dir, data, codes, end, validation_share)
+
+
+def _train_precision(spark: SparkSession, tables_dir: str, data: DataFrame, codes: DataFrame, end: str,
+                     validation_share: float = 0.2) -> DataFrame:
+    data = _precision_frame(spark, tables_dir, data)
     fit_rows = data.where((F.col("split") == "train") & F.col("_complete"))
     tune_cut = prepare.split_cutoff(fit_rows, validation_share)
     fit_rows = fit_rows.crossJoin(F.broadcast(tune_cut))
@@ -274,24 +330,27 @@ def train_precision(spark: SparkSession, tables_dir: str, start: str = TRAIN_RAN
     train = models.with_vector(fit_part, models.PRECISION_FEATURES).select(*RUNNER_KEY, "_row", "is_winner",
                                                                            "features")
     train = fit_frame(smote(reuse(train)).withColumn("fv", array_to_vector("features")))
-    weights = {"forest": 10.0, "boost": 8.0}
-    fitted = {}
-    for name, est in models.precision_estimators().items():
-        fitted[name] = est.fit(train.withColumn(
-            "w", F.when(F.col("is_winner") == 1, weights[name]).otherwise(1.0)))
-    width = len(models.PRECISION_FEATURES)
-    scaler = prepare.fit_scaler(train, width)
-    logistic = models.fit_logistic(_scaled(train, scaler).withColumn(
-        "w", F.when(F.col("is_winner") == 1, 15.0).otherwise(1.0)), "is_winner", c=0.05, max_iter=2000)
+    estimators = models.precision_estimators()
+    scaler = reuse(prepare.fit_scaler(train, len(models.PRECISION_FEATURES)))
+
+    def weighted(rows: DataFrame, winner: float) -> DataFrame:
+        return rows.withColumn("w", F.when(F.col("is_winner") == 1, winner).otherwise(1.0))
+
+    forest, boost, logistic = concurrently(spark, [
+        lambda: estimators["forest"].fit(weighted(train, 10.0)),
+        lambda: estimators["boost"].fit(weighted(train, 8.0)),
+        lambda: models.fit_logistic(weighted(_scaled(train, scaler), 15.0), "is_winner", c=0.05, max_iter=2000)])
 
     def score(rows: DataFrame) -> DataFrame:
         rows = models.with_vector(rows, models.PRECISION_FEATURES)
-        out = models.positive_probability(fitted["forest"], rows, "fv", "p_forest")
-        out = models.positive_probability(fitted["boost"], out, "fv", "p_boost")
-        return models.positive_probability(logistic, _scaled(out, scaler), "scaled_v", "p_logistic")
+        out = models.positive_probability(forest, rows, "fv", "p_forest")
+        out = models.positive_probability(boost, out, "fv", "p_boost")
+        out = models.positive_probability(logistic, _scaled(out, scaler), "scaled_v", "p_logistic")
+        return reuse(out.select("is_winner", "p_forest", "p_boost", "p_logistic"))
 
     names = ["forest", "boost", "logistic"]
-    valid_long = reuse(_long_scores(score(valid_part), names))
+    valid = score(valid_part)
+    valid_long = _long_scores(valid, names)
     prec = evaluate.confusion_metrics(valid_long, ["model_name"], F.col("p") > 0.5, F.col("is_winner") == 1)
     by_model = {r["model_name"]: r["precision"] for r in prec.collect()}
     best = max([by_model.get(n, 0.0) for n in names] + [0.0])
@@ -300,7 +359,7 @@ def train_precision(spark: SparkSession, tables_dir: str, start: str = TRAIN_RAN
     total = sum(raw.values())
     w = {n: raw[n] / total for n in names}
     ens = sum(F.col("p_" + n) * w[n] for n in names)
-    tuned = _tune_threshold(score(valid_part).withColumn("p", ens).select("p", "is_winner"))
+    tuned = _tune_threshold(valid.withColumn("p", ens).select("p", "is_winner"))
     test = data.where(F.col("split") == "test")
     test_scored = score(test).withColumn("p_weighted_ensemble", ens)
     long = _long_scores(test_scored, names + ["weighted_ensemble"])
@@ -310,12 +369,13 @@ def train_precision(spark: SparkSession, tables_dir: str, start: str = TRAIN_RAN
     auc = evaluate.roc_auc(long, ["model_name"], "p", "is_winner").select("model_name", "auc")
     report = reuse(metrics.join(auc, "model_name", "left").select(*MODEL_COLUMNS))
     path = model_dir(spark, tables_dir, "precision")
-    for name, model in (("forest", fitted["forest"]), ("boost", fitted["boost"]), ("logistic", logistic)):
+    for name, model in (("forest", forest), ("boost", boost), ("logistic", logistic)):
         model.write().overwrite().save(f"{path}/{name}")
     codes.write.mode("overwrite").parquet(path + "/codes")
     scaler.write.mode("overwrite").parquet(path + "/scaler")
     medians.write.mode("overwrite").parquet(path + "/medians")
     _write_meta(spark, path, {"features": models.PRECISION_FEATURES, "weights": w, "threshold": tuned,
+                              "inputs": tables_stamp(spark, tables_dir),
                               "saved_for": end, "metrics": [r.asDict() for r in report.collect()]})
     train.unpersist()
     return report
@@ -366,9 +426,14 @@ def tune_forest(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0
 def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-01", force: bool = False,
                     bundle_date: str | None = None, window_days: int = 180, max_age_days: int = 30,
                     min_auc: float = 0.6) -> DataFrame:
-    """Retrain the winner ensemble on the last ``window_days`` when forced or stale; keep it if AUC > ``min_auc``."""
+    """Retrain the winner ensemble on the last ``window_days`` when forced or stale; keep it if AUC > ``min_auc``.
+
+    ``bundle_date`` defaults to the date that the saved bundle was made for.
+    """
     day = date.fromisoformat(as_of)
     start, end = day - timedelta(days=window_days), day - timedelta(days=1)
+    path = model_dir(spark, tables_dir, "basic")
+    bundle_date = bundle_date or (read_meta(spark, path) or {}).get("saved_for")
     stale = bundle_date is None or (day - date.fromisoformat(bundle_date)).days > max_age_days
     retrain = force or stale
     rows, auc, saved = 0, None, False
@@ -378,20 +443,14 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-
         train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
         winners = train.where(F.col("is_winner") == 1).limit(1).count()
         if rows and winners and train.where(F.col("is_winner") == 0).limit(1).count():
-            forest, boost, logistic, scaler = _fit_basic(train, len(prepare.BASIC_FEATURES))
-            scored = _score_basic(test, forest, boost, logistic, scaler)
+            fitted = _fit_basic(train, len(prepare.BASIC_FEATURES))
+            scored = _score_basic(test, *fitted)
             auc_row = evaluate.roc_auc(scored.select(F.lit("ensemble").alias("m"), F.col("p_ensemble").alias("p"),
                                                      "is_winner"), ["m"]).first()
             auc = None if auc_row is None else auc_row["auc"]
             saved = auc is not None and auc > min_auc
             if saved:
-                path = model_dir(spark, tables_dir, "basic")
-                for name, model in (("forest", forest), ("boost", boost), ("logistic", logistic)):
-                    model.write().overwrite().save(f"{path}/{name}")
-                codes.write.mode("overwrite").parquet(path + "/codes")
-                scaler.write.mode("overwrite").parquet(path + "/scaler")
-                _write_meta(spark, path, {"features": prepare.BASIC_FEATURES, "threshold": 0.5,
-                                          "saved_for": as_of, "auc": auc})
+                _save_basic(spark, tables_dir, path, fitted, codes, train, {"saved_for": as_of, "auc": auc})
         data.unpersist()
     schema = ("as_of date, retrained boolean, window_start date, window_end date, rows bigint, auc double, "
               "saved boolean")
@@ -435,24 +494,22 @@ def score_ranking(spark: SparkSession, tables_dir: str, card_date: str = "2025-1
 def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best AUC and precision of the precision and ranking families, and the AUC improvement in percent.
 
-    Reads the metrics saved with each family's bundle, training a family
-    first when it has none.
+    Reads the metrics saved with each family's models. A family whose models are
+    missing, or older than the tables, is trained first.
     """
-    def metrics(name: str, train) -> list[dict]:
-        meta = read_meta(spark, model_dir(spark, tables_dir, name))
-        if meta is None or "metrics" not in meta:
-            train(spark, tables_dir)
-            meta = read_meta(spark, model_dir(spark, tables_dir, name))
-        return meta["metrics"]
-    precision = metrics("precision", train_precision)
-    rank_path = model_dir(spark, tables_dir, "rank_metrics")
-    rank_meta = read_meta(spark, rank_path)
-    if rank_meta is None:
-        reg = [r.asDict() for r in train_rank_regressors(spark, tables_dir).collect()]
-        cls = [r.asDict() for r in train_rank_classifiers(spark, tables_dir).collect()]
-        rank_meta = {"metrics": reg + cls}
-        _write_meta(spark, rank_path, rank_meta)
-    ranking = rank_meta["metrics"]
+    families = {"precision": lambda: _train_precision(spark, tables_dir, data, codes, TRAIN_RANGE[1]),
+                "rank_regressors": lambda: _rank_regressors(spark, tables_dir, ranked, codes),
+                "rank_classifiers": lambda: _rank_classifiers(spark, tables_dir, ranked)}
+    found = {name: current_meta(spark, tables_dir, name) for name in families}
+    missing = [name for name, meta in found.items() if meta is None]
+    if missing:
+        data, codes = training_split(spark, tables_dir, *TRAIN_RANGE)
+        ranked = _rank_data(data)
+        concurrently(spark, [families[name] for name in missing])
+        ranked.unpersist()
+        found |= {name: current_meta(spark, tables_dir, name) for name in missing}
+    precision = found["precision"]["metrics"]
+    ranking = found["rank_regressors"]["metrics"] + found["rank_classifiers"]["metrics"]
     best_p_auc = max((m.get("auc") or 0.0) for m in precision)
     best_p_prec = max((m.get("precision") or 0.0) for m in precision)
     best_r_auc = max((m.get("auc") or 0.0) for m in ranking)
