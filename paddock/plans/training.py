@@ -538,7 +538,7 @@ def class_accuracy(spark: SparkSession, tables_dir: str, smoothing: float = 1.0)
 
 
 def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
-    """Score one race day with the saved basic bundle (trained first if none is saved).
+    """Score one race day with the saved basic bundle (trained first when no bundle fits the tables).
 
     ``card_date`` defaults to the latest race day with stored runners. Features
     come from the full history, so the card's fields are whole and only earlier
@@ -549,10 +549,9 @@ def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = Non
                                            RandomForestClassificationModel)
     from paddock.operators.predictions import CONFIDENT_LABEL, HOLD_LABEL, NOVICE_LABEL
     path = model_dir(spark, tables_dir, "basic")
-    meta = read_meta(spark, path)
-    if meta is None:
+    if current_meta(spark, tables_dir, "basic") is None:
         train_basic(spark, tables_dir)
-        meta = read_meta(spark, path)
+    meta = read_meta(spark, path)
     if card_date is None:
         card_date = load_runners(spark, tables_dir).agg(F.max("race_date")).first()[0].isoformat()
     rows = model_rows(spark, tables_dir).where(F.col("race_date") == F.lit(card_date).cast("date"))
