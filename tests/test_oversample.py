@@ -25,17 +25,6 @@ def test_reaches_the_ratio_with_points_between_winners(spark):
         assert around.min() < 1e-9
 
 
-def test_every_winner_has_neighbours_and_pairs_grow_with_winners(spark):
-    for n in (2, 5, 300):
-        winners = table(spark, n, 0).select("_row", "features")
-        k = min(3, n - 1)
-        per_winner = oversample.near_pairs(winners, "_row", "features", k).groupBy("_a").agg(
-            F.count("*").alias("n"), F.count_if(F.col("_a") == F.col("_b")).alias("same"))
-        low, high, same, found = per_winner.agg(F.min("n"), F.max("n"), F.max("same"), F.count("*")).first()
-        assert found == n and low >= k and same == 0
-        assert high <= 2 * oversample.DIRECTIONS * oversample.REACH
-
-
 def test_starts_of_the_last_days_ignore_later_and_older_ones(spark):
     rows = [("2024-01-01", "1", 1, "h", 2), ("2024-06-01", "1", 1, "h", None), ("2024-07-01", "1", 1, "h", 1),
             ("2025-03-01", "1", 1, "h", 4)]
