@@ -25,6 +25,18 @@ def test_reaches_the_ratio_with_points_between_winners(spark):
         assert around.min() < 1e-9
 
 
+def test_blocks_give_every_point_near_neighbours(spark):
+    points = table(spark, 240, 0)
+    found = oversample.nearest(points, 3, "_row", "features", block=60).toPandas()
+    assert (found.groupby("_a").size() == 3).all() and found["_a"].nunique() == 240
+    x = np.array([r["features"] for r in points.orderBy("_row").collect()])
+    apart = np.linalg.norm(x[:, None] - x, axis=2)
+    np.fill_diagonal(apart, np.inf)
+    assert found["_d"].pow(0.5).mean() < 1.5 * np.sort(apart, axis=1)[:, :3].mean()
+    whole = oversample.nearest(points, 3, "_row", "features").toPandas().sort_values(["_a", "_j"])
+    assert (whole["_b"].to_numpy().reshape(-1, 3) == np.argsort(apart, axis=1)[:, :3]).all()
+
+
 def test_starts_of_the_last_days_ignore_later_and_older_ones(spark):
     rows = [("2024-01-01", "1", 1, "h", 2), ("2024-06-01", "1", 1, "h", None), ("2024-07-01", "1", 1, "h", 1),
             ("2025-03-01", "1", 1, "h", 4)]
