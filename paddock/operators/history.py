@@ -82,6 +82,38 @@ def _state_rows(rolled: DataFrame, partition: list[str], cols: list[str]) -> Dat
     return rolled.select(*partition, _DAY, F.struct(*cols).alias("_state"))
 
 
+def _day_counts() -> list:
+    """One day's ranked starts, wins, top-three and top-five finishes, and sum of ranks."""
+    rank = F.col("final_rank")
+    return [F.count(rank).alias("_n"), F.count_if(rank == 1).alias("_w"), F.count_if(rank <= 3).alias("_t3"),
+            F.count_if(rank <= 5).alias("_t5"), F.sum(rank).alias("_sr")]
+
+
+def _running_counts() -> dict:
+    """Totals of the day counts over all earlier days and over the previous 365."""
+    by_day = Window.partitionBy("horse_id").orderBy(_DAY)
+    past = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    year = by_day.rangeBetween(-365, -1)
+
+    def total(c, w):
+        return F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint")
+    return {
+        "prev_total_races": total("_n", past), "prev_wins": total("_w", past),
+        "prev_top3": total("_t3", past), "prev_top5": total("_t5", past),
+        "year_wins": total("_w", year), "year_top3": total("_t3", year), "year_top5": total("_t5", year),
+        "prev_total_avg_rank": F.coalesce(F.sum("_sr").over(past) / F.sum("_n").over(past), F.lit(NO_RANK_MEAN)),
+    }
+
+
+def career_history(runners: DataFrame, columns: list[str]) -> DataFrame:
+    """Runner keys with the wanted counts and mean rank of earlier days; needs no races and no lists of starts."""
+    days = runners.groupBy("horse_id", F.unix_date("race_date").alias(_DAY)).agg(*_day_counts())
+    running = _running_counts()
+    days = days.select("horse_id", _DAY, *[running[c].alias(c) for c in columns])
+    rows = runners.select(*RUNNER_KEY, F.unix_date("race_date").alias(_DAY))
+    return rows.join(days, ["horse_id", _DAY], "left").select(*RUNNER_KEY, *columns)
+
+
 def horse_history(runners: DataFrame) -> DataFrame:
     """Add every horse history column of the analysis row to each runner.
 
@@ -106,8 +138,7 @@ def horse_history(runners: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(cond, F.struct("meet_code", "race_id", *fields))))
 
     days = rows.groupBy("horse_id", _DAY).agg(
-        F.count(rank).alias("_n"), F.count_if(rank == 1).alias("_w"), F.count_if(rank <= 3).alias("_t3"),
-        F.count_if(rank <= 5).alias("_t5"), F.sum(rank).alias("_sr"),
+        *_day_counts(),
         in_order(rank.isNotNull(), "race_distance", "final_rank").alias("_ranked"),
         in_order(timed, speed.alias("speed")).alias("_speeds"),
     )
@@ -115,25 +146,14 @@ def horse_history(runners: DataFrame) -> DataFrame:
     rank_state = _state_rows(_rolling_days(days, ["horse_id"], "_ranked", 10, "last10"), ["horse_id"], ["last10"])
     speed_state = _state_rows(_rolling_days(days, ["horse_id"], "_speeds", 5, "last5"), ["horse_id"], ["last5"])
 
-    by_day = Window.partitionBy("horse_id").orderBy(_DAY)
-    past = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    year = by_day.rangeBetween(-365, -1)
-
-    def total(c, w):
-        return F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint")
-    days = _with_carried(days, {"_rank_state": rank_state, "_speed_state": speed_state}, ["horse_id"], [
-        ("prev_total_races", total("_n", past)), ("prev_wins", total("_w", past)),
-        ("prev_top3", total("_t3", past)), ("prev_top5", total("_t5", past)),
-        ("year_wins", total("_w", year)), ("year_top3", total("_t3", year)), ("year_top5", total("_t5", year)),
-        ("_rank_sum", F.sum("_sr").over(past)), ("_rank_count", F.sum("_n").over(past)),
-    ])
+    running = _running_counts()
+    days = _with_carried(days, {"_rank_state": rank_state, "_speed_state": speed_state}, ["horse_id"],
+                         list(running.items()))
     last10 = F.col("_rank_state.last10")
     last5_speed = F.col("_speed_state.last5.speed")
     p3, p5 = _mean(_last(last5_speed, 3)), _mean(last5_speed)
     days = days.select(
-        "horse_id", _DAY, "prev_total_races", "prev_wins", "prev_top3", "prev_top5", "year_wins", "year_top3",
-        "year_top5",
-        F.coalesce(F.col("_rank_sum") / F.col("_rank_count"), F.lit(NO_RANK_MEAN)).alias("prev_total_avg_rank"),
+        "horse_id", _DAY, *running,
         F.coalesce(_mean(_last(last10, 5), "final_rank"), F.lit(NO_RANK_MEAN)).alias("prev_5_avg_rank"),
         last10.alias("_last10"),
         p3.alias("prev_3_avg_speed_mps"), p5.alias("prev_5_avg_speed_mps"), (p3 - p5).alias("speed_improvement_trend"),

@@ -96,16 +96,40 @@ def numeric_columns(df: DataFrame, exclude: tuple = ("race_id",)) -> list[str]:
 
 
 def fit_medians(rows: DataFrame, columns: list[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """One-row table of per-column medians of the non-null values.
+    """One-row table of per-column medians of the non-null values (null where a column has none).
 
-    The exact median keeps a value-to-count map per column, so its memory grows
-    with the number of distinct values, not with rows. ``approx`` uses a
-    fixed-size quantile sketch instead, for columns with unbounded domains.
+    ``approx`` uses a fixed-size quantile sketch instead of counting every value.
     """
-    def med(c: str) -> Column:
-        x = F.col(c).cast("double")
-        return F.percentile_approx(x, 0.5, accuracy) if approx else F.median(x)
-    return rows.agg(*[med(c).alias(c) for c in columns])
+    if approx:
+        return rows.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in columns])
+    medians = exact_medians(rows, columns)
+    return medians.agg(*[F.max(F.when(F.col("_column") == i, F.col("_median"))).alias(c)
+                         for i, c in enumerate(columns)])
+
+
+def exact_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The median of each column's non-null values, as (_column: position in ``columns``, _median).
+
+    Values are counted before they move. The distinct values are then sorted
+    over all tasks, and each task's running count starts from the rows held by
+    the tasks before it, so no task sees a whole column.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in columns])
+    counts = rows.select(F.posexplode(values).alias("_column", "_x")).where(F.col("_x").isNotNull()) \
+        .groupBy("_column", "_x").count()
+    counts = reuse(counts.repartitionByRange("_column", "_x")).withColumn("_task", F.spark_partition_id())
+    held = counts.groupBy("_column", "_task").agg(F.sum("count").alias("_held"))
+    tasks = Window.partitionBy("_column").orderBy("_task")
+    held = held.select("_column", "_task", (F.sum("_held").over(tasks) - F.col("_held")).alias("_before"),
+                       F.sum("_held").over(Window.partitionBy("_column")).alias("_total"))
+    upto = F.sum("count").over(Window.partitionBy("_column", "_task").orderBy("_x"))
+    placed = counts.withColumn("_upto", upto).join(F.broadcast(held), ["_column", "_task"])
+    end = F.col("_before") + F.col("_upto")
+    start = end - F.col("count")
+    middle = [F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)]
+    hits = [(start <= m) & (m < end) for m in middle]
+    return placed.where(hits[0] | hits[1]).groupBy("_column").agg(
+        ((F.max(F.when(hits[0], F.col("_x"))) + F.max(F.when(hits[1], F.col("_x")))) / 2).alias("_median"))
 
 
 def apply_medians(rows: DataFrame, medians: DataFrame, columns: list[str]) -> DataFrame:

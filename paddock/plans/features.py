@@ -23,11 +23,14 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.horse_history(_runners_with_race(spark, tables_dir))
 
 
+def _career(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return history.career_history(load_runners(spark, tables_dir), list(columns))
+
+
 def career_counts(spark: SparkSession, tables_dir: str, min_starts: int = 3) -> DataFrame:
     """Earlier ranked starts, wins and top-three finishes of runners with enough earlier starts."""
-    h = _history(spark, tables_dir)
-    return (h.where(F.col("prev_total_races") >= min_starts)
-            .select(*RUNNER_KEY, "prev_total_races", "prev_wins", "prev_top3"))
+    found = _career(spark, tables_dir, "prev_total_races", "prev_wins", "prev_top3")
+    return found.where(F.col("prev_total_races") >= min_starts)
 
 
 def recent_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def recent_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def career_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rank over all of each runner's earlier ranked starts."""
-    return _history(spark, tables_dir).select(*RUNNER_KEY, "prev_total_avg_rank")
+    return _career(spark, tables_dir, "prev_total_avg_rank")
 
 
 def speed_form(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def distance_form(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earlier top-five finishes, and wins, top threes and top fives in the previous 365 days."""
-    return _history(spark, tables_dir).select(*RUNNER_KEY, "prev_top5", "year_wins", "year_top3", "year_top5")
+    return _career(spark, tables_dir, "prev_top5", "year_wins", "year_top3", "year_top5")
 
 
 def asof_history(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01") -> DataFrame:

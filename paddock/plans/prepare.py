@@ -138,9 +138,9 @@ def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basic feature vectors scaled by training-row mean and population deviation."""
-    matrix = model_matrix(spark, tables_dir)
-    split = time_split(spark, tables_dir)
-    rows = reuse(matrix.join(split, RUNNER_KEY, "inner"))
+    inputs = model_inputs(spark, tables_dir).withColumn("features", prepare.feature_array(prepare.BASIC_FEATURES))
+    rows = reuse(prepare.time_split(prepare.training_rows(inputs, "2024-01-01", "2024-12-31")
+                                    .select(*RUNNER_KEY, "features")))
     scaler = prepare.fit_scaler(rows.where(F.col("split") == "train"), len(prepare.BASIC_FEATURES))
     return prepare.apply_scaler(rows, scaler).select(*RUNNER_KEY, "split", "scaled")
 

@@ -18,6 +18,16 @@ def test_median_matches_pandas_and_all_null_stays_null(spark):
     assert dict(prepare.impute_median(df).dtypes)["race_id"] == "int"
 
 
+def test_exact_medians_match_pandas_over_many_tasks(spark):
+    n = F.col("id")
+    df = spark.range(0, 3001, numPartitions=5).select(
+        (n * 7919 % 3001).alias("spread"), (n % 2).alias("two_values"), F.when(n % 3 == 0, -n / 8).alias("gaps"),
+        F.when(n < 2, n).alias("pair"), F.lit(None).cast("double").alias("none"))
+    got, want = prepare.fit_medians(df, df.columns).first(), df.toPandas().astype(float).median()
+    assert got["none"] is None
+    assert [got[c] for c in df.columns[:-1]] == want.tolist()[:-1]
+
+
 def test_approximate_median_is_within_one_percent_of_rank(spark):
     df = spark.range(0, 10001).select(F.col("id").cast("int").alias("race_id"),
                                       F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id")).alias("x"))
