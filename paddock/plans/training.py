@@ -17,21 +17,26 @@ import hashlib
 import json
 from datetime import date, timedelta
 from functools import partial, reduce
+from operator import add
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators import evaluate, field, history, models, prepare, tuning
 from paddock.operators.oversample import oversample as smote
+from paddock.operators.predictions import CONFIDENT_LABEL, HOLD_LABEL, NOVICE_LABEL, threshold_search
 from paddock.plans.features import _rated, card_scan
 from paddock.session import concurrently, new_output_dir, reuse, shared_dir
 from paddock.sources.tables import load_runners, read_table
 
 TRAIN_RANGE = ("2024-01-01", "2024-12-31")
+WINNER_MODELS = ["forest", "boost", "logistic"]
 MODEL_COLUMNS = ["model_name", "accuracy", "precision", "recall", "f1", "auc"]
 
 
@@ -71,9 +76,12 @@ def current_meta(spark: SparkSession, tables_dir: str, name: str) -> dict | None
     return meta if meta and meta.get("inputs") == tables_stamp(spark, tables_dir) else None
 
 
-def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every analysis row with smoothed rates, racing features, popularity and the allowance code."""
-    rows = field.racing_features(_rated(spark, tables_dir))
+def model_rows(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Analysis rows (all, or one race day's) with smoothed rates, racing features, popularity and allowance code."""
+    rows = _rated(spark, tables_dir)
+    if day:
+        rows = rows.where(F.col("race_date") == F.lit(day).cast("date"))
+    rows = field.racing_features(rows)
     rows = rows.withColumn("popularity_score", prepare.popularity_score()) \
         .withColumn("budam_code", prepare.budam_code())
     return reuse(rows)
@@ -132,11 +140,14 @@ def _save_basic(spark: SparkSession, tables_dir: str, path: str, fitted: tuple,
                               "inputs": tables_stamp(spark, tables_dir), **meta})
 
 
-def _score_basic(rows: DataFrame, forest, boost, logistic, scaler: DataFrame) -> DataFrame:
+def _score_winners(rows: DataFrame, forest, boost, logistic, scaler: DataFrame,
+                   weights: dict[str, float] | None = None) -> DataFrame:
+    """Add each model's win probability and their weighted mean ``p_ensemble`` (equal weights by default)."""
     out = models.positive_probability(forest, rows, "fv", "p_forest")
     out = models.positive_probability(boost, out, "fv", "p_boost")
     out = models.positive_probability(logistic, _scaled(out, scaler), "scaled_v", "p_logistic")
-    return out.withColumn("p_ensemble", (F.col("p_forest") + F.col("p_boost") + F.col("p_logistic")) / 3)
+    weights = weights or dict.fromkeys(WINNER_MODELS, 1 / 3)
+    return out.withColumn("p_ensemble", reduce(add, [F.col("p_" + name) * w for name, w in weights.items()]))
 
 
 def fit_frame(df: DataFrame) -> DataFrame:
@@ -155,7 +166,7 @@ def train_basic(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0
     data, codes = _basic_data(spark, tables_dir, start, end)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     fitted = _fit_basic(train, len(prepare.BASIC_FEATURES))
-    scored = reuse(_score_basic(test, *fitted).select("is_winner", "p_forest", "p_boost", "p_logistic", "p_ensemble"))
+    scored = reuse(_score_winners(test, *fitted).select("is_winner", "p_forest", "p_boost", "p_logistic", "p_ensemble"))
     report = reuse(binary_report(_long_scores(scored, ["forest", "boost", "logistic", "ensemble"])))
     _save_basic(spark, tables_dir, bundle or model_dir(spark, tables_dir, "basic"), fitted, codes, train,
                 {"saved_for": end, "metrics": [r.asDict() for r in report.collect()]})
@@ -166,7 +177,6 @@ def train_basic(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0
 def feature_importance(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0],
                        end: str = TRAIN_RANGE[1]) -> DataFrame:
     """The basic forest's feature importances, largest first (trained first when no bundle fits the tables)."""
-    from pyspark.ml.classification import RandomForestClassificationModel
     if current_meta(spark, tables_dir, "basic") is None:
         train_basic(spark, tables_dir, start, end)
     forest = RandomForestClassificationModel.load(model_dir(spark, tables_dir, "basic") + "/forest")
@@ -177,6 +187,11 @@ def feature_importance(spark: SparkSession, tables_dir: str, start: str = TRAIN_
     return df.withColumn("position", F.row_number().over(order).cast("int"))
 
 
+def _ranged(name: str, start: str, end: str) -> str:
+    """Bundle name of ranking models: one bundle per range of training dates."""
+    return f"{name}/{start}_{end}"
+
+
 def _rank_data(data: DataFrame) -> DataFrame:
     """Training and test rows with the ranking features, cached for fitting."""
     data = models.with_vector(data, models.RANKING_FEATURES)
@@ -189,10 +204,10 @@ def _auc_or_zero(long: DataFrame, group: list[str]) -> DataFrame:
     return out.withColumn("auc", F.coalesce("auc", F.lit(0.0)))
 
 
-def _save_metrics(spark: SparkSession, tables_dir: str, name: str, report: DataFrame) -> DataFrame:
+def _save_metrics(spark: SparkSession, tables_dir: str, name: str, report: DataFrame, **more) -> DataFrame:
     report = reuse(report)
     _write_meta(spark, model_dir(spark, tables_dir, name), {
-        "inputs": tables_stamp(spark, tables_dir), "metrics": [r.asDict() for r in report.collect()]})
+        "inputs": tables_stamp(spark, tables_dir), "metrics": [r.asDict() for r in report.collect()], **more})
     return report
 
 
@@ -201,14 +216,15 @@ def train_rank_regressors(spark: SparkSession, tables_dir: str, start: str = TRA
     """Forest and boosted regressors of finishing rank: test MSE, MAE and winner AUC of 1/(rank+0.5)."""
     data, codes = training_split(spark, tables_dir, start, end)
     data = _rank_data(data)
-    report = _rank_regressors(spark, tables_dir, data, codes)
+    report = _rank_regressors(spark, tables_dir, data, codes, start, end)
     data.unpersist()
     return report
 
 
-def _rank_regressors(spark: SparkSession, tables_dir: str, data: DataFrame, codes: DataFrame) -> DataFrame:
+def _rank_regressors(spark: SparkSession, tables_dir: str, data: DataFrame, codes: DataFrame, start: str,
+                     end: str) -> DataFrame:
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    path = model_dir(spark, tables_dir, "rank")
+    path = model_dir(spark, tables_dir, _ranged("rank_regressors", start, end))
     estimators = models.rank_regressors("final_rank_d")
     fitted = concurrently(spark, [partial(est.fit, train) for est in estimators.values()])
     parts = []
@@ -221,37 +237,37 @@ def _rank_regressors(spark: SparkSession, tables_dir: str, data: DataFrame, code
     long = reuse(reduce(DataFrame.unionByName, parts))
     errors = evaluate.rank_errors(long, ["model_name"], "pred")
     out = errors.join(_auc_or_zero(long, ["model_name"]).select("model_name", "auc"), "model_name", "left")
-    return _save_metrics(spark, tables_dir, "rank_regressors", out.select("model_name", "mse", "mae", "auc"))
+    return _save_metrics(spark, tables_dir, _ranged("rank_regressors", start, end), out.select("model_name", "mse", "mae", "auc"))
 
 
-def _class_probabilities(train: DataFrame, test: DataFrame):
-    """Forest and one-vs-rest logistic class probabilities (classes 1..6) on ``test``."""
+def _fit_classes(train: DataFrame):
+    """A class forest, one logistic model per class present (by class index), and their scaling."""
     scaler = reuse(prepare.fit_scaler(train, len(models.RANKING_FEATURES)))
-    train_s, test_s = _scaled(train, scaler), _scaled(test, scaler)
-    present = {int(r[0]) for r in train.select("class_index").distinct().collect()}
+    scaled = _scaled(train, scaler)
+    present = sorted(int(r[0]) for r in train.select("class_index").distinct().collect())
 
     def one_class(k: int):
-        if k not in present:
-            return None
-        labelled = train_s.withColumn("_y", (F.col("class_index") == k).cast("double"))
+        labelled = scaled.withColumn("_y", (F.col("class_index") == k).cast("double"))
         return models.fit_logistic(models.balanced_weights(labelled, "_y"), "_y", c=1.0, max_iter=2000)
 
     balanced = models.balanced_weights(train, "class_index")
     forest, *binaries = concurrently(train.sparkSession, [lambda: models.class_forest().fit(balanced),
-                                                          *[partial(one_class, k) for k in range(6)]])
-    out = forest.transform(test_s).withColumn(
+                                                          *[partial(one_class, k) for k in present]])
+    return forest, dict(zip(present, binaries)), scaler
+
+
+def _class_probabilities(rows: DataFrame, forest, binaries: dict, scaler: DataFrame) -> DataFrame:
+    """Forest and one-vs-rest logistic probabilities of the six rank classes."""
+    out = forest.transform(_scaled(rows, scaler)).withColumn(
         "p_class_forest", F.slice(F.concat(vector_to_array("probability"), F.array_repeat(F.lit(0.0), 6)), 1, 6)) \
         .drop("rawPrediction", "probability", "prediction")
-    for k, model in enumerate(binaries):
-        if model is None:
-            out = out.withColumn(f"_c{k}", F.lit(0.0))
-        else:
-            out = models.positive_probability(model, out, "scaled_v", f"_c{k}")
-    raw = F.array(*[F.col(f"_c{k}") for k in range(6)])
+    for k, model in binaries.items():
+        out = models.positive_probability(model, out, "scaled_v", f"_c{k}")
+    raw = F.array(*[F.col(f"_c{k}") if k in binaries else F.lit(0.0) for k in range(6)])
     total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
     out = out.withColumn("p_class_logistic", F.when(total > 0, F.transform(raw, lambda x: x / total))
                          .otherwise(F.array_repeat(F.lit(1.0 / 6), 6)))
-    return out.drop(*[f"_c{k}" for k in range(6)]), forest, binaries
+    return out.drop(*[f"_c{k}" for k in binaries])
 
 
 def train_rank_classifiers(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0],
@@ -259,29 +275,31 @@ def train_rank_classifiers(spark: SparkSession, tables_dir: str, start: str = TR
     """Six-class rank classifiers: class accuracy and AUC of the class-1 probability for winners."""
     data, _ = training_split(spark, tables_dir, start, end)
     data = _rank_data(data)
-    report = _rank_classifiers(spark, tables_dir, data)
+    report = _rank_classifiers(spark, tables_dir, data, start, end)
     data.unpersist()
     return report
 
 
-def _rank_classifiers(spark: SparkSession, tables_dir: str, data: DataFrame) -> DataFrame:
+def _rank_classifiers(spark: SparkSession, tables_dir: str, data: DataFrame, start: str, end: str) -> DataFrame:
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    scored, forest, binaries = _class_probabilities(train, test)
-    path = model_dir(spark, tables_dir, "rank")
-    forest.write().overwrite().save(path + "/class_forest")
-    for k, m in enumerate(binaries):
-        if m is not None:
-            m.write().overwrite().save(f"{path}/class_logistic_{k + 1}")
+    forest, binaries, scaler = _fit_classes(train)
+    name = _ranged("rank_classifiers", start, end)
+    path = model_dir(spark, tables_dir, name)
+    forest.write().overwrite().save(path + "/forest")
+    for k, model in binaries.items():
+        model.write().overwrite().save(f"{path}/logistic_{k}")
+    scaler.write.mode("overwrite").parquet(path + "/scaler")
+    scored = _class_probabilities(test, forest, binaries, scaler)
     scored = reuse(scored.withColumn("actual_class", (F.col("class_index") + 1).cast("int")))
     parts = []
-    for name in ("class_forest", "class_logistic"):
-        parts.append(scored.select(F.lit(name).alias("model_name"), F.col("p_" + name).alias("probs"),
-                                   "actual_class", "is_winner", F.col("p_" + name)[0].alias("p")))
+    for kind in ("class_forest", "class_logistic"):
+        parts.append(scored.select(F.lit(kind).alias("model_name"), F.col("p_" + kind).alias("probs"),
+                                   "actual_class", "is_winner", F.col("p_" + kind)[0].alias("p")))
     long = reduce(DataFrame.unionByName, parts)
     acc = evaluate.class_accuracy(long, "probs", "actual_class", ["model_name"])
     auc = _auc_or_zero(long, ["model_name"]).select("model_name", "auc")
-    return _save_metrics(spark, tables_dir, "rank_classifiers", acc.join(auc, "model_name", "left").select(
-        "model_name", "class_accuracy", "auc"))
+    return _save_metrics(spark, tables_dir, name, acc.join(auc, "model_name", "left").select(
+        "model_name", "class_accuracy", "auc"), classes=list(binaries))
 
 
 def _precision_frame(spark: SparkSession, tables_dir: str, data: DataFrame) -> DataFrame:
@@ -343,12 +361,10 @@ def _train_precision(spark: SparkSession, tables_dir: str, data: DataFrame, code
 
     def score(rows: DataFrame) -> DataFrame:
         rows = models.with_vector(rows, models.PRECISION_FEATURES)
-        out = models.positive_probability(forest, rows, "fv", "p_forest")
-        out = models.positive_probability(boost, out, "fv", "p_boost")
-        out = models.positive_probability(logistic, _scaled(out, scaler), "scaled_v", "p_logistic")
-        return reuse(out.select("is_winner", "p_forest", "p_boost", "p_logistic"))
+        out = _score_winners(rows, forest, boost, logistic, scaler)
+        return reuse(out.select("is_winner", *["p_" + name for name in names]))
 
-    names = ["forest", "boost", "logistic"]
+    names = WINNER_MODELS
     valid = score(valid_part)
     valid_long = _long_scores(valid, names)
     prec = evaluate.confusion_metrics(valid_long, ["model_name"], F.col("p") > 0.5, F.col("is_winner") == 1)
@@ -383,7 +399,6 @@ def _train_precision(spark: SparkSession, tables_dir: str, data: DataFrame, code
 
 def _tune_threshold(rows: DataFrame) -> float:
     """The lowest grid threshold with the best winner precision on ``rows`` (0.5 when none is positive)."""
-    from paddock.operators.predictions import threshold_search
     return float(threshold_search(rows).first()["threshold"])
 
 
@@ -444,7 +459,7 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-
         winners = train.where(F.col("is_winner") == 1).limit(1).count()
         if rows and winners and train.where(F.col("is_winner") == 0).limit(1).count():
             fitted = _fit_basic(train, len(prepare.BASIC_FEATURES))
-            scored = _score_basic(test, *fitted)
+            scored = _score_winners(test, *fitted)
             auc_row = evaluate.roc_auc(scored.select(F.lit("ensemble").alias("m"), F.col("p_ensemble").alias("p"),
                                                      "is_winner"), ["m"]).first()
             auc = None if auc_row is None else auc_row["auc"]
@@ -457,37 +472,58 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-
     return spark.createDataFrame([(day, retrain, start, end, int(rows if retrain else 0), auc, saved)], schema)
 
 
-def score_ranking(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01",
-                  start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> DataFrame:
-    """Score one race day with the rank regressors and classifiers; the win score sums to one per race.
+def ranking_models(spark: SparkSession, tables_dir: str, start: str, end: str) -> tuple[dict, tuple, DataFrame]:
+    """Saved regressors by name, class models with their scaling, and category codes.
 
-    A day without runners returns no rows without fitting any model.
+    Models that are missing or older than the tables are trained first.
     """
-    card_keys = card_scan(spark, tables_dir, card_date).select(*RUNNER_KEY)
+    names = {train: _ranged(name, start, end) for name, train in (
+        ("rank_regressors", _rank_regressors), ("rank_classifiers", _rank_classifiers))}
+    missing = [train for train, name in names.items() if current_meta(spark, tables_dir, name) is None]
+    if missing:
+        data, codes = training_split(spark, tables_dir, start, end)
+        ranked = _rank_data(data)
+        given = {_rank_regressors: (codes,), _rank_classifiers: ()}
+        concurrently(spark, [partial(train, spark, tables_dir, ranked, *given[train], start, end)
+                             for train in missing])
+        ranked.unpersist()
+    by_rank, by_class = (model_dir(spark, tables_dir, name) for name in names.values())
+    regressors = {"rank_forest": RandomForestRegressionModel.load(by_rank + "/rank_forest"),
+                  "rank_boost": GBTRegressionModel.load(by_rank + "/rank_boost")}
+    binaries = {k: LogisticRegressionModel.load(f"{by_class}/logistic_{k}")
+                for k in read_meta(spark, by_class)["classes"]}
+    classes = (RandomForestClassificationModel.load(by_class + "/forest"), binaries,
+               spark.read.parquet(by_class + "/scaler"))
+    return regressors, classes, spark.read.parquet(by_rank + "/codes")
+
+
+def score_ranking(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01", meet_code: str | None = None,
+                  race_no: int | None = None, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> DataFrame:
+    """Score one race day, or one track or race of it, with the saved ranking models.
+
+    The win score sums to one per race. The models learn from ``start`` to
+    ``end``; for a card within or before that range, from the year before the
+    card. A day without runners returns no rows without fitting any model.
+    """
+    card_keys = card_scan(spark, tables_dir, card_date, meet_code, race_no).select(*RUNNER_KEY)
     if card_keys.isEmpty():
         schema = ("race_date date, meet_code string, race_id int, horse_id string, entry_number int, "
                   "win_score double, score_rank int")
         return spark.createDataFrame([], schema)
-    rows = model_rows(spark, tables_dir)
-    data, codes = training_split(spark, tables_dir, start, end, rows)
-    data = models.with_vector(data, models.RANKING_FEATURES)
-    data = data.withColumn("class_index", (prepare.rank_class(F.col("final_rank")) - 1).cast("double")) \
-        .withColumn("final_rank_d", F.col("final_rank").cast("double"))
-    train = fit_frame(data.where(F.col("split") == "train"))
-    card = rows.join(card_keys, RUNNER_KEY, "inner")
-    card = models.with_vector(prepare.apply_codes(card, codes), models.RANKING_FEATURES)
-    card = card.withColumn("class_index", F.lit(0.0))
-    scored = card
-    for name, est in models.rank_regressors("final_rank_d").items():
-        model = est.fit(train)
+    day = date.fromisoformat(card_date)
+    if date.fromisoformat(end) >= day:
+        start, end = (day - timedelta(days=365)).isoformat(), (day - timedelta(days=1)).isoformat()
+    regressors, classes, codes = ranking_models(spark, tables_dir, start, end)
+    card = model_rows(spark, tables_dir, card_date).join(card_keys, RUNNER_KEY, "left_semi")
+    scored = models.with_vector(prepare.apply_codes(card, codes), models.RANKING_FEATURES)
+    for name, model in regressors.items():
         scored = model.transform(scored).withColumn("r_" + name, 1 / (F.col("prediction") + 0.1)).drop("prediction")
-    scored, _, _ = _class_probabilities(train, scored)
+    scored = _class_probabilities(scored, *classes)
     combined = (F.col("r_rank_forest") + F.col("r_rank_boost") + F.col("p_class_forest")[0]
                 + F.col("p_class_logistic")[0]) / 4
     race = Window.partitionBy(*RK)
     out = scored.withColumn("_s", combined).withColumn("win_score", F.col("_s") / F.sum("_s").over(race))
     out = out.withColumn("score_rank", field.field_rank(F.col("win_score")))
-    train.unpersist()
     return out.select(*RUNNER_KEY, "entry_number", "win_score", F.col("score_rank").cast("int"))
 
 
@@ -497,9 +533,10 @@ def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads the metrics saved with each family's models. A family whose models are
     missing, or older than the tables, is trained first.
     """
+    regressors, classifiers = (_ranged(name, *TRAIN_RANGE) for name in ("rank_regressors", "rank_classifiers"))
     families = {"precision": lambda: _train_precision(spark, tables_dir, data, codes, TRAIN_RANGE[1]),
-                "rank_regressors": lambda: _rank_regressors(spark, tables_dir, ranked, codes),
-                "rank_classifiers": lambda: _rank_classifiers(spark, tables_dir, ranked)}
+                regressors: lambda: _rank_regressors(spark, tables_dir, ranked, codes, *TRAIN_RANGE),
+                classifiers: lambda: _rank_classifiers(spark, tables_dir, ranked, *TRAIN_RANGE)}
     found = {name: current_meta(spark, tables_dir, name) for name in families}
     missing = [name for name, meta in found.items() if meta is None]
     if missing:
@@ -509,7 +546,7 @@ def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
         ranked.unpersist()
         found |= {name: current_meta(spark, tables_dir, name) for name in missing}
     precision = found["precision"]["metrics"]
-    ranking = found["rank_regressors"]["metrics"] + found["rank_classifiers"]["metrics"]
+    ranking = found[regressors]["metrics"] + found[classifiers]["metrics"]
     best_p_auc = max((m.get("auc") or 0.0) for m in precision)
     best_p_prec = max((m.get("precision") or 0.0) for m in precision)
     best_r_auc = max((m.get("auc") or 0.0) for m in ranking)
@@ -537,33 +574,58 @@ def class_accuracy(spark: SparkSession, tables_dir: str, smoothing: float = 1.0)
     return evaluate.class_accuracy(rows, "probs", "actual").select(F.col("rows").cast("bigint"), "class_accuracy")
 
 
-def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
-    """Score one race day with the saved basic bundle (trained first when no bundle fits the tables).
+def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = None, meet_code: str | None = None,
+               race_no: int | None = None) -> DataFrame:
+    """Score one race day, or one track or race of it, with the saved basic bundle.
 
     ``card_date`` defaults to the latest race day with stored runners. Features
     come from the full history, so the card's fields are whole and only earlier
     days count. Returns each runner's ensemble win probability, its rank within
-    the race, and the confidence and novice flags.
+    the race, and the confidence and novice flags. The bundle is trained first
+    when none fits the tables.
     """
-    from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
-                                           RandomForestClassificationModel)
-    from paddock.operators.predictions import CONFIDENT_LABEL, HOLD_LABEL, NOVICE_LABEL
-    path = model_dir(spark, tables_dir, "basic")
     if current_meta(spark, tables_dir, "basic") is None:
         train_basic(spark, tables_dir)
-    meta = read_meta(spark, path)
+    rows = _card(spark, tables_dir, "basic", card_date, meet_code, race_no)
+    return _scored_card(rows, model_dir(spark, tables_dir, "basic"))
+
+
+def score_precision_card(spark: SparkSession, tables_dir: str, card_date: str | None = None,
+                         meet_code: str | None = None, race_no: int | None = None) -> DataFrame:
+    """As ``score_card``, with the precision ensemble and its tuned weights and threshold."""
+    if current_meta(spark, tables_dir, "precision") is None:
+        train_precision(spark, tables_dir)
+    rows = _card(spark, tables_dir, "precision", card_date, meet_code, race_no)
+    return _scored_card(_precision_frame(spark, tables_dir, rows), model_dir(spark, tables_dir, "precision"))
+
+
+def _card(spark: SparkSession, tables_dir: str, bundle: str, card_date: str | None, meet_code: str | None,
+          race_no: int | None) -> DataFrame:
+    """Model rows of a race day's runners with the bundle's category codes.
+
+    The features see whole fields; the track and race filters apply after them.
+    """
     if card_date is None:
         card_date = load_runners(spark, tables_dir).agg(F.max("race_date")).first()[0].isoformat()
-    rows = model_rows(spark, tables_dir).where(F.col("race_date") == F.lit(card_date).cast("date"))
-    rows = prepare.apply_codes(rows, spark.read.parquet(path + "/codes"))
-    rows = models.with_vector(rows, prepare.BASIC_FEATURES)
-    scored = _score_basic(rows, RandomForestClassificationModel.load(path + "/forest"),
-                          GBTClassificationModel.load(path + "/boost"),
-                          LogisticRegressionModel.load(path + "/logistic"), spark.read.parquet(path + "/scaler"))
-    threshold = float(meta.get("threshold", 0.5))
+    rows = model_rows(spark, tables_dir, card_date)
+    for column, wanted in (("meet_code", meet_code), ("race_id", race_no)):
+        if wanted is not None:
+            rows = rows.where(F.col(column) == wanted)
+    return prepare.apply_codes(rows, spark.read.parquet(model_dir(spark, tables_dir, bundle) + "/codes"))
+
+
+def _scored_card(rows: DataFrame, path: str) -> DataFrame:
+    """Card rows scored with the winner models, weights and threshold saved in ``path``."""
+    spark = rows.sparkSession
+    meta = read_meta(spark, path)
+    rows = models.with_vector(rows, meta["features"])
+    scored = _score_winners(rows, RandomForestClassificationModel.load(path + "/forest"),
+                            GBTClassificationModel.load(path + "/boost"),
+                            LogisticRegressionModel.load(path + "/logistic"), spark.read.parquet(path + "/scaler"),
+                            meta.get("weights"))
     out = scored.withColumn("win_probability", F.col("p_ensemble"))
     out = out.withColumn("prediction_rank", field.field_rank(F.col("win_probability")).cast("int"))
-    high = F.when(F.col("win_probability") > threshold, 1).otherwise(0)
+    high = F.when(F.col("win_probability") > meta["threshold"], 1).otherwise(0)
     novice = F.when(F.col("prev_total_races") <= 5, 1).otherwise(0)
     out = out.withColumns({"high_confidence": high, "is_inexperienced": novice})
     return out.select(
