@@ -3,13 +3,12 @@
 The stored tables live in a warehouse folder: facts partitioned by month of
 race date, dimensions as plain tables. A load rewrites only the months its
 pages touch: merged months are first written to a staging folder and then
-swapped in with a dynamic partition overwrite, so a stopped load can simply
-be run again.
+swapped in with a dynamic partition overwrite. Each swap is noted beside the
+table before it starts, so the next load finishes one that was stopped halfway.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 from operator import and_
 
@@ -19,12 +18,10 @@ from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators import ingest, normalize
-from paddock.session import new_output_dir, reuse
+from paddock.session import new_output_dir, remove_output, reuse, write_report
 from paddock.sources import feeds
 from paddock.sources.tables import latest_runners, race_rows, read_table
 
-log = logging.getLogger("paddock.ingest")
-
 RUN_TIME = "2026-01-02 00:00:00"
 AS_OF = "2026-01-01"
 MONTH = ingest.MONTH
@@ -163,22 +160,38 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 
 def _overwrite_months(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Replace exactly the month partitions present in ``rows``; staged first, then swapped in."""
     staging = new_output_dir(spark, "staging")
-    rows.write.mode("overwrite").parquet(staging)
+    rows.write.parquet(staging)
+    _note_swap(spark, path, staging, done=False)
+    _swap_in(spark, path, staging)
+    remove_output(spark, staging)
+
+
+def _swap_in(spark: SparkSession, path: str, staging: str) -> None:
     (spark.read.parquet(staging).repartitionByRange("race_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+    _note_swap(spark, path, staging, done=True)
 
 
-def _replace_table(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    staging = new_output_dir(spark, "staging")
-    rows.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+def _note_swap(spark: SparkSession, path: str, staging: str, done: bool) -> None:
+    spark.createDataFrame([(staging, done)], "staging string, done boolean").coalesce(1) \
+        .write.mode("append").parquet(path + "_swaps")
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Swap in the staged months of a load that stopped before its swap ended; they may be missing from the table."""
+    if _exists(spark, path + "_swaps"):
+        swaps = spark.read.parquet(path + "_swaps").groupBy("staging").agg(F.bool_or("done").alias("done"))
+        for row in swaps.where(~F.col("done")).collect():
+            _swap_in(spark, path, row["staging"])
 
 
 def seed_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) -> None:
@@ -218,6 +231,8 @@ def load_result_pages(spark: SparkSession, pages: DataFrame, warehouse: str, run
     Writes the merged months of races and runners, appends unseen masters as
     stubs, and writes rejected items with a reason to a quarantine folder.
     """
+    for name in ("races", "race_entries"):
+        finish_swaps(spark, f"{warehouse}/{name}")
     keyed = reuse(normalize.typed_items(normalize.result_items(pages)))
     valid = keyed.where("_valid").drop("_valid")
     entries = normalize.normalize_entries(valid)
@@ -285,6 +300,7 @@ def upsert_races(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
         stored = read_table(spark, tables_dir, "races")
         stored.withColumn(ingest.SOURCE, F.lit(None).cast(RACE_SOURCE)).withColumn(MONTH, ingest.month_of()) \
             .write.partitionBy(MONTH).parquet(path)
+    finish_swaps(spark, path)
     valid = _valid(spark, tables_dir)
     races_in = reuse(ingest.first_incoming_races(
         valid.select(*RK, *normalize.ARRIVAL, *normalize.race_columns())))
@@ -297,9 +313,14 @@ def upsert_races(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
     return out.select(*RK, *normalize.RACE_COLUMNS, "updated_at")
 
 
-def _report(name: str, before: int, after: int, skipped: int | None = None) -> None:
-    log.info("%s: %d rows before, %d after%s", name, before, after,
-             "" if skipped is None else f", {skipped} repeated ids skipped")
+def _refreshed(spark: SparkSession, warehouse: str | None, name: str, stored: DataFrame, rows: DataFrame,
+               **counts: int) -> DataFrame:
+    """Write a refreshed master table, with its row counts in ``<name>_report`` beside it, and read it back."""
+    path = f"{warehouse or new_output_dir(spark, 'warehouse')}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    write_report(spark, f"{path}_report", rows_before=stored.count(), rows_after=written.count(), **counts)
+    return written
 
 
 def refresh_horses(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
@@ -315,11 +336,7 @@ def refresh_horses(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     stats = stats.join(out.select("horse_id"), "horse_id", "left_semi")  # statistics alone don't make a new horse
     out = ingest.upsert_by_key(out, stats, "horse_id", normalize.HORSE_STATS)
     out = out.select("horse_id", "name", "gender", "breed", "rank", "age", *normalize.HORSE_STATS)
-    path = f"{warehouse or new_output_dir(spark, 'warehouse')}/horses"
-    _replace_table(spark, path, out)
-    written = spark.read.parquet(path)
-    _report("horses", stored.count(), written.count())
-    return written
+    return _refreshed(spark, warehouse, "horses", stored, out)
 
 
 def refresh_jockeys(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -330,11 +347,7 @@ def refresh_jockeys(spark: SparkSession, tables_dir: str, warehouse: str | None
     cols = ["name", *[c for c, _ in normalize.JOCKEY_COUNTS]]
     incoming = normalize.first_by(parsed, ["jk_no"], ["fetched_at", "page", "pos"], cols)
     out = ingest.upsert_by_key(stored, incoming, "jk_no", cols).select("jk_no", *cols)
-    path = f"{warehouse or new_output_dir(spark, 'warehouse')}/jockeys"
-    _replace_table(spark, path, out)
-    written = spark.read.parquet(path)
-    _report("jockeys", stored.count(), written.count(), parsed.count() - incoming.count())
-    return written
+    return _refreshed(spark, warehouse, "jockeys", stored, out, repeats_skipped=parsed.count() - incoming.count())
 
 
 def refresh_trainers(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -345,6 +358,4 @@ def refresh_trainers(spark: SparkSession, tables_dir: str, warehouse: str | None
     incoming = normalize.first_by(normalize.normalize_trainers(pages), ["trainer_id"], ["fetched_at", "page", "pos"],
                                   cols)
     out = ingest.upsert_by_key(stored, incoming, "trainer_id", cols).select(*normalize.TRAINER_COLUMNS)
-    path = f"{warehouse or new_output_dir(spark, 'warehouse')}/trainers"
-    _replace_table(spark, path, out)
-    return spark.read.parquet(path)
+    return _refreshed(spark, warehouse, "trainers", stored, out)

@@ -7,8 +7,6 @@ the history windows run once and a lost executor does not recompute them.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +14,9 @@ from paddock import RUNNER_KEY
 from paddock.operators import field, prepare
 from paddock.operators.analysis import ANALYSIS_COLUMNS
 from paddock.plans.features import analysis_rows, training_scan
-from paddock.session import reuse
+from paddock.session import reuse, shared_dir, write_report
 from paddock.sources.tables import load_runners, read_table
 
-log = logging.getLogger("paddock.prepare")
-
 
 def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winner, top-three, rank-class and male flags for every runner."""
@@ -45,25 +41,20 @@ def training_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.training_filter(analysis_rows(spark, tables_dir)).select(*ANALYSIS_COLUMNS)
 
 
-def strict_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def strict_filter(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Analysis rows with complete data, enough earlier starts and a plausible age.
 
-    Logs rows in, rows kept and the share kept (counted on the checkpointed rows).
+    Appends rows in, rows kept and the share kept to the report table at
+    ``report_dir`` (``<shared folder>/paddock/strict_filter_report`` by default).
     """
     rows = reuse(analysis_rows(spark, tables_dir))
     kept = prepare.strict_filter(rows).select(*ANALYSIS_COLUMNS)
-    report = prepare.filter_report(rows, kept).first()
-    log.info("strict filter: %d rows in, %d kept (%.1f%%)", report["rows_in"], report["rows_kept"],
-             100.0 * (report["share_kept"] or 0.0))
+    report = prepare.filter_report(rows, kept).first().asDict()
+    report["share_kept"] = float(report["share_kept"] or 0.0)
+    write_report(spark, report_dir or f"{shared_dir(spark)}/paddock/strict_filter_report", **report)
     return kept
 
 
-def strict_filter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows in, rows kept and the share kept by the strict filter."""
-    rows = reuse(analysis_rows(spark, tables_dir))
-    return prepare.filter_report(rows, prepare.strict_filter(rows))
-
-
 def map_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weight-allowance scheme of every runner as an integer code."""
     return load_runners(spark, tables_dir).select(*RUNNER_KEY, "budam",

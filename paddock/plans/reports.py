@@ -16,6 +16,14 @@ from paddock.plans.features import analysis_rows, card_scan
 from paddock.sources.tables import STORED_TABLES, load_races, load_runners, read_table
 
 ENTRY_KEYS = ["race_date", "meet_code", "race_id", "horse_id", "updated_at"]
+ENTRY_GROUPS = {
+    # group name -> columns of the stored runners table
+    "race": ["race_date", "meet_code", "race_id"],
+    "people": ["jk_no", "trainer_id"],
+    "horse": ["horse_id", "horse_race_days", "horse_weight", "horse_weight_diff", "horse_rating"],
+    "start": ["entry_number", "budam", "budam_weight", "win_odds"],
+    "result": ["final_rank", "finish_time", "race_time"],
+}
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,13 +70,15 @@ def null_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole missing-data analysis of the runners table as one long table of sections.
 
-    Sections: overview, column, problem, row and worst; each row holds its
-    section name, a subject and the section's values as JSON text.
+    Sections: overview, column, group (of runner columns), problem, row and
+    worst; each row holds its section name, a subject and the section's values
+    as JSON text.
     """
     e = _entries(spark, tables_dir)
     parts = [
         ("overview", profile.null_overview(e), F.lit("table")),
         ("column", profile.null_by_column(e), F.col("column")),
+        ("group", profile.null_by_group(e, ENTRY_GROUPS).where(F.col("column").isNull()), F.col("group_name")),
         ("problem", profile.null_problem_columns(e), F.col("column")),
         ("row", profile.null_by_row(e), F.col("nulls_per_row").cast("string")),
         ("worst", profile.null_worst_rows(e, ENTRY_KEYS), F.col("position").cast("string")),

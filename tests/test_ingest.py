@@ -3,6 +3,7 @@
 import json
 import uuid
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -107,3 +108,32 @@ def test_statistics_alone_make_no_new_horse(spark):
     basics = normalize.normalize_horses(ingest._profile_pages(spark, tables), "2026-01-01").select("horse_id")
     known = read_table(spark, tables, "horses").select("horse_id").union(basics)
     assert out.join(known, "horse_id", "left_anti").count() == 0
+
+
+def test_a_load_stopped_during_the_swap_is_finished_by_the_next(spark, monkeypatch):
+    path = fresh_warehouse(spark) + "/races"
+    rows = spark.createDataFrame([("2024-01-05", 1), ("2024-02-03", 2), ("2024-03-09", 3)], "d string, race_id int") \
+        .select(F.to_date("d").alias("race_date"), "race_id").withColumn(ingest.MONTH, merge_ops.month_of())
+    rows.where("race_id = 1").write.partitionBy(ingest.MONTH).parquet(path)
+
+    def stopped(*_):
+        raise InterruptedError
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "_swap_in", stopped)
+        with pytest.raises(InterruptedError):
+            ingest._overwrite_months(spark, path, rows.where("race_id > 1"))
+    for _ in range(2):
+        ingest.finish_swaps(spark, path)
+        assert sorted(r.race_id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+    ingest._overwrite_months(spark, path, rows.where("race_id = 2").withColumn("race_id", F.lit(5)))
+    ingest.finish_swaps(spark, path)
+    assert sorted(r.race_id for r in spark.read.parquet(path).collect()) == [1, 3, 5]
+
+
+def test_refreshes_report_their_row_counts(spark):
+    tables, wh = data_dir("odd"), fresh_warehouse(spark)
+    for _ in range(2):
+        out = ingest.refresh_jockeys(spark, tables, wh)
+    reports = spark.read.parquet(f"{wh}/jockeys_report").collect()
+    stored = read_table(spark, tables, "jockeys").count()
+    assert [(r.rows_before, r.rows_after) for r in reports] == [(stored, out.count())] * 2

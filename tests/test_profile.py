@@ -1,10 +1,15 @@
 """Missing-data reports checked against a pandas brute force on small built rows."""
 
+import json
 import math
+import os
 
 import pandas as pd
+import pytest
+from conftest import data_dir
 
 from paddock.operators import profile
+from paddock.plans import prepare, reports
 
 # Made-up rows: nulls in every type, NaN in the floating column, and ties in the
 # number of missing cells per row.
@@ -77,3 +82,19 @@ def test_groups_match_brute_force(spark):
     for key, (nulls, cells, pct) in want.items():
         assert got[key][:2] == (nulls, cells)
         assert math.isclose(got[key][2], pct)
+
+
+def test_the_full_report_counts_column_groups(spark):
+    found = reports.null_report(spark, data_dir("odd")).toPandas()
+    assert set(found["section"]) - {"problem"} == {"overview", "column", "group", "row", "worst"}
+    entries = pd.read_parquet(os.path.join(data_dir("odd"), "race_entries.parquet"))
+    people = json.loads(found[(found["section"] == "group") & (found["subject"] == "people")]["values"].item())
+    assert people["total_cells"] == 2 * len(entries)
+    assert people["null_cells"] == entries[["jk_no", "trainer_id"]].isna().sum().sum()
+
+
+def test_the_strict_filter_reports_its_share(spark, tmp_path):
+    kept = prepare.strict_filter(spark, data_dir("odd"), str(tmp_path / "report")).count()
+    report = spark.read.parquet(str(tmp_path / "report")).first()
+    assert report.rows_kept == kept <= report.rows_in
+    assert report.share_kept == pytest.approx(kept / report.rows_in)
