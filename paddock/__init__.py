@@ -3,7 +3,7 @@
 Turns landed race-result feeds into stored tables, builds point-in-time form and
 within-field features per runner, trains and applies Spark ML models, evaluates
 logged predictions and past picks, and profiles missing data. Every job is a
-DataFrame plan; see ``paddock.plans.jobs`` for the runnable entry points.
+DataFrame plan; see ``paddock.plans`` for the runnable entry points.
 """
 
 RK = ["race_date", "meet_code", "race_id"]
