@@ -37,6 +37,17 @@ def test_blocks_give_every_point_near_neighbours(spark):
     assert (whole["_b"].to_numpy().reshape(-1, 3) == np.argsort(apart, axis=1)[:, :3]).all()
 
 
+def test_neighbours_are_exact_across_blocks(spark):
+    x = np.random.default_rng(8).normal(size=(900, 8)) * [1, 1, 1, 1, 2, 2, 5, 5]
+    x[:150] = x[0]
+    points = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "_row long, features array<double>")
+    found = oversample.nearest(points, 3, "_row", "features", block=60).toPandas().sort_values(["_a", "_j"])
+    apart = np.linalg.norm(x[:, None] - x, axis=2)
+    np.fill_diagonal(apart, np.inf)
+    assert (found["_b"].to_numpy().reshape(-1, 3) == np.argsort(apart, axis=1, kind="stable")[:, :3]).all()
+    assert (np.stack(found["_y"].to_numpy()) == x[found["_b"]]).all()
+
+
 def test_starts_of_the_last_days_ignore_later_and_older_ones(spark):
     rows = [("2024-01-01", "1", 1, "h", 2), ("2024-06-01", "1", 1, "h", None), ("2024-07-01", "1", 1, "h", 1),
             ("2025-03-01", "1", 1, "h", 4)]
