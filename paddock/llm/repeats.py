@@ -61,6 +61,8 @@ def anchors(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
                     if len(held) >= 64:
                         held = [_smallest(held)]
                     continue
+                if not held:
+                    continue  # no block in this bucket, so no window of it is shared
                 if index is None:
                     index = _smallest(held)
                     shared = np.zeros(len(index[0]), bool)

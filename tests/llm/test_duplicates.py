@@ -71,3 +71,9 @@ def test_empty_table(docs):
     none = docs.limit(0)
     for job in (exact_copies, near_duplicates, remove_repeats):
         assert job(none).count() == 0
+
+
+def test_one_short_text_has_no_repeats(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    got = remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, 60, 0, text)]
