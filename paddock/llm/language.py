@@ -122,20 +122,22 @@ def predict(model: KernelModel, texts: pa.Array) -> tuple[list[str], np.ndarray]
 
 
 def train(labelled: DataFrame) -> KernelModel | None:
-    """Fit on about ``MOST_TRAINED`` rows of ``labelled`` (text, lang), as many of each language as there are.
+    """Fit on about ``MOST_TRAINED`` texts of ``labelled`` (text, lang), as many of each language as there are.
 
-    Rows are drawn by a hash of the text, among texts of at most 50,000
-    characters, so that the driver's share is bounded. None without rows.
+    Texts are drawn by their hash, among those of at most 50,000 characters,
+    and copies count once: the driver's share is bounded, and no language is
+    missed because its rows are mostly copies. None without rows.
     """
+    span = 1 << 30
     rows = labelled.where((F.length("text") <= LONGEST_TRAINED) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    found = {r["lang"]: r["n"] for r in labelled.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = rows.select("lang", "text", F.xxhash64("text").alias("hash"))
+    found = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not found:
         return None
-    span = 1 << 30
     cuts = labelled.sparkSession.createDataFrame(
         [(lang, min(span, span * MOST_TRAINED // (len(found) * n) + 1)) for lang, n in found.items()], "lang string, cut long")
-    drawn = rows.withColumn("turn", F.pmod(F.xxhash64("text"), F.lit(span))).join(F.broadcast(cuts), "lang").where("turn < cut")
-    sample = drawn.select("turn", "text", "lang").toPandas().sort_values(["turn", "text"])
+    drawn = rows.withColumn("turn", F.pmod("hash", F.lit(span))).join(F.broadcast(cuts), "lang").where("turn < cut")
+    sample = drawn.dropDuplicates(["lang", "hash"]).select("turn", "text", "lang").toPandas().sort_values(["turn", "text", "lang"])
     return fit(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
 
 

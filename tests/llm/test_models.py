@@ -33,6 +33,13 @@ def test_language_of_unseen_texts(spark):
     assert language.train(asked.limit(0)) is None
 
 
+def test_copies_count_once_in_training(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit", lambda texts, languages: sorted(zip(languages, texts, strict=True)))
+    texts = [("aa", f"copied {c}") for c in "abcdef"] + [("bb", "copied a")]
+    labelled = spark.createDataFrame(texts, "lang string, text string").crossJoin(spark.range(2000))
+    assert language.train(labelled) == texts
+
+
 def test_group_terms_do_not_make_a_text_toxic():
     # Invented training sentences in which insults often come with one group term.
     rnd = random.Random(5)
