@@ -19,16 +19,15 @@ from paddock.llm.text import slices
 MOST_TRAINED = 3000
 LONGEST_TRAINED = 50_000
 LANDMARKS = 160
-LETTERS = 63
+COLUMNS_LOG2 = 18
 RIDGE = 1e-2
 UNKNOWN = "und"
-_SIDE = LETTERS + 1
-_GRAMS = _SIDE + _SIDE**2 + _SIDE**3
+_GRAMS = 1 << COLUMNS_LOG2
 
 
 @dataclass
 class KernelModel:
-    """``code`` maps code points to letters 1..63 (0: no letter), ``column`` n-grams to columns of ``landmarks``."""
+    """``code`` maps code points to lower-case letters (0: no letter), ``column`` hashed n-grams to columns of ``landmarks``."""
 
     languages: list[str]
     code: np.ndarray
@@ -37,34 +36,32 @@ class KernelModel:
     weights: np.ndarray
 
 
-def letter_codes(texts: list[str]) -> np.ndarray:
-    """The 62 most frequent letters of ``texts``, upper and lower case alike; all other letters share one code."""
-    found = pd.Series(list("".join(texts).lower())).value_counts()
-    common = [c for c in found.index if c.isalpha()][: LETTERS - 1]
-    code = np.zeros(0x110000, np.uint8)
-    code[[i for i in range(0x110000) if chr(i).isalpha()]] = LETTERS
-    for n, letter in enumerate(common, 1):
-        for form in {letter, letter.upper()}:
-            if len(form) == 1:
-                code[ord(form)] = n
+def letter_codes() -> np.ndarray:
+    """The lower-case form of every letter of every script; 0 for all other code points."""
+    code = np.zeros(0x110000, np.uint32)
+    for i in range(0x110000):
+        if chr(i).isalpha():
+            lower = chr(i).lower()
+            code[i] = ord(lower) if len(lower) == 1 else i
     return code
 
 
 def present_grams(texts: pa.Array, code: np.ndarray) -> Iterator[np.ndarray]:
-    """Distinct runs of 1, 2 and 3 letters or gaps of each row; none if a row has no letter."""
+    """Distinct hashes of the runs of 1, 2 and 3 letters or gaps of each row; none if a row has no letter."""
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     seen = np.zeros(_GRAMS, bool)
     for row, size in zip(texts, np.diff(ends, prepend=0), strict=True):
-        letters = code.take(np.frombuffer(row.as_py().encode("utf-32-le"), np.uint32)).astype(np.int32) if size else np.zeros(0, np.int32)
+        letters = code.take(np.frombuffer(row.as_py().encode("utf-32-le"), np.uint32)) if size else np.zeros(0, np.uint32)
         if not letters.any():
             yield np.zeros(0, np.int64)
             continue
-        letters = np.concatenate([[0], letters, [0]]).astype(np.int32)
-        pairs = letters[:-1] * _SIDE + letters[1:]
-        seen[letters] = True
-        seen[_SIDE + pairs] = True
-        seen[_SIDE + _SIDE**2 + pairs[:-1] * _SIDE + letters[2:]] = True
+        letters = np.pad(letters, 1)
+        singles = letters * np.uint32(0x9E3779B1)
+        pairs = (singles[:-1] + letters[1:]) * np.uint32(0x85EBCA6B)
+        triples = (pairs[:-1] + letters[2:]) * np.uint32(0xC2B2AE35)
+        for runs in (singles, pairs, triples):
+            seen[runs >> np.uint32(32 - COLUMNS_LOG2)] = True
         grams = np.flatnonzero(seen)
         seen[grams] = False
         yield grams
@@ -77,7 +74,7 @@ def fit(texts: list[str], languages: list[str]) -> KernelModel:
     root of the product of their own numbers. It is only ever taken against the
     landmarks, which are texts of all languages in turn.
     """
-    code, names = letter_codes(texts), sorted(set(languages))
+    code, names = letter_codes(), sorted(set(languages))
     grams = list(present_grams(pa.array(texts, pa.string()), code))
     place = pd.Series(languages).groupby(languages).cumcount().to_numpy()
     chosen = np.argsort(place, kind="stable")[:LANDMARKS]

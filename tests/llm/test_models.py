@@ -40,6 +40,16 @@ def test_copies_count_once_in_training(spark, monkeypatch):
     assert language.train(labelled) == texts
 
 
+def test_languages_of_a_script_with_thousands_of_letters():
+    # Invented texts: both languages use the same script, but other characters of it.
+    rnd = random.Random(9)
+    made = [("".join(chr(0x4E00 + 2 * rnd.randrange(1000) + own) for _ in range(40)), "ab"[own]) for own in (0, 1) for _ in range(150)]
+    rnd.shuffle(made)
+    texts, languages = zip(*made, strict=True)
+    found, _ = language.predict(language.fit(list(texts[:200]), list(languages[:200])), pa.array(texts[200:]))
+    assert found == list(languages[200:])
+
+
 def test_group_terms_do_not_make_a_text_toxic():
     # Invented training sentences in which insults often come with one group term.
     rnd = random.Random(5)
