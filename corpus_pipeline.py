@@ -15,7 +15,7 @@ from paddock.llm.tables import shared_folder, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be recognised."""
+    """Drop texts without a letter, as they have no language; texts in a language that was not learned stay."""
     return language.drop_unknown_language(docs, language.train(docs.select("text", "lang")))
 
 

@@ -162,7 +162,11 @@ def identify_language(docs: DataFrame, model: KernelModel | None) -> DataFrame:
 
 
 def drop_unknown_language(docs: DataFrame, model: KernelModel | None) -> DataFrame:
-    """``docs`` without the rows whose text shows no language; no other row goes, and all columns stay as they are."""
+    """``docs`` without the rows whose text has no letter; no other row goes, and all columns stay as they are.
+
+    Texts in a language that was not learned stay, whatever their score: short
+    texts in a learned language score as low, and a cutoff would drop them too.
+    """
     aside = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
     known = identify_language(docs.withColumnsRenamed(aside), model)
     known = known.where(F.col("lang_pred") != UNKNOWN) if model else known.where(F.col("text").rlike(r"\p{L}"))
