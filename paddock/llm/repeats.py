@@ -195,7 +195,10 @@ def _candidates(found, spans: pa.Array, shortest: int) -> tuple[np.ndarray, np.n
     """Windows that contain a hit: first word, hash, and the hash's number among the distinct ones."""
     at, key = row_windows(found, shortest)
     counts = pc.list_value_length(spans).to_numpy(zero_copy_only=False).astype(np.int64)
-    hit = np.repeat(found.first[:-1], counts) + spans.flatten().to_numpy(zero_copy_only=False)
+    place = spans.flatten().to_numpy(zero_copy_only=False)
+    # Rows that share a doc_id share their hits too; those beyond a shorter text's end are another row's.
+    inside = place < np.repeat(np.diff(found.first), counts)
+    hit = (np.repeat(found.first[:-1], counts) + place)[inside]
     # A window holds a hit of half its length that starts at its first word or up to shortest - shortest // 2 later.
     marks = np.zeros(len(found.hash) + 1, np.int64)
     marks[hit] = 1

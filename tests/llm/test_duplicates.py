@@ -77,3 +77,11 @@ def test_one_short_text_has_no_repeats(spark):
     text = " ".join(f"w{i}" for i in range(60))
     got = remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [tuple(r) for r in got] == [(1, 60, 0, text)]
+
+
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    passage = [f"p{i}" for i in range(60)]
+    texts = [(1, ["a", *passage]), (2, [f"x{i}" for i in range(450)] + passage), (2, ["b", *passage, "c"]), (2, ["short"])]
+    got = remove_repeats(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")).collect()
+    wanted = [(i, len(t), 60 if i > 1 and "p0" in t else 0, " ".join(w for w in t if i == 1 or w not in passage)) for i, t in texts]
+    assert sorted(map(tuple, got)) == sorted(wanted)
