@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, dedup, huffman, jaccard, language, mixing, quality, repeats, toxicity, warc
+from paddock.llm import bpe, dedup, huffman, jaccard, language, lines, mixing, quality, repeats, toxicity, warc
 from paddock.llm.tables import crc_rest, shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -59,6 +59,12 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
+def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove long lines that five documents or more have, but for one; a digest of what is left."""
+    left = lines.drop_common_lines(_documents(spark, tables))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every text, learned from four fifths of the documents."""
     docs = _documents(spark, tables).select("doc_id", "text", "lang", (crc_rest(F.col("doc_id"), 5) == 0).alias("held_out"))
