@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, dedup, huffman, jaccard, language, lines, mixing, quality, repeats, toxicity, warc
+from paddock.llm import alignment, bpe, dedup, huffman, jaccard, language, lines, mixing, quality, repeats, toxicity, warc
 from paddock.llm.tables import crc_rest, shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -65,6 +65,13 @@ def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer meet in every text."""
+    found = alignment.align_digests(_documents(spark, tables), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return found.withColumnRenamed("groups", "groups_sha256").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every text, learned from four fifths of the documents."""
     docs = _documents(spark, tables).select("doc_id", "text", "lang", (crc_rest(F.col("doc_id"), 5) == 0).alias("held_out"))

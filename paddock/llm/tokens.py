@@ -38,7 +38,7 @@ def library_tokenizer(definition: str):
 
 
 @lru_cache(maxsize=2)
-def _byte_alphabet() -> dict[int, str]:
+def byte_alphabet() -> dict[int, str]:
     """Byte-level tokenizers spell each byte as one printable character: itself, or the next one from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -78,7 +78,7 @@ def split_words(definition: str, found: list[str]) -> tuple[list[str], list[int]
         if pattern is None:
             return [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part)]
         pieces = pattern.findall(part)
-        return pieces if part.isascii() and part.isprintable() else [p.encode().decode("latin-1").translate(_byte_alphabet()) for p in pieces]
+        return pieces if part.isascii() and part.isprintable() else [p.encode().decode("latin-1").translate(byte_alphabet()) for p in pieces]
 
     pieces, counts = [], []
     for word in words_parts:
