@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import alignment, bpe, dedup, huffman, jaccard, language, lines, mixing, quality, repeats, toxicity, warc
+from paddock.llm import alignment, bpe, dedup, huffman, jaccard, language, lines, mixing, negatives, quality, repeats, toxicity, warc
 from paddock.llm.tables import crc_rest, shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,6 +72,18 @@ def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, after a seventh of the labels is moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+
+    def whole(x: Column) -> Column:
+        x = 256 * x.cast("double")
+        return F.when(F.abs(x) < 2.0**62, F.floor(x).cast("double")).otherwise(x)
+
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet").select(F.col("vec_id").alias("id"), label.alias("label"), F.transform("embedding", whole).alias("vector"))
+    return negatives.hard_negatives(rows, rows.where("id % 50 = 0").select("id"))
+
+
 def languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every text, learned from four fifths of the documents."""
     docs = _documents(spark, tables).select("doc_id", "text", "lang", (crc_rest(F.col("doc_id"), 5) == 0).alias("held_out"))
