@@ -8,7 +8,7 @@ counts from earlier race days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
@@ -88,8 +88,8 @@ def label_columns(rank: str = "final_rank", gender: str = "gender") -> list:
     ]
 
 
-def analysis_rows(runners: DataFrame, races: DataFrame, horses: DataFrame) -> DataFrame:
-    """The analysis row of every runner that has a race row and a horse row.
+def analysis_rows(runners: DataFrame, races: DataFrame, horses: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The analysis row of every runner (or of the ``wanted`` ones) that has a race row and a horse row.
 
     History is computed over all runners, including those whose race or horse
     row is missing, and only then restricted to star-join runners.
@@ -97,8 +97,8 @@ def analysis_rows(runners: DataFrame, races: DataFrame, horses: DataFrame) -> Da
     runners = reuse(runners)
     race_side = races.select(*RK, *RACE_COLUMNS).withColumn("_has_race", F.lit(True))
     with_race = runners.join(race_side, RK, "left")
-    history = horse_history(with_race)
-    people = people_form(runners)
+    history = horse_history(with_race, wanted)
+    people = people_form(runners, wanted)
     out = (history.where(F.col("_has_race"))
            .join(_horse_snapshot(horses), "horse_id", "inner")
            .join(people, RUNNER_KEY, "inner"))

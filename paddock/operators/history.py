@@ -15,7 +15,7 @@ horse, jockey or trainer holds, and nothing is quadratic in a career.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
@@ -114,8 +114,8 @@ def career_history(runners: DataFrame, columns: list[str]) -> DataFrame:
     return rows.join(days, ["horse_id", _DAY], "left").select(*RUNNER_KEY, *columns)
 
 
-def horse_history(runners: DataFrame) -> DataFrame:
-    """Add every horse history column of the analysis row to each runner.
+def horse_history(runners: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add every horse history column of the analysis row to each runner, or only to the ``wanted`` ones.
 
     ``runners`` holds one row per runner key with ``final_rank`` (null when
     there is no result), ``finish_time`` and ``race_distance`` (null when the
@@ -129,7 +129,10 @@ def horse_history(runners: DataFrame) -> DataFrame:
     day rows are joined back to the runners on horse and day.
     """
     rank = F.col("final_rank")
-    rows = runners.withColumn(_DAY, F.unix_date("race_date"))
+    rows = past = runners.withColumn(_DAY, F.unix_date("race_date"))
+    if wanted is not None:
+        rows = rows.where(wanted)
+        past = past.join(rows.select("horse_id").distinct(), "horse_id", "left_semi")
     timed = (F.col("finish_time") > 0) & F.col("race_distance").isNotNull()
     speed = F.col("race_distance") / F.col("finish_time")
 
@@ -137,7 +140,7 @@ def horse_history(runners: DataFrame) -> DataFrame:
         # The day's qualifying starts sorted by track and race number.
         return F.sort_array(F.collect_list(F.when(cond, F.struct("meet_code", "race_id", *fields))))
 
-    days = rows.groupBy("horse_id", _DAY).agg(
+    days = past.groupBy("horse_id", _DAY).agg(
         *_day_counts(),
         in_order(rank.isNotNull(), "race_distance", "final_rank").alias("_ranked"),
         in_order(timed, speed.alias("speed")).alias("_speeds"),
@@ -167,7 +170,7 @@ def horse_history(runners: DataFrame) -> DataFrame:
         "avg_rank_at_distance": F.coalesce(_mean(same_distance, "final_rank"), F.lit(NO_RANK_MEAN)),
     }).drop("_last10")
 
-    dist_days = rows.where(F.col("race_distance").isNotNull()).groupBy("horse_id", "race_distance", _DAY).agg(
+    dist_days = past.where(F.col("race_distance").isNotNull()).groupBy("horse_id", "race_distance", _DAY).agg(
         in_order(timed, "finish_time").alias("_times"))
     partition = ["horse_id", "race_distance"]
     time_state = _state_rows(_rolling_days(dist_days, partition, "_times", 3, "last3"), partition, ["last3"])
@@ -259,9 +262,10 @@ def person_days(runners: DataFrame, key: str, role: str) -> DataFrame:
     )
 
 
-def people_form(runners: DataFrame) -> DataFrame:
-    """Each runner's jockey and trainer starts and wins from strictly earlier race days."""
-    out = runners.select(*RUNNER_KEY, "jk_no", "trainer_id")
+def people_form(runners: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Each runner's (or each ``wanted`` runner's) jockey and trainer starts and wins from strictly earlier race days."""
+    out = runners if wanted is None else runners.where(wanted)
+    out = out.select(*RUNNER_KEY, "jk_no", "trainer_id")
     out = out.join(person_days(runners, "jk_no", "jockey"), ["jk_no", "race_date"], "left")
     out = out.join(person_days(runners, "trainer_id", "trainer"), ["trainer_id", "race_date"], "left")
     return out.select(*RUNNER_KEY, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in PEOPLE_COLUMNS])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators import analysis, field, history, prepare
-from paddock.session import new_output_dir
+from paddock.plans import builds
 from paddock.sources.tables import load_races, load_runners, read_table
 
 
@@ -83,24 +83,22 @@ def star_join(spark: SparkSession, tables_dir: str, start_date: str = "2016-01-0
 
 
 def analysis_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The analysis rows as a lazy plan (not written)."""
+    """The analysis rows: those that ``analysis_table`` wrote, if the tables are still the same, else a lazy plan."""
+    written = builds.fitting_build(spark, tables_dir)
+    return written if written is not None else _computed_rows(spark, tables_dir)
+
+
+def _computed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.analysis_rows(load_runners(spark, tables_dir), load_races(spark, tables_dir),
                                   read_table(spark, tables_dir, "horses"))
 
 
-def analysis_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the analysis rows, write them partitioned by month of race date, and read them back.
+def analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the analysis rows, write them by month of race date, and read them back.
 
-    ``output_dir`` defaults to a fresh folder under the session's shared folder.
-    Readers filtering on a date range prune whole months.
+    Later jobs on the same tables read these rows instead of computing them.
     """
-    out = output_dir or new_output_dir(spark, "analysis_table")
-    rows = analysis_rows(spark, tables_dir).withColumn("race_month", F.date_format("race_date", "yyyy-MM"))
-    # Range partitioning by date gives each task a short run of days: a month is spread
-    # over as many tasks as its size needs, and each task writes few files.
-    rows = rows.repartitionByRange("race_date")
-    rows.write.mode("overwrite").partitionBy("race_month").parquet(out)
-    return spark.read.parquet(out).select(*analysis.ANALYSIS_COLUMNS)
+    return builds.write_build(spark, tables_dir, _computed_rows(spark, tables_dir))
 
 
 def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
