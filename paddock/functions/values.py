@@ -126,6 +126,12 @@ def int_or(v: Value, default: int | None = 0, strings: bool = True) -> Column:
     return F.coalesce(value.try_cast("int"), F.lit(default).cast("int"))
 
 
+def count_or(v: Value, default: int | None = 0, strings: bool = True) -> Column:
+    """As ``int_or``, but a JSON number with a fraction (12.5, 12.0) gives the default: it is no count."""
+    fraction = v.kind.isin("FLOAT", "DOUBLE") | (v.kind.startswith("DECIMAL") & ~v.kind.endswith(",0)"))
+    return F.when(F.coalesce(fraction, F.lit(False)), F.lit(default).cast("int")).otherwise(int_or(v, default, strings))
+
+
 def float_or(v: Value, default: float | None = 0.0) -> Column:
     """A double from a truthy value, else ``default``; truthy text that does not parse gives null."""
     return F.when(truthy(v), strip(v.text).try_cast("double")).otherwise(F.lit(default).cast("double"))

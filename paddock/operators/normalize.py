@@ -253,10 +253,10 @@ def normalize_horse_stats(pages: DataFrame) -> DataFrame:
     rows = V.extract(rows, ["rcCntT", "winRateT", "qnlRateT", "rcCntY", "winRateY", "qnlRateY"])
     stats = rows.select(
         "horse_id", "fetched_at", "page",
-        V.int_or(_f("rcCntT"), 0, strings=False).alias("total_races"),
+        V.count_or(_f("rcCntT"), 0, strings=False).alias("total_races"),
         V.float_or(_f("winRateT"), 0.0).alias("total_win_rate"),
         V.float_or(_f("qnlRateT"), 0.0).alias("total_place_rate"),
-        V.int_or(_f("rcCntY"), 0, strings=False).alias("year_races"),
+        V.count_or(_f("rcCntY"), 0, strings=False).alias("year_races"),
         V.float_or(_f("winRateY"), 0.0).alias("year_win_rate"),
         V.float_or(_f("qnlRateY"), 0.0).alias("year_place_rate"),
     )
@@ -280,7 +280,7 @@ def normalize_jockeys(pages: DataFrame, trim: bool = True) -> DataFrame:
         return V.strip(s) if trim else s
     return items.select(
         "fetched_at", "page", "pos", text("jkNo").alias("jk_no"), text("jkName").alias("name"),
-        *[V.int_or(_f(field), 0, strings=False).alias(col) for col, field in JOCKEY_COUNTS],
+        *[V.count_or(_f(field), 0, strings=False).alias(col) for col, field in JOCKEY_COUNTS],
     )
 
 
@@ -305,7 +305,7 @@ def normalize_trainers(pages: DataFrame) -> DataFrame:
     def field(name, kind):
         v = _f(name)
         if kind == "int":
-            return V.int_or(v, 0)
+            return V.count_or(v, 0)
         return F.coalesce(V.float_or(v, 0.0), F.lit(0.0))
     out = items.where(V.truthy(_f("trNo"), True) & V.truthy(_f("trName"), True)).select(
         "fetched_at", "page", "pos",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paddock import RK, RUNNER_KEY
 from paddock.operators import analysis, field, history, prepare
 from paddock.plans import builds
-from paddock.sources.tables import load_races, load_runners, read_table
+from paddock.sources.tables import latest_day, load_races, load_runners, read_table
 
 
 def _runners_with_race(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,13 +59,15 @@ def year_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _career(spark, tables_dir, "prev_top5", "year_wins", "year_top3", "year_top5")
 
 
-def asof_history(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01") -> DataFrame:
-    """History summary of one race day's runners from ranked starts before that day."""
+def asof_history(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
+    """History summary of one race day's runners (default: the latest stored day's) from ranked starts before that day."""
+    card_date = card_date or latest_day(read_table(spark, tables_dir, "race_entries"))
     return history.asof_history(load_runners(spark, tables_dir), card_date)
 
 
-def asof_distance(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01") -> DataFrame:
-    """Form at today's distance among each card horse's ten latest earlier ranked starts."""
+def asof_distance(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
+    """Form at the card's distance among each card horse's ten latest earlier ranked starts (default: the latest stored day)."""
+    card_date = card_date or latest_day(read_table(spark, tables_dir, "race_entries"))
     return history.asof_distance(load_runners(spark, tables_dir), load_races(spark, tables_dir), card_date)
 
 
@@ -149,9 +151,18 @@ def championship_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
         *RUNNER_KEY, "championship_rank", "is_top_candidate", "is_clear_favorite")
 
 
-def card_scan(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01", meet_code: str | None = None,
+def latest_card(spark: SparkSession, tables_dir: str) -> str | None:
+    """The latest day with a runner whose race and horse are stored."""
+    rows = read_table(spark, tables_dir, "race_entries").join(read_table(spark, tables_dir, "races").select(*RK), RK, "left_semi")
+    return latest_day(rows.join(read_table(spark, tables_dir, "horses").select("horse_id"), "horse_id", "left_semi"))
+
+
+def card_scan(spark: SparkSession, tables_dir: str, card_date: str | None = None, meet_code: str | None = None,
               race_no: int | None = None) -> DataFrame:
-    """One race day's runners with snapshots; people counts default to zero."""
+    """One race day's runners (default: the latest day's) with snapshots; people counts default to zero."""
+    card_date = card_date or latest_card(spark, tables_dir)
+    if card_date is None:
+        return star_join(spark, tables_dir).limit(0)
     star = star_join(spark, tables_dir, card_date, card_date)
     return analysis.card_rows(star, card_date, meet_code, race_no)
 

@@ -140,12 +140,16 @@ def backfill_masters(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -
 def reject_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Incoming runner rows marked accepted or rejected with a reason.
 
+    A runner whose horse, jockey or trainer is neither stored nor among the
+    landed profile records is rejected, as is all but the first row of a runner.
+
     Accepted runner rows and the rejected ones (with their reason) are written
     to ``output_dir`` (a fresh folder under the shared folder by default).
     """
     valid = _valid(spark, tables_dir)
     entries = normalize.normalize_entries(valid)
-    out = reuse(ingest.reject_rows(entries, read_table(spark, tables_dir, "races"), normalize.normalize_races(valid)))
+    known = _known_keys(spark, tables_dir).unionByName(backfill_masters(spark, tables_dir).select("kind", "id"))
+    out = reuse(ingest.reject_rows(entries, known))
     target = output_dir or new_output_dir(spark, "reject_rows")
     keyed = entries.join(out.where("accepted").select(*normalize.PAGE_IDENTITY), normalize.PAGE_IDENTITY, "left_semi")
     keyed = keyed.dropDuplicates(normalize.PAGE_IDENTITY)  # a page stored twice has one accepted copy of each row
@@ -257,7 +261,8 @@ def load_result_pages(spark: SparkSession, pages: DataFrame, warehouse: str, run
                                       ("owners", "owner", "owner_id", "owner_name")):
         _stub_rows(new, kind, dims[name], key, name_col).write.mode("append").parquet(f"{warehouse}/{name}")
 
-    rejected = ingest.reject_rows(entries, spark.read.parquet(f"{warehouse}/races"), races_in) \
+    held = known.unionByName(new.select("kind", "id"))  # unseen masters have just been added as stubs
+    rejected = ingest.reject_rows(entries, held) \
         .where(~F.col("accepted")).drop("accepted")
     missing = keyed.where(~F.col("_valid")).select(
         *normalize.PAGE_IDENTITY, *RUNNER_KEY, F.lit("missing_key").alias("reason"))

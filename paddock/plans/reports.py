@@ -109,8 +109,21 @@ def latest_entries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
         "position", *RK, "horse_id", "final_rank", "updated_at")
 
 
-def card_summary(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01") -> DataFrame:
-    """Rows, distinct races and distinct horses on one race day's card."""
+def latest_masters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The most recently updated horses, jockeys and trainers; rows that never were updated are left out."""
+    parts = []
+    for kind, table, key, name in (("horse", "horses", "horse_id", "name"), ("jockey", "jockeys", "jk_no", "name"),
+                                   ("trainer", "trainers", "trainer_id", "trainer_name")):
+        rows = read_table(spark, tables_dir, table).where(F.col("updated_at").isNotNull()).select(
+            F.lit(kind).alias("kind"), F.col(key).alias("id"), F.col(name).alias("name"), "updated_at")
+        parts.append(rows.orderBy(F.desc("updated_at"), "id").limit(k))
+    order = Window.partitionBy("kind").orderBy(F.desc("updated_at"), "id")
+    return reduce(DataFrame.unionByName, parts).select(
+        "kind", F.row_number().over(order).cast("int").alias("position"), "id", "name", "updated_at")
+
+
+def card_summary(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
+    """Rows, distinct races and distinct horses on one race day's card (default: the latest day's)."""
     card = card_scan(spark, tables_dir, card_date)
     return card.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*RK).alias("races"),
                     F.count_distinct("horse_id").alias("horses"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paddock import RUNNER_KEY
 from paddock.operators import evaluate, history, picks, predictions
 from paddock.session import new_output_dir
-from paddock.sources.tables import load_runners, read_table
+from paddock.sources.tables import latest_day, load_runners, read_table
 
 SCORED_FROM = "2025-01-01"
 VALIDATION = ("2024-07-01", "2024-12-31")
@@ -177,8 +177,11 @@ def value_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return picks.value_picks(_scores(spark, tables_dir), load_runners(spark, tables_dir))
 
 
-def daily_picks(spark: SparkSession, tables_dir: str, card_date: str = "2025-06-15") -> DataFrame:
-    """One day's recommended bets, labelled HIGH or MEDIUM."""
+def daily_picks(spark: SparkSession, tables_dir: str, card_date: str | None = None) -> DataFrame:
+    """One day's recommended bets, labelled HIGH or MEDIUM; default: the latest day with logged predictions and runners."""
+    if card_date is None:
+        logged = read_table(spark, tables_dir, "prediction_log").select("race_date").distinct()
+        card_date = latest_day(read_table(spark, tables_dir, "race_entries").join(logged, "race_date", "left_semi"))
     return picks.daily_picks(_scores(spark, tables_dir), load_runners(spark, tables_dir), card_date)
 
 

@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
-from paddock.operators import evaluate, field, history, models, prepare, tuning
+from paddock.operators import evaluate, field, history, models, picks, prepare, tuning
 from paddock.operators.oversample import oversample as smote
 from paddock.operators.predictions import CONFIDENT_LABEL, HOLD_LABEL, NOVICE_LABEL, threshold_search
-from paddock.plans.features import _rated, card_scan
+from paddock.plans.features import _rated, card_scan, latest_card
 from paddock.session import concurrently, new_output_dir, reuse, shared_dir
 from paddock.sources.tables import load_runners, read_table
 
@@ -332,10 +332,10 @@ def train_precision(spark: SparkSession, tables_dir: str, start: str = TRAIN_RAN
     """The precision ensemble: complete rows only, oversampled winners, weights and threshold tuned on a
     validation slice of the training dates; test metrics per model and for the weighted ensemble."""
     data, codes = training_split(spark, tables_dir, start, end)
-    return _train_precision(spark, tables_dir, data, codes, end, validation_share)
+    return _train_precision(spark, tables_dir, data, codes, start, end, validation_share)
 
 
-def _train_precision(spark: SparkSession, tables_dir: str, data: DataFrame, codes: DataFrame, end: str,
+def _train_precision(spark: SparkSession, tables_dir: str, data: DataFrame, codes: DataFrame, start: str, end: str,
                      validation_share: float = 0.2) -> DataFrame:
     data = _precision_frame(spark, tables_dir, data)
     fit_rows = data.where((F.col("split") == "train") & F.col("_complete"))
@@ -384,7 +384,7 @@ def _train_precision(spark: SparkSession, tables_dir: str, data: DataFrame, code
                                          F.col("p") > F.col("_t"), F.col("is_winner") == 1)
     auc = evaluate.roc_auc(long, ["model_name"], "p", "is_winner").select("model_name", "auc")
     report = reuse(metrics.join(auc, "model_name", "left").select(*MODEL_COLUMNS))
-    path = model_dir(spark, tables_dir, "precision")
+    path = model_dir(spark, tables_dir, _ranged("precision", start, end))
     for name, model in (("forest", forest), ("boost", boost), ("logistic", logistic)):
         model.write().overwrite().save(f"{path}/{name}")
     codes.write.mode("overwrite").parquet(path + "/codes")
@@ -472,6 +472,49 @@ def rolling_retrain(spark: SparkSession, tables_dir: str, as_of: str = "2025-11-
     return spark.createDataFrame([(day, retrain, start, end, int(rows if retrain else 0), auc, saved)], schema)
 
 
+def walk_forward(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1],
+                 folds: int = 5) -> DataFrame:
+    """Test the winner ensemble on consecutive periods, each with a model of all earlier race days.
+
+    The race days are cut into ``folds`` + 1 blocks of about equally many days.
+    Fold k tests on block k and learns, codes and scales on the blocks before
+    it alone. A fold without rows on either side is left out; one that lacks
+    winners or losers on a side has no metrics.
+    """
+    rows = _rated(spark, tables_dir).withColumn("popularity_score", prepare.popularity_score())
+    scan = reuse(prepare.training_rows(rows, start, end, 3))
+    days = scan.groupBy("race_date").agg(F.count("*").alias("rows"), F.sum("is_winner").alias("winners")).orderBy("race_date").collect()
+    blocks = [[day for i, day in enumerate(days) if (folds + 1) * i // len(days) == k] for k in range(folds + 1)]
+
+    def run(k: int) -> tuple:
+        train, test = [day for block in blocks[:k] for day in block], blocks[k]
+        sides = [(sum(d["rows"] for d in side), sum(d["winners"] for d in side)) for side in (train, test)]
+        metrics = (None, None)
+        if all(0 < winners < n for n, winners in sides):
+            metrics = _test_fold(scan, train[-1]["race_date"], test[-1]["race_date"])
+        return k, train[0]["race_date"], train[-1]["race_date"], test[0]["race_date"], test[-1]["race_date"], sides[0][0], sides[1][0], *metrics
+
+    tested = [k for k in range(1, folds + 1) if blocks[k] and any(blocks[:k])]
+    return spark.createDataFrame(
+        concurrently(spark, [partial(run, k) for k in tested]) if tested else [],
+        "fold int, train_start date, train_end date, test_start date, test_end date, train_rows bigint, test_rows bigint, "
+        "auc double, top_pick_win_rate double")
+
+
+def _test_fold(scan: DataFrame, train_end: date, test_end: date) -> tuple[float, float]:
+    """AUC and the share of races won by their most probable runner, for a model of the rows up to ``train_end``."""
+    train = scan.where(F.col("race_date") <= train_end)
+    codes = prepare.fit_codes(train)
+    train, test = (models.with_vector(prepare.apply_codes(rows, codes), prepare.BASIC_FEATURES) for rows in (
+        train, scan.where((F.col("race_date") > train_end) & (F.col("race_date") <= test_end))))
+    train = fit_frame(train)
+    scored = _score_winners(test, *_fit_basic(train, len(prepare.BASIC_FEATURES)))
+    scored = reuse(scored.select(*RUNNER_KEY, "entry_number", "is_winner", F.col("p_ensemble").alias("p")))
+    train.unpersist()
+    auc = evaluate.roc_auc(scored.withColumn("m", F.lit("ensemble")), ["m"]).first()["auc"]
+    return auc, picks.top_runner(scored, "p").agg(F.avg("is_winner")).first()[0]
+
+
 def ranking_models(spark: SparkSession, tables_dir: str, start: str, end: str) -> tuple[dict, tuple, DataFrame]:
     """Saved regressors by name, class models with their scaling, and category codes.
 
@@ -497,22 +540,22 @@ def ranking_models(spark: SparkSession, tables_dir: str, start: str, end: str) -
     return regressors, classes, spark.read.parquet(by_rank + "/codes")
 
 
-def score_ranking(spark: SparkSession, tables_dir: str, card_date: str = "2025-11-01", meet_code: str | None = None,
+def score_ranking(spark: SparkSession, tables_dir: str, card_date: str | None = None, meet_code: str | None = None,
                   race_no: int | None = None, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> DataFrame:
     """Score one race day, or one track or race of it, with the saved ranking models.
 
     The win score sums to one per race. The models learn from ``start`` to
     ``end``; for a card within or before that range, from the year before the
-    card. A day without runners returns no rows without fitting any model.
+    card. ``card_date`` defaults to the latest day with stored runners. A day
+    without runners returns no rows without fitting any model.
     """
+    card_date = card_date or latest_card(spark, tables_dir)
     card_keys = card_scan(spark, tables_dir, card_date, meet_code, race_no).select(*RUNNER_KEY)
     if card_keys.isEmpty():
         schema = ("race_date date, meet_code string, race_id int, horse_id string, entry_number int, "
                   "win_score double, score_rank int")
         return spark.createDataFrame([], schema)
-    day = date.fromisoformat(card_date)
-    if date.fromisoformat(end) >= day:
-        start, end = (day - timedelta(days=365)).isoformat(), (day - timedelta(days=1)).isoformat()
+    start, end = _training_range(card_date, start, end)
     regressors, classes, codes = ranking_models(spark, tables_dir, start, end)
     card = model_rows(spark, tables_dir, card_date).join(card_keys, RUNNER_KEY, "left_semi")
     scored = models.with_vector(prepare.apply_codes(card, codes), models.RANKING_FEATURES)
@@ -533,8 +576,9 @@ def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads the metrics saved with each family's models. A family whose models are
     missing, or older than the tables, is trained first.
     """
-    regressors, classifiers = (_ranged(name, *TRAIN_RANGE) for name in ("rank_regressors", "rank_classifiers"))
-    families = {"precision": lambda: _train_precision(spark, tables_dir, data, codes, TRAIN_RANGE[1]),
+    precision, regressors, classifiers = (
+        _ranged(name, *TRAIN_RANGE) for name in ("precision", "rank_regressors", "rank_classifiers"))
+    families = {precision: lambda: _train_precision(spark, tables_dir, data, codes, *TRAIN_RANGE),
                 regressors: lambda: _rank_regressors(spark, tables_dir, ranked, codes, *TRAIN_RANGE),
                 classifiers: lambda: _rank_classifiers(spark, tables_dir, ranked, *TRAIN_RANGE)}
     found = {name: current_meta(spark, tables_dir, name) for name in families}
@@ -545,7 +589,7 @@ def compare_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
         concurrently(spark, [families[name] for name in missing])
         ranked.unpersist()
         found |= {name: current_meta(spark, tables_dir, name) for name in missing}
-    precision = found["precision"]["metrics"]
+    precision = found[precision]["metrics"]
     ranking = found[regressors]["metrics"] + found[classifiers]["metrics"]
     best_p_auc = max((m.get("auc") or 0.0) for m in precision)
     best_p_prec = max((m.get("precision") or 0.0) for m in precision)
@@ -574,6 +618,14 @@ def class_accuracy(spark: SparkSession, tables_dir: str, smoothing: float = 1.0)
     return evaluate.class_accuracy(rows, "probs", "actual").select(F.col("rows").cast("bigint"), "class_accuracy")
 
 
+def _training_range(card_date: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> tuple[str, str]:
+    """The training dates for a card: the given ones if they end before it, else the year before the card."""
+    day = date.fromisoformat(card_date)
+    if date.fromisoformat(end) < day:
+        return start, end
+    return (day - timedelta(days=365)).isoformat(), (day - timedelta(days=1)).isoformat()
+
+
 def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = None, meet_code: str | None = None,
                race_no: int | None = None) -> DataFrame:
     """Score one race day, or one track or race of it, with the saved basic bundle.
@@ -581,44 +633,58 @@ def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = Non
     ``card_date`` defaults to the latest race day with stored runners. Features
     come from the full history, so the card's fields are whole and only earlier
     days count. Returns each runner's ensemble win probability, its rank within
-    the race, and the confidence and novice flags. The bundle is trained first
-    when none fits the tables.
+    the race, and the confidence and novice flags. A bundle that has learned
+    only from earlier days is trained first when none fits the tables.
     """
-    if current_meta(spark, tables_dir, "basic") is None:
-        train_basic(spark, tables_dir)
-    rows = _card(spark, tables_dir, "basic", card_date, meet_code, race_no)
-    return _scored_card(rows, model_dir(spark, tables_dir, "basic"))
+    card_date = card_date or latest_card(spark, tables_dir)
+    name, meta = "basic", current_meta(spark, tables_dir, "basic")
+    if meta is None or meta["saved_for"] >= card_date:
+        start, end = _training_range(card_date)
+        name = "basic" if (start, end) == TRAIN_RANGE else _ranged("basic", start, end)
+        if current_meta(spark, tables_dir, name) is None:
+            train_basic(spark, tables_dir, start, end, model_dir(spark, tables_dir, name))
+    path = model_dir(spark, tables_dir, name)
+    return _scored_card(_card(spark, tables_dir, path, card_date, meet_code, race_no), path)
 
 
-def score_precision_card(spark: SparkSession, tables_dir: str, card_date: str | None = None,
-                         meet_code: str | None = None, race_no: int | None = None) -> DataFrame:
-    """As ``score_card``, with the precision ensemble and its tuned weights and threshold."""
-    if current_meta(spark, tables_dir, "precision") is None:
-        train_precision(spark, tables_dir)
-    rows = _card(spark, tables_dir, "precision", card_date, meet_code, race_no)
-    return _scored_card(_precision_frame(spark, tables_dir, rows), model_dir(spark, tables_dir, "precision"))
+def score_precision(spark: SparkSession, tables_dir: str, card_date: str | None = None,
+                    meet_code: str | None = None, race_no: int | None = None) -> DataFrame:
+    """As ``score_card``, with the precision ensemble, its saved medians for missing values, and its tuned weights and threshold."""
+    card_date = card_date or latest_card(spark, tables_dir)
+    start, end = _training_range(card_date)
+    path = model_dir(spark, tables_dir, _ranged("precision", start, end))
+    if current_meta(spark, tables_dir, _ranged("precision", start, end)) is None:
+        train_precision(spark, tables_dir, start, end)
+    rows = _precision_frame(spark, tables_dir, _card(spark, tables_dir, path, card_date, meet_code, race_no))
+    medians = spark.read.parquet(path + "/medians")
+    return _scored_card(rows, path, medians)
 
 
-def _card(spark: SparkSession, tables_dir: str, bundle: str, card_date: str | None, meet_code: str | None,
+def _card(spark: SparkSession, tables_dir: str, path: str, card_date: str, meet_code: str | None,
           race_no: int | None) -> DataFrame:
-    """Model rows of a race day's runners with the bundle's category codes.
+    """Model rows of a race day's runners with the category codes of the bundle in ``path``.
 
     The features see whole fields; the track and race filters apply after them.
     """
-    if card_date is None:
-        card_date = load_runners(spark, tables_dir).agg(F.max("race_date")).first()[0].isoformat()
     rows = model_rows(spark, tables_dir, card_date)
     for column, wanted in (("meet_code", meet_code), ("race_id", race_no)):
         if wanted is not None:
             rows = rows.where(F.col(column) == wanted)
-    return prepare.apply_codes(rows, spark.read.parquet(model_dir(spark, tables_dir, bundle) + "/codes"))
+    return prepare.apply_codes(rows, spark.read.parquet(path + "/codes"))
+
 
+def _scored_card(rows: DataFrame, path: str, medians: DataFrame | None = None) -> DataFrame:
+    """Card rows scored with the winner models, weights and threshold saved in ``path``.
 
-def _scored_card(rows: DataFrame, path: str) -> DataFrame:
-    """Card rows scored with the winner models, weights and threshold saved in ``path``."""
+    ``medians`` fill missing features; the returned columns stay as stored.
+    """
     spark = rows.sparkSession
     meta = read_meta(spark, path)
-    rows = models.with_vector(rows, meta["features"])
+    shown = ["horse_age", "is_male", "prev_total_races"]
+    rows = rows.withColumn("_shown", F.struct(*shown))
+    if medians is not None:
+        rows = prepare.apply_medians(rows, medians, medians.columns)
+    rows = models.with_vector(rows, meta["features"]).withColumns({c: F.col(f"_shown.{c}") for c in shown})
     scored = _score_winners(rows, RandomForestClassificationModel.load(path + "/forest"),
                             GBTClassificationModel.load(path + "/boost"),
                             LogisticRegressionModel.load(path + "/logistic"), spark.read.parquet(path + "/scaler"),
@@ -629,7 +695,7 @@ def _scored_card(rows: DataFrame, path: str) -> DataFrame:
     novice = F.when(F.col("prev_total_races") <= 5, 1).otherwise(0)
     out = out.withColumns({"high_confidence": high, "is_inexperienced": novice})
     return out.select(
-        *RUNNER_KEY, "horse_name", "entry_number", "horse_age", "horse_class", "is_male", "final_rank",
+        *RUNNER_KEY, "entry_number", "horse_name", "horse_age", "horse_class", "is_male", "final_rank",
         "prev_total_races", "win_probability", "prediction_rank", "high_confidence",
         F.when(F.col("high_confidence") == 1, CONFIDENT_LABEL).otherwise(HOLD_LABEL).alias("recommendation"),
         "is_inexperienced",

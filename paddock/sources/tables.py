@@ -48,6 +48,12 @@ def race_rows(races: DataFrame) -> DataFrame:
     return races.dropDuplicates(RK)
 
 
+def latest_day(rows: DataFrame) -> str | None:
+    """The latest race date among ``rows`` as text; None if there are none."""
+    day = rows.agg(F.max("race_date")).first()[0]
+    return day.isoformat() if day else None
+
+
 def load_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_runners(read_table(spark, tables_dir, "race_entries"))
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 
 import pytest
 from conftest import data_dir
@@ -70,15 +71,21 @@ def test_latest_landed_item_wins(spark):
 
 
 def test_rejected_rows_have_reasons(spark):
-    tables = data_dir("odd")
-    pages = read_table(spark, tables, "result_pages")
-    valid = normalize.valid_items(normalize.result_items(pages))
-    entries = normalize.normalize_entries(valid)
-    out = merge_ops.reject_rows(entries, read_table(spark, tables, "races"), normalize.normalize_races(valid))
+    pages = read_table(spark, data_dir("odd"), "result_pages")
+    entries = reuse(normalize.normalize_entries(normalize.valid_items(normalize.result_items(pages))))
+    known = [{r[0] for r in entries.select(key).distinct().orderBy(key).collect()[5:]} for _, key in merge_ops.PEOPLE_KEYS]
+    held = [(kind, i) for (kind, _), ids in zip(merge_ops.PEOPLE_KEYS, known) for i in ids]
+    out = reuse(merge_ops.reject_rows(entries, spark.createDataFrame(held, "kind string, id string")))
     assert out.count() == entries.count()
     firsts = out.where("accepted").groupBy("race_date", "meet_code", "race_id", "horse_id").count()
     assert firsts.where("count > 1").count() == 0
-    assert set(r[0] for r in out.select("reason").distinct().collect()) <= {None, "duplicate_key", "missing_race"}
+    expected, seen = Counter(), set()
+    for r in sorted(entries.collect(), key=lambda r: tuple(r[c] for c in normalize.ARRIVAL)):
+        key = (r.race_date, r.meet_code, r.race_id, r.horse_id)
+        missing = [f"missing_{kind}" for (kind, column), ids in zip(merge_ops.PEOPLE_KEYS, known) if r[column] not in ids]
+        expected["duplicate_key" if key in seen else (*missing, None)[0]] += 1
+        seen.add(key)
+    assert Counter(r.reason for r in out.collect()) == expected and len(expected) == 5
 
 
 def test_loading_pages_again_adds_nothing_to_quarantine(spark):
