@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock import RK
-from paddock.operators import field, profile
+from paddock.operators import audit, field, profile
 from paddock.plans.features import analysis_rows, card_scan
 from paddock.sources.tables import STORED_TABLES, load_races, load_runners, read_table
 
@@ -109,6 +109,16 @@ def latest_entries(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
         "position", *RK, "horse_id", "final_rank", "updated_at")
 
 
+def refetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed or skipped pages that must be fetched again."""
+    return audit.refetch_pages(read_table(spark, tables_dir, "result_pages"), read_table(spark, tables_dir, "profile_pages"))
+
+
+def data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults of the stored tables that would spoil training: nine checks with counts and shares."""
+    return audit.data_quality(*[read_table(spark, tables_dir, t) for t in ("race_entries", "races", "horses", "jockeys", "trainers")])
+
+
 def latest_masters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The most recently updated horses, jockeys and trainers; rows that never were updated are left out."""
     parts = []

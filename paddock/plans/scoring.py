@@ -141,6 +141,11 @@ def settle_picks(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return picks.settle_picks(stake_tiers(spark, tables_dir, **kw), load_runners(spark, tables_dir))
 
 
+def settle_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bet ledger against stored results: what each bet should pay, and which were paid wrongly."""
+    return picks.settle_bets(read_table(spark, tables_dir, "bet_ledger"), read_table(spark, tables_dir, "race_entries"))
+
+
 def pick_summary(spark: SparkSession, tables_dir: str, bankroll: float = 100000.0, **kw) -> DataFrame:
     """Totals, rates, ROI and remaining bankroll of settled picks."""
     return picks.pick_summary(settle_picks(spark, tables_dir, **kw), bankroll)
