@@ -9,7 +9,7 @@ table before it starts, so the next load finishes one that was stopped halfway.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
@@ -20,7 +20,8 @@ from paddock import RK, RUNNER_KEY
 from paddock.operators import ingest, normalize
 from paddock.session import new_output_dir, remove_output, reuse, write_report
 from paddock.sources import feeds
-from paddock.sources.tables import latest_runners, race_rows, read_table
+from paddock.sources.tables import latest_day, latest_runners, race_rows, read_table
+from paddock.sources.versions import add_version, read_version
 
 RUN_TIME = "2026-01-02 00:00:00"
 AS_OF = "2026-01-01"
@@ -328,39 +329,97 @@ def _refreshed(spark: SparkSession, warehouse: str | None, name: str, stored: Da
     return written
 
 
+def _chosen(rows: DataFrame, only: DataFrame | None, key: str) -> DataFrame:
+    return rows if only is None else rows.join(only.select(F.col("id").alias(key)), key, "left_semi")
+
+
+def _merged_horses(pages: DataFrame, stored: DataFrame, as_of: str, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stored horses merged with the landed ones (or the chosen of them), and the landed rows.
+
+    Statistics that were not sent again keep their stored values.
+    """
+    columns = ["name", "gender", "breed", "rank", "age"]
+    basics = _chosen(normalize.normalize_horses(pages, as_of), only, "horse_id")
+    basics = normalize.first_by(basics, ["horse_id"], ["fetched_at", "page", "pos"], columns)
+    out = ingest.upsert_by_key(stored, basics, "horse_id", columns)
+    # Statistics alone make no new horse, and change a chosen one only together with its record.
+    with_record = out if only is None else basics
+    stats = normalize.normalize_horse_stats(pages).join(with_record.select("horse_id"), "horse_id", "left_semi")
+    out = ingest.upsert_by_key(out, stats, "horse_id", normalize.HORSE_STATS)
+    return out.select("horse_id", *columns, *normalize.HORSE_STATS), basics
+
+
+def _merged_jockeys(pages: DataFrame, stored: DataFrame, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    columns = ["name", *[c for c, _ in normalize.JOCKEY_COUNTS]]
+    parsed = _chosen(normalize.normalize_jockeys(pages, trim=False), only, "jk_no")
+    incoming = normalize.first_by(parsed, ["jk_no"], ["fetched_at", "page", "pos"], columns)
+    return ingest.upsert_by_key(stored, incoming, "jk_no", columns).select("jk_no", *columns), incoming
+
+
+def _merged_trainers(pages: DataFrame, stored: DataFrame, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    columns = normalize.TRAINER_COLUMNS[1:]
+    parsed = _chosen(normalize.normalize_trainers(pages), only, "trainer_id")
+    incoming = normalize.first_by(parsed, ["trainer_id"], ["fetched_at", "page", "pos"], columns)
+    return ingest.upsert_by_key(stored, incoming, "trainer_id", columns).select(*normalize.TRAINER_COLUMNS), incoming
+
+
 def refresh_horses(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                    warehouse: str | None = None) -> DataFrame:
     """Horse master refreshed from landed pages; statistics not re-sent keep their stored values."""
-    pages = _profile_pages(spark, tables_dir)
     stored = read_table(spark, tables_dir, "horses").drop("updated_at")
-    basics = normalize.normalize_horses(pages, as_of)
-    basics = normalize.first_by(basics, ["horse_id"], ["fetched_at", "page", "pos"],
-                                ["name", "gender", "breed", "rank", "age"])
-    stats = normalize.normalize_horse_stats(pages)
-    out = ingest.upsert_by_key(stored, basics, "horse_id", ["name", "gender", "breed", "rank", "age"])
-    stats = stats.join(out.select("horse_id"), "horse_id", "left_semi")  # statistics alone don't make a new horse
-    out = ingest.upsert_by_key(out, stats, "horse_id", normalize.HORSE_STATS)
-    out = out.select("horse_id", "name", "gender", "breed", "rank", "age", *normalize.HORSE_STATS)
-    return _refreshed(spark, warehouse, "horses", stored, out)
+    return _refreshed(spark, warehouse, "horses", stored, _merged_horses(_profile_pages(spark, tables_dir), stored, as_of)[0])
 
 
 def refresh_jockeys(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Jockey master refreshed from landed pages by jk_no; strings kept as sent."""
     pages = _profile_pages(spark, tables_dir)
     stored = read_table(spark, tables_dir, "jockeys").drop("updated_at")
-    parsed = normalize.normalize_jockeys(pages, trim=False)
-    cols = ["name", *[c for c, _ in normalize.JOCKEY_COUNTS]]
-    incoming = normalize.first_by(parsed, ["jk_no"], ["fetched_at", "page", "pos"], cols)
-    out = ingest.upsert_by_key(stored, incoming, "jk_no", cols).select("jk_no", *cols)
-    return _refreshed(spark, warehouse, "jockeys", stored, out, repeats_skipped=parsed.count() - incoming.count())
+    out, incoming = _merged_jockeys(pages, stored)
+    return _refreshed(spark, warehouse, "jockeys", stored, out,
+                      repeats_skipped=normalize.normalize_jockeys(pages, trim=False).count() - incoming.count())
 
 
 def refresh_trainers(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Trainer master refreshed from landed pages by trainer_id; rows without id or name are dropped."""
-    pages = _profile_pages(spark, tables_dir)
     stored = read_table(spark, tables_dir, "trainers").drop("updated_at")
-    cols = normalize.TRAINER_COLUMNS[1:]
-    incoming = normalize.first_by(normalize.normalize_trainers(pages), ["trainer_id"], ["fetched_at", "page", "pos"],
-                                  cols)
-    out = ingest.upsert_by_key(stored, incoming, "trainer_id", cols).select(*normalize.TRAINER_COLUMNS)
-    return _refreshed(spark, warehouse, "trainers", stored, out)
+    return _refreshed(spark, warehouse, "trainers", stored, _merged_trainers(_profile_pages(spark, tables_dir), stored)[0])
+
+
+def _card_people(entries: DataFrame) -> DataFrame:
+    """Everyone on the latest stored race day, as (kind, id)."""
+    day = entries.where(F.col("race_date") == F.lit(latest_day(entries)).cast("date"))
+    return reduce(DataFrame.unionByName, [day.select(F.lit(kind).alias("kind"), F.col(key).alias("id")) for kind, key in ingest.PEOPLE_KEYS])
+
+
+def refresh_chosen(spark: SparkSession, tables_dir: str, chosen: DataFrame | None = None, masters: str | None = None,
+                   as_of: str = AS_OF) -> DataFrame:
+    """Refresh only chosen horses, jockeys and trainers, and tell what became of each.
+
+    ``chosen`` has a kind ('horse', 'jockey' or 'trainer') and an id; by default
+    it is everyone on the latest stored race day. The three tables are written
+    as one new version under ``masters``, from where a later run goes on, so
+    readers never see one table refreshed and another not. A record that was
+    landed makes its id 'updated' or 'added'; ids without one are 'not_found'.
+    """
+    root = masters or new_output_dir(spark, "masters")
+    pages = _profile_pages(spark, tables_dir)
+    chosen = _card_people(read_table(spark, tables_dir, "race_entries")) if chosen is None else chosen
+    chosen = reuse(chosen.select("kind", "id").where("id is not null").distinct())
+    merges = {"horse": ("horses", "horse_id", "name", partial(_merged_horses, as_of=as_of)),
+              "jockey": ("jockeys", "jk_no", "name", _merged_jockeys), "trainer": ("trainers", "trainer_id", "trainer_name", _merged_trainers)}
+    written, report = {}, []
+    for kind, (table, key, name, merge) in merges.items():
+        held = read_version(spark, root, table)
+        held = read_table(spark, tables_dir, table).drop("updated_at") if held is None else held
+        ids = chosen.where(F.col("kind") == kind)
+        rows, incoming = merge(pages, held, only=ids)
+        rows = reuse(rows)
+        written[table] = rows.withColumn(MONTH, F.lit("all"))
+        found = ids.join(incoming.select(F.col(key).alias("id"), F.lit(True).alias("_sent")), "id", "left") \
+            .join(held.select(F.col(key).alias("id"), F.lit(True).alias("_held")), "id", "left") \
+            .join(rows.select(F.col(key).alias("id"), F.col(name).alias("name")), "id", "left")
+        status = F.when(F.col("_sent").isNull(), "not_found").when(F.col("_held"), "updated").otherwise("added")
+        report.append(found.select("kind", "id", status.alias("status"), "name"))
+    report = reuse(reduce(DataFrame.unionByName, report))
+    add_version(spark, root, written)
+    return report

@@ -13,6 +13,7 @@ from paddock.operators import normalize
 from paddock.plans import ingest
 from paddock.session import reuse, shared_dir
 from paddock.sources.tables import read_table
+from paddock.sources.versions import read_version
 
 
 def fresh_warehouse(spark):
@@ -144,3 +145,30 @@ def test_refreshes_report_their_row_counts(spark):
     reports = spark.read.parquet(f"{wh}/jockeys_report").collect()
     stored = read_table(spark, tables, "jockeys").count()
     assert [(r.rows_before, r.rows_after) for r in reports] == [(stored, out.count())] * 2
+
+
+def test_only_chosen_masters_are_refreshed(spark):
+    tables, root = data_dir("odd"), fresh_warehouse(spark)
+    stored = {r.horse_id: r for r in read_table(spark, tables, "horses").drop("updated_at").collect()}
+    whole = {r.horse_id: r for r in ingest.refresh_horses(spark, tables).collect()}
+    changed = sorted(i for i in whole if i in stored and tuple(whole[i]) != tuple(stored[i][c] for c in whole[i].__fields__))
+    new, old = sorted(whole.keys() - stored.keys())[:3], changed[:3]
+    assert new and old
+    ids = [("horse", i) for i in [*new, *old, *old, "nobody"]] + [("jockey", None)]
+    chosen = spark.createDataFrame(ids, "kind string, id string")
+    for run, status in enumerate(("added", "updated")):
+        report = {r.id: (r.status, r.name) for r in ingest.refresh_chosen(spark, tables, chosen, root).collect()}
+        assert report == {i: (status, whole[i].name) for i in new} | {i: ("updated", whole[i].name) for i in old} | {"nobody": ("not_found", None)}
+        now = {r.horse_id: r for r in read_version(spark, root, "horses", run).collect()}
+        assert now.keys() == stored.keys() | set(new)
+        assert all(tuple(r) == tuple((whole if i in new + old else stored)[i][c] for c in r.__fields__) for i, r in now.items())
+    assert read_version(spark, root, "jockeys").count() == read_table(spark, tables, "jockeys").count()
+
+
+def test_everyone_on_the_latest_day_is_refreshed_by_default(spark):
+    tables = data_dir("odd")
+    entries = read_table(spark, tables, "race_entries")
+    day = entries.where(F.col("race_date") == entries.agg(F.max("race_date")).first()[0]).collect()
+    report = ingest.refresh_chosen(spark, tables).collect()
+    assert sorted((r.kind, r.id) for r in report) == sorted(
+        {(kind, r[key]) for r in day for kind, key in merge_ops.PEOPLE_KEYS if r[key] is not None})
