@@ -1,10 +1,8 @@
 """Ingest jobs: landed feed pages to typed rows, and merges into the stored tables.
 
-The stored tables live in a warehouse folder: facts partitioned by month of
-race date, dimensions as plain tables. A load rewrites only the months its
-pages touch: merged months are first written to a staging folder and then
-swapped in with a dynamic partition overwrite. Each swap is noted beside the
-table before it starts, so the next load finishes one that was stopped halfway.
+A warehouse folder holds races and runners as versions by month, and master
+tables as plain tables. A load reads and writes only the months its pages
+touch, and readers see all of it or nothing.
 """
 
 from __future__ import annotations
@@ -15,22 +13,23 @@ from operator import and_
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock import RK, RUNNER_KEY
 from paddock.operators import ingest, normalize
-from paddock.session import new_output_dir, remove_output, reuse, write_report
+from paddock.session import new_output_dir, reuse, write_report
 from paddock.sources import feeds
-from paddock.sources.tables import latest_day, latest_runners, race_rows, read_table
-from paddock.sources.versions import add_version, read_version
+from paddock.sources.tables import latest_day, latest_runners, race_rows, read_table, table_path
+from paddock.sources.versions import MONTH, add_version, adopt_tables, month_of, read_version, versions
 
 RUN_TIME = "2026-01-02 00:00:00"
 AS_OF = "2026-01-01"
-MONTH = ingest.MONTH
 STORED_ENTRY_COLUMNS = ["jk_no", "trainer_id", "entry_number", "horse_race_days", "horse_weight",
                         "horse_weight_diff", "budam", "budam_weight", "horse_rating", "final_rank", "finish_time",
                         "race_time", "win_odds"]
-ENTRY_SOURCE = "struct<fetched_at:timestamp_ntz,page:int,pos:int>"
-RACE_SOURCE = "struct<fetched_at:timestamp_ntz,feed:string,meet_req:int,month:string,page:int,pos:int>"
+ENTRY_SOURCE = StructType().add("fetched_at", "timestamp_ntz").add("page", "integer").add("pos", "integer")
+RACE_SOURCE = (StructType().add("fetched_at", "timestamp_ntz").add("feed", "string").add("meet_req", "integer")
+               .add("month", "string").add("page", "integer").add("pos", "integer"))
 
 
 # Parsing jobs over landed pages.
@@ -171,42 +170,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _overwrite_months(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Replace exactly the month partitions present in ``rows``; staged first, then swapped in."""
-    staging = new_output_dir(spark, "staging")
-    rows.write.parquet(staging)
-    _note_swap(spark, path, staging, done=False)
-    _swap_in(spark, path, staging)
-    remove_output(spark, staging)
-
-
-def _swap_in(spark: SparkSession, path: str, staging: str) -> None:
-    (spark.read.parquet(staging).repartitionByRange("race_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
-    _note_swap(spark, path, staging, done=True)
-
-
-def _note_swap(spark: SparkSession, path: str, staging: str, done: bool) -> None:
-    spark.createDataFrame([(staging, done)], "staging string, done boolean").coalesce(1) \
-        .write.mode("append").parquet(path + "_swaps")
-
-
-def finish_swaps(spark: SparkSession, path: str) -> None:
-    """Swap in the staged months of a load that stopped before its swap ended; they may be missing from the table."""
-    if _exists(spark, path + "_swaps"):
-        swaps = spark.read.parquet(path + "_swaps").groupBy("staging").agg(F.bool_or("done").alias("done"))
-        for row in swaps.where(~F.col("done")).collect():
-            _swap_in(spark, path, row["staging"])
-
-
 def seed_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) -> None:
-    """Copy the stored tables into the warehouse layout once (facts partitioned by month)."""
-    for name, source in (("races", RACE_SOURCE), ("race_entries", ENTRY_SOURCE)):
-        path = f"{warehouse}/{name}"
-        if not _exists(spark, path):
-            rows = read_table(spark, tables_dir, name)
-            rows = rows.withColumn(ingest.SOURCE, F.lit(None).cast(source)).withColumn(MONTH, ingest.month_of())
-            rows.write.partitionBy(MONTH).parquet(path)
+    """Open a warehouse over the stored tables once: facts are read where they are, masters are copied to be added to."""
+    if not versions(spark, warehouse):
+        facts = {name: read_table(spark, tables_dir, name).schema.add(ingest.SOURCE, source)
+                 for name, source in (("races", RACE_SOURCE), ("race_entries", ENTRY_SOURCE))}
+        adopt_tables(spark, warehouse, {name: (table_path(tables_dir, name), schema) for name, schema in facts.items()})
     for name in ("horses", "jockeys", "trainers", "owners"):
         path = f"{warehouse}/{name}"
         if not _exists(spark, path):
@@ -230,29 +199,33 @@ def _stub_rows(new: DataFrame, kind: str, template: DataFrame, key: str, name_co
     return rows.select(*cols)
 
 
+def merge_facts(spark: SparkSession, valid: DataFrame, entries: DataFrame, warehouse: str, run_time: str) -> DataFrame:
+    """Merge valid items into the races and runners as one new version; returns the runners brought.
+
+    Only the months that the items touch are read and written, each once.
+    """
+    incoming = reuse(ingest.latest_incoming_entries(entries.withColumn("race_time", F.col("finish_time"))))
+    races_in = reuse(ingest.first_incoming_races(valid.select(*RK, *normalize.ARRIVAL, *normalize.RACE_COLUMNS)))
+    months = [r[0] for r in incoming.select(month_of()).union(races_in.select(month_of())).distinct().collect()]
+    if months:
+        races = ingest.upsert_races(read_version(spark, warehouse, "races", months=months), races_in, run_time)
+        newest = ingest.newest_stored(read_version(spark, warehouse, "race_entries", months=months), RUNNER_KEY)
+        runners = ingest.merge_rows(newest, incoming, RUNNER_KEY, STORED_ENTRY_COLUMNS, run_time)
+        merged = {"races": races.withColumn(MONTH, month_of()), "race_entries": runners.withColumn(MONTH, month_of())}
+        add_version(spark, warehouse, merged, dict.fromkeys(merged, months))
+    return incoming
+
+
 def load_result_pages(spark: SparkSession, pages: DataFrame, warehouse: str, run_time: str = RUN_TIME) -> None:
     """Merge one set of landed result pages into the warehouse tables.
 
-    Writes the merged months of races and runners, appends unseen masters as
+    Writes the merged months of races and runners as a new version, appends unseen masters as
     stubs, and writes rejected items with a reason to a quarantine folder.
     """
-    for name in ("races", "race_entries"):
-        finish_swaps(spark, f"{warehouse}/{name}")
     keyed = reuse(normalize.typed_items(normalize.result_items(pages)))
     valid = keyed.where("_valid").drop("_valid")
     entries = normalize.normalize_entries(valid)
-    incoming = ingest.latest_incoming_entries(entries.withColumn("race_time", F.col("finish_time")))
-    races_in = ingest.first_incoming_races(valid.select(*RK, *normalize.ARRIVAL, *normalize.RACE_COLUMNS))
-    months = [r[0] for r in incoming.select(ingest.month_of().alias("m"))
-              .union(races_in.select(ingest.month_of().alias("m"))).distinct().collect()]
-    if months:
-        stored_r = spark.read.parquet(f"{warehouse}/races").where(F.col(MONTH).isin(months))
-        merged_r = ingest.upsert_races(stored_r.drop(MONTH), races_in, run_time)
-        _overwrite_months(spark, f"{warehouse}/races", merged_r.withColumn(MONTH, ingest.month_of()))
-        stored_e = spark.read.parquet(f"{warehouse}/race_entries").where(F.col(MONTH).isin(months))
-        newest = ingest.newest_stored(stored_e.drop(MONTH), RUNNER_KEY)
-        merged_e = ingest.merge_rows(newest, incoming, RUNNER_KEY, STORED_ENTRY_COLUMNS, run_time)
-        _overwrite_months(spark, f"{warehouse}/race_entries", merged_e.withColumn(MONTH, ingest.month_of()))
+    merge_facts(spark, valid, entries, warehouse, run_time)
 
     dims = {n: spark.read.parquet(f"{warehouse}/{n}") for n in ("horses", "jockeys", "trainers", "owners")}
     known = ingest.stored_keys(dims["horses"], dims["jockeys"], dims["trainers"], dims["owners"])
@@ -279,10 +252,9 @@ def _quarantine(spark: SparkSession, path: str, rejected: DataFrame) -> None:
     rejected.write.mode("append").parquet(path)
 
 
-def merged_entries(spark: SparkSession, warehouse: str) -> DataFrame:
+def merged_entries(spark: SparkSession, warehouse: str, version: int | None = None) -> DataFrame:
     """The warehouse runners table, one newest row per runner key, in the merged-table columns."""
-    rows = spark.read.parquet(f"{warehouse}/race_entries").drop(MONTH, ingest.SOURCE)
-    return latest_runners(rows).select(*RUNNER_KEY, *ingest.ENTRY_OUT)
+    return latest_runners(read_version(spark, warehouse, "race_entries", version).drop(ingest.SOURCE)).select(*RUNNER_KEY, *ingest.ENTRY_OUT)
 
 
 def ingest_results(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -301,24 +273,44 @@ def upsert_races(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
                  warehouse: str | None = None) -> DataFrame:
     """Stored races merged with the races of the landed pages; writes only the touched months."""
     wh = warehouse or new_output_dir(spark, "warehouse")
-    path = f"{wh}/races"
-    if not _exists(spark, path):
-        stored = read_table(spark, tables_dir, "races")
-        stored.withColumn(ingest.SOURCE, F.lit(None).cast(RACE_SOURCE)).withColumn(MONTH, ingest.month_of()) \
-            .write.partitionBy(MONTH).parquet(path)
-    finish_swaps(spark, path)
+    if not versions(spark, wh):
+        schema = read_table(spark, tables_dir, "races").schema.add(ingest.SOURCE, RACE_SOURCE)
+        adopt_tables(spark, wh, {"races": (table_path(tables_dir, "races"), schema)})
     valid = _valid(spark, tables_dir)
     races_in = reuse(ingest.first_incoming_races(
         valid.select(*RK, *normalize.ARRIVAL, *normalize.race_columns())))
-    months = [r[0] for r in races_in.select(ingest.month_of()).distinct().collect()]
+    months = [r[0] for r in races_in.select(month_of()).distinct().collect()]
     if months:
-        stored = spark.read.parquet(path).where(F.col(MONTH).isin(months)).drop(MONTH)
-        merged = ingest.upsert_races(stored, races_in, run_time)
-        _overwrite_months(spark, path, merged.withColumn(MONTH, ingest.month_of()))
-    out = race_rows(spark.read.parquet(path).drop(MONTH, ingest.SOURCE))
+        merged = ingest.upsert_races(read_version(spark, wh, "races", months=months), races_in, run_time)
+        add_version(spark, wh, {"races": merged.withColumn(MONTH, month_of())}, {"races": months})
+    out = race_rows(read_version(spark, wh, "races").drop(ingest.SOURCE))
     return out.select(*RK, *normalize.RACE_COLUMNS, "updated_at")
 
 
+def load_versions(spark: SparkSession, tables_dir: str, warehouse: str | None = None, run_time: str = RUN_TIME) -> DataFrame:
+    """Load the landed pages year by year of their fetching, each as one version, and tell what each load did per month.
+
+    Version 0 is the stored tables. Every version stays readable with
+    ``merged_entries(spark, warehouse, version)``. A runner that a load brings
+    counts as added, or as changed if it differs from all its newest stored rows, else as unchanged.
+    """
+    wh = warehouse or new_output_dir(spark, "warehouse")
+    seed_warehouse(spark, tables_dir, wh)
+    pages = _result_pages(spark, tables_dir)
+    reports = []
+    for (year,) in pages.select(F.year("fetched_at").alias("year")).distinct().orderBy("year").collect():
+        before = max(versions(spark, wh))
+        items = normalize.typed_items(normalize.result_items(pages.where(F.year("fetched_at") == year)))
+        valid = reuse(items.where("_valid").drop("_valid"))
+        brought = merge_facts(spark, valid, normalize.normalize_entries(valid), wh, run_time)
+        months = [r[0] for r in brought.select(month_of()).distinct().collect()]
+        if months:
+            states = [read_version(spark, wh, "race_entries", version, months) for version in (before, None)]
+            reports.append(reuse(ingest.load_report(*states, brought).select(F.lit(before + 1).alias("version"), "*")))
+    schema = "version int, race_month date, added bigint, changed bigint, unchanged bigint, runners bigint"
+    return reduce(DataFrame.unionByName, reports) if reports else spark.createDataFrame([], schema)
+
+
 def _refreshed(spark: SparkSession, warehouse: str | None, name: str, stored: DataFrame, rows: DataFrame,
                **counts: int) -> DataFrame:
     """Write a refreshed master table, with its row counts in ``<name>_report`` beside it, and read it back."""

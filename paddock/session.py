@@ -57,12 +57,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/paddock/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def remove_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job itself got from ``new_output_dir`` and no longer needs."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def write_report(spark: SparkSession, path: str, **values: int | float | None) -> None:
     """Append one row of a job's figures, with the time, to the report table at ``path``."""
     columns = [F.lit(value).cast("double" if isinstance(value, float) else "bigint").alias(name)

@@ -15,9 +15,13 @@ from paddock import RK, RUNNER_KEY
 STORED_TABLES = ["races", "race_entries", "horses", "jockeys", "trainers", "owners"]
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def nan_to_null(column: str):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MONTH = "race_month"
+REST = "*"
 _LIST = "table string, month string, folder string, schema string, note string"
 _ENTRY = Row("table", "month", "folder", "schema", "note")
 
@@ -66,9 +67,28 @@ def read_version(spark: SparkSession, root: str, table: str, version: int | None
     if not rows:
         return None
     schema = StructType.fromJson(json.loads(rows[0]["schema"]))
-    folders = [r["folder"] for r in rows if r["folder"] and (months is None or r["month"] in months)
-               and (without is None or r["month"] not in without)]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    own = {r["month"]: r["folder"] for r in rows if r["month"] not in (None, REST)}
+    wanted = [m for m in own if (months is None or m in months) and (without is None or m not in without)]
+    folders = [own[m] for m in wanted if own[m]]
+    found = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    for rest in (r["folder"] for r in rows if r["month"] == REST):
+        month = F.coalesce(month_of(), F.lit(""))
+        base = spark.read.schema(schema).parquet(rest).where(~month.isin([*own, *(without or [])]))
+        if months is not None:
+            # Bounds on the date itself reach the file reader, which skips other years' row groups.
+            first, last = min(months, default="9999-12"), max(months, default="0001-01")
+            base = base.where(month.isin(months) & (F.col("race_date") >= f"{first}-01") & (F.col("race_date") <= F.last_day(F.lit(f"{last}-01"))))
+        found = found.unionByName(base) if folders else base
+    return found
+
+
+def adopt_tables(spark: SparkSession, root: str, tables: dict[str, tuple[str, StructType]]) -> int:
+    """Make stored tables (path and schema) the next version without copying them.
+
+    They are read where they are, but for the months that later versions
+    replace, so their files must stay as they are. Columns that the files lack are null.
+    """
+    return _publish(spark, root, [_ENTRY(name, REST, path, schema.json(), "") for name, (path, schema) in tables.items()])
 
 
 def add_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], replaced: dict[str, list[str]] | None = None,
@@ -79,21 +99,26 @@ def add_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], re
     these rows, all others from the version before. A table not in
     ``replaced`` is replaced whole.
     """
-    known = versions(spark, root)
-    number = max(known, default=-1) + 1
-    kept = _listed(spark, root, None)
+    kept, load = _listed(spark, root, None), uuid.uuid4().hex[:12]
     for name, rows in tables.items():
-        out = f"{root}/data/{number}-{uuid.uuid4().hex[:8]}/{name}"
+        out = f"{root}/data/{load}/{name}"
         if "race_date" in rows.columns:
             rows = rows.repartitionByRange("race_date")  # a month spreads over as many tasks as its size needs
         rows.write.partitionBy(MONTH).parquet(out)
         months = {part.split("=")[1]: f"{out}/{part}" for part in _names(spark, out) if part.startswith(MONTH)}
-        gone = None if replaced is None or name not in replaced else {*replaced[name], *months}
-        kept = [r for r in kept if r["table"] != name or gone is not None and r["month"] and r["month"] not in gone]
+        if replaced is not None and name in replaced:
+            months = dict.fromkeys(replaced[name]) | months
+            kept = [r for r in kept if r["table"] != name or r["month"] is not None and r["month"] not in months]
+        else:
+            kept = [r for r in kept if r["table"] != name]
         schema = rows.drop(MONTH).schema.json()
-        kept += [_ENTRY(name, month, folder, schema, note) for month, folder in {None: None, **months}.items()]
-    rows = [(*tuple(r)[:4], note) for r in kept]
-    spark.createDataFrame(rows, _LIST).coalesce(1).write.parquet(f"{root}/versions/{number}-{uuid.uuid4().hex[:8]}")
+        kept += [_ENTRY(name, month, folder, schema, "") for month, folder in {None: None, **months}.items()]
+    return _publish(spark, root, [_ENTRY(*tuple(r)[:4], note) for r in kept])
+
+
+def _publish(spark: SparkSession, root: str, entries: list) -> int:
+    number = max(versions(spark, root), default=-1) + 1
+    spark.createDataFrame(entries, _LIST).coalesce(1).write.parquet(f"{root}/versions/{number}-{uuid.uuid4().hex[:8]}")
     return number
 
 

@@ -13,6 +13,7 @@ from paddock.operators import normalize
 from paddock.plans import ingest
 from paddock.session import reuse, shared_dir
 from paddock.sources.tables import read_table
+from paddock.sources import versions as stored_versions
 from paddock.sources.versions import read_version
 
 
@@ -23,7 +24,7 @@ def fresh_warehouse(spark):
 def snapshot(spark, wh):
     """The merged tables as sorted lists of rows (read now, before the next load rewrites files)."""
     entries = ingest.merged_entries(spark, wh)
-    races = spark.read.parquet(f"{wh}/races").drop("race_month", "_src")
+    races = read_version(spark, wh, "races").drop("_src")
     return sorted(map(tuple, entries.collect()), key=repr), sorted(map(tuple, races.collect()), key=repr)
 
 
@@ -118,24 +119,50 @@ def test_statistics_alone_make_no_new_horse(spark):
     assert out.join(known, "horse_id", "left_anti").count() == 0
 
 
-def test_a_load_stopped_during_the_swap_is_finished_by_the_next(spark, monkeypatch):
-    path = fresh_warehouse(spark) + "/races"
-    rows = spark.createDataFrame([("2024-01-05", 1), ("2024-02-03", 2), ("2024-03-09", 3)], "d string, race_id int") \
-        .select(F.to_date("d").alias("race_date"), "race_id").withColumn(ingest.MONTH, merge_ops.month_of())
-    rows.where("race_id = 1").write.partitionBy(ingest.MONTH).parquet(path)
+def test_a_stopped_load_leaves_the_version_before(spark, monkeypatch):
+    tables, wh = data_dir("odd"), fresh_warehouse(spark)
+    ingest.seed_warehouse(spark, tables, wh)
+    before = snapshot(spark, wh)
 
     def stopped(*_):
         raise InterruptedError
+    pages = read_table(spark, tables, "result_pages")
     with monkeypatch.context() as patched:
-        patched.setattr(ingest, "_swap_in", stopped)
+        patched.setattr(stored_versions, "_publish", stopped)
         with pytest.raises(InterruptedError):
-            ingest._overwrite_months(spark, path, rows.where("race_id > 1"))
-    for _ in range(2):
-        ingest.finish_swaps(spark, path)
-        assert sorted(r.race_id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
-    ingest._overwrite_months(spark, path, rows.where("race_id = 2").withColumn("race_id", F.lit(5)))
-    ingest.finish_swaps(spark, path)
-    assert sorted(r.race_id for r in spark.read.parquet(path).collect()) == [1, 3, 5]
+            ingest.load_result_pages(spark, pages, wh)
+    assert snapshot(spark, wh) == before
+
+
+def test_loads_by_year_report_their_changes_and_end_as_one_load(spark):
+    tables, wh = data_dir("odd"), fresh_warehouse(spark)
+    report = sorted(map(tuple, ingest.load_versions(spark, tables, wh).collect()))
+    columns, newest = ["jk_no", *merge_ops.ENTRY_OUT[1:]], {}
+    for r in read_table(spark, tables, "race_entries").collect():
+        key = (r.race_date, r.meet_code, r.race_id, r.horse_id)
+        values = tuple(None if c == "final_rank" and (r[c] or 0) < 1 else r[c] for c in columns)
+        time, held = newest.get(key, (r.updated_at, set()))
+        if r.updated_at >= time:
+            newest[key] = (r.updated_at, (held if r.updated_at == time else set()) | {values})
+    state = {key: held for key, (_, held) in newest.items()}
+    pages, expected = read_table(spark, tables, "result_pages"), []
+    years = [r[0] for r in pages.select(F.year("fetched_at")).distinct().orderBy(F.year("fetched_at")).collect()]
+    for version, year in enumerate(years, 1):
+        valid = normalize.valid_items(normalize.result_items(pages.where(F.year("fetched_at") == year)))
+        brought = merge_ops.latest_incoming_entries(normalize.normalize_entries(valid)).collect()
+        counts = {}
+        for r in brought:
+            key = (r.race_date, r.meet_code, r.race_id, r.horse_id)
+            values = tuple(None if c == "final_rank" and (r[c] or 0) < 1 else r[c] for c in columns)
+            kind = 0 if key not in state else 2 if values in state[key] else 1
+            counts.setdefault(r.race_date.replace(day=1), [0, 0, 0])[kind] += 1
+            state[key] = {values}
+        sizes = Counter(key[0].replace(day=1) for key in state)
+        expected += [(version, month, *c, sizes[month]) for month, c in counts.items()]
+    assert report == sorted(expected) and len(years) > 1
+    assert snapshot(spark, wh)[0] == sorted(map(tuple, ingest.ingest_results(spark, tables).collect()), key=repr)
+    stored = {tuple(r) for r in read_table(spark, tables, "race_entries").select("race_date", "meet_code", "race_id", "horse_id").collect()}
+    assert {tuple(r)[:4] for r in ingest.merged_entries(spark, wh, 0).collect()} == stored
 
 
 def test_refreshes_report_their_row_counts(spark):
