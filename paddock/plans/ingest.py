@@ -297,13 +297,16 @@ def load_versions(spark: SparkSession, tables_dir: str, warehouse: str | None =
     wh = warehouse or new_output_dir(spark, "warehouse")
     seed_warehouse(spark, tables_dir, wh)
     pages = _result_pages(spark, tables_dir)
+    items = normalize.typed_items(normalize.result_items(pages))
+    items = reuse(items.where("_valid").drop("_valid"))
     reports = []
     for (year,) in pages.select(F.year("fetched_at").alias("year")).distinct().orderBy("year").collect():
         before = max(versions(spark, wh))
-        items = normalize.typed_items(normalize.result_items(pages.where(F.year("fetched_at") == year)))
-        valid = reuse(items.where("_valid").drop("_valid"))
+        valid = items.where(F.year("fetched_at") == year)
         brought = merge_facts(spark, valid, normalize.normalize_entries(valid), wh, run_time)
         months = [r[0] for r in brought.select(month_of()).distinct().collect()]
+        if max(versions(spark, wh)) == before:
+            add_version(spark, wh, {})  # a load without valid items is a version too
         if months:
             states = [read_version(spark, wh, "race_entries", version, months) for version in (before, None)]
             reports.append(reuse(ingest.load_report(*states, brought).select(F.lit(before + 1).alias("version"), "*")))
