@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock import RK, RUNNER_KEY
+from paddock.sources.tables import nan_to_null
 
 
 
@@ -115,23 +116,26 @@ RACING_COLUMNS = [
 ]
 
 
-def racing_features(rows: DataFrame) -> DataFrame:
+def racing_features(rows: DataFrame, scaled: bool = True) -> DataFrame:
     """Add every within-field and composite racing column to analysis rows with smoothed rates.
 
     The field windows share one partitioning by race key. The practical score
     divides by the largest speed score of the whole input: a one-row global
     aggregate over row-level columns (so it needs no field window), joined
-    back as a broadcast of that single row.
+    back as a broadcast of that single row. Without ``scaled`` that aggregate,
+    which plans the input a second time, is left out; jobs that don't return the score do so.
     """
     speed = F.col("prev_3_avg_speed_mps")
     rows = rows.withColumns(practical_columns())
     rows = rows.withColumn("speed_competitiveness",
                            F.when(speed > 0, speed * (1 + F.col("distance_performance_score"))).otherwise(0.0))
-    best = rows.agg(F.max("speed_competitiveness").alias("_best_speed"))
     out = rows.select("*", *zscore_columns(), *field_ranks_columns(), time_advantage_column())
     out = out.withColumns(composite_columns())
     out = out.withColumn("championship_probability", championship_probability())
-    out = out.crossJoin(F.broadcast(best))
+    if scaled:
+        out = out.crossJoin(F.broadcast(rows.agg(F.max("speed_competitiveness").alias("_best_speed"))))
+    else:
+        out = out.withColumn("_best_speed", F.lit(1.0))
     out = out.withColumn(
         "practical_racing_score",
         F.when(F.col("time_advantage_score").isNotNull(),
@@ -147,6 +151,32 @@ def racing_features(rows: DataFrame) -> DataFrame:
     return out
 
 
+def speed_figures(entries: DataFrame, races: DataFrame) -> DataFrame:
+    """Finishing times made comparable: 100 is an average run for the track, the distance and the day.
+
+    A time is first set against the median of its track and distance, then
+    against how slow that whole day was at the track. Medians are exact: times
+    are counted by value before they are put in order, so a group is as large
+    as its distinct values. Later races shape the medians, so these figures
+    describe past runs and must not train a model.
+    """
+    time = F.when(F.col("finish_time") > 0, -nan_to_null("finish_time"))
+    newest = entries.groupBy(*RUNNER_KEY).agg(F.max(F.struct("updated_at", time.alias("behind"))).alias("_v"))
+    distance = races.groupBy(*RK).agg(F.max("race_distance").alias("race_distance"))
+    runs = newest.select(*RUNNER_KEY, (-F.col("_v.behind")).alias("finish_time")).where("finish_time is not null") \
+        .join(distance.where("race_distance > 0"), RK)
+
+    def median(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+        counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_n"))
+        return counted.groupBy(*keys).agg(F.percentile(value, F.lit(0.5), F.col("_n")).alias(name))
+    track = ["meet_code", "race_distance"]
+    runs = runs.join(median(runs, track, "finish_time", "standard_time"), track)
+    runs = runs.withColumn("_ratio", F.col("finish_time") / F.col("standard_time"))
+    runs = runs.join(median(runs, ["race_date", "meet_code"], "_ratio", "going"), ["race_date", "meet_code"])
+    figure = 100 * F.col("standard_time") * F.col("going") / F.col("finish_time")
+    return runs.select(*RUNNER_KEY, "race_distance", "finish_time", "standard_time", "going", figure.alias("speed_figure"))
+
+
 def racing_feature_table(rows: DataFrame) -> DataFrame:
     """Key columns and the racing feature columns only."""
     return racing_features(rows).select(*RUNNER_KEY, *RACING_COLUMNS)

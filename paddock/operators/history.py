@@ -105,6 +105,54 @@ def _running_counts() -> dict:
     }
 
 
+def _in_order(cond, *fields):
+    """The qualifying starts of a group sorted by track and race number."""
+    return F.sort_array(F.collect_list(F.when(cond, F.struct("meet_code", "race_id", *fields))))
+
+
+def _latest_before(rows: DataFrame, partition: list[str], cond, k: int, *fields) -> DataFrame:
+    """Per partition and day, ``_latest``: the last ``k`` qualifying starts of earlier days."""
+    days = rows.groupBy(*partition, _DAY).agg(_in_order(cond, *fields).alias("_list"))
+    state = _state_rows(_rolling_days(days, partition, "_list", k, "latest"), partition, ["latest"])
+    carried = _with_carried(days.drop("_list"), {"_held": state}, partition, [])
+    return carried.select(*partition, _DAY, F.col("_held.latest").alias("_latest"))
+
+
+def _timed():
+    """A start with a time and a known distance."""
+    return (F.col("finish_time") > 0) & F.col("race_distance").isNotNull()
+
+
+def _speed_columns(speeds) -> list:
+    p3, p5 = _mean(_last(speeds, 3)), _mean(speeds)
+    return [p3.alias("prev_3_avg_speed_mps"), p5.alias("prev_5_avg_speed_mps"), (p3 - p5).alias("speed_improvement_trend")]
+
+
+def recent_rank(runners: DataFrame) -> DataFrame:
+    """Mean rank over each runner's five latest ranked starts of earlier days; reads no races."""
+    rows = runners.select(*RUNNER_KEY, "final_rank", F.unix_date("race_date").alias(_DAY))
+    latest = _latest_before(rows, ["horse_id"], F.col("final_rank").isNotNull(), 5, "final_rank")
+    mean = F.coalesce(_mean("_latest", "final_rank"), F.lit(NO_RANK_MEAN))
+    return rows.join(latest, ["horse_id", _DAY], "left").select(*RUNNER_KEY, mean.alias("prev_5_avg_rank"))
+
+
+def speed_form(runners: DataFrame) -> DataFrame:
+    """Mean speed over each runner's latest three and five timed starts of earlier days, and their difference."""
+    rows = runners.select(*RUNNER_KEY, "race_distance", "finish_time", F.unix_date("race_date").alias(_DAY))
+    speed = (F.col("race_distance") / F.col("finish_time")).alias("speed")
+    latest = _latest_before(rows, ["horse_id"], _timed(), 5, speed)
+    return rows.join(latest, ["horse_id", _DAY], "left").select(*RUNNER_KEY, *_speed_columns(F.col("_latest")["speed"]))
+
+
+def distance_form(runners: DataFrame) -> DataFrame:
+    """Mean time of each runner's latest three timed starts of earlier days at its race's distance."""
+    rows = runners.select(*RUNNER_KEY, "race_distance", "finish_time", F.unix_date("race_date").alias(_DAY))
+    partition = ["horse_id", "race_distance"]
+    latest = _latest_before(rows.where(F.col("race_distance").isNotNull()), partition, _timed(), 3, "finish_time")
+    return rows.join(latest, [*partition, _DAY], "left").select(
+        *RUNNER_KEY, _mean("_latest", "finish_time").alias("prev_3_avg_time_same_distance"))
+
+
 def career_history(runners: DataFrame, columns: list[str]) -> DataFrame:
     """Runner keys with the wanted counts and mean rank of earlier days; needs no races and no lists of starts."""
     days = runners.groupBy("horse_id", F.unix_date("race_date").alias(_DAY)).agg(*_day_counts())
@@ -133,17 +181,11 @@ def horse_history(runners: DataFrame, wanted: Column | None = None) -> DataFrame
     if wanted is not None:
         rows = rows.where(wanted)
         past = past.join(rows.select("horse_id").distinct(), "horse_id", "left_semi")
-    timed = (F.col("finish_time") > 0) & F.col("race_distance").isNotNull()
     speed = F.col("race_distance") / F.col("finish_time")
-
-    def in_order(cond, *fields):
-        # The day's qualifying starts sorted by track and race number.
-        return F.sort_array(F.collect_list(F.when(cond, F.struct("meet_code", "race_id", *fields))))
-
     days = past.groupBy("horse_id", _DAY).agg(
         *_day_counts(),
-        in_order(rank.isNotNull(), "race_distance", "final_rank").alias("_ranked"),
-        in_order(timed, speed.alias("speed")).alias("_speeds"),
+        _in_order(rank.isNotNull(), "race_distance", "final_rank").alias("_ranked"),
+        _in_order(_timed(), speed.alias("speed")).alias("_speeds"),
     )
     days = reuse(days)
     rank_state = _state_rows(_rolling_days(days, ["horse_id"], "_ranked", 10, "last10"), ["horse_id"], ["last10"])
@@ -154,12 +196,11 @@ def horse_history(runners: DataFrame, wanted: Column | None = None) -> DataFrame
                          list(running.items()))
     last10 = F.col("_rank_state.last10")
     last5_speed = F.col("_speed_state.last5.speed")
-    p3, p5 = _mean(_last(last5_speed, 3)), _mean(last5_speed)
     days = days.select(
         "horse_id", _DAY, *running,
         F.coalesce(_mean(_last(last10, 5), "final_rank"), F.lit(NO_RANK_MEAN)).alias("prev_5_avg_rank"),
         last10.alias("_last10"),
-        p3.alias("prev_3_avg_speed_mps"), p5.alias("prev_5_avg_speed_mps"), (p3 - p5).alias("speed_improvement_trend"),
+        *_speed_columns(last5_speed),
     )
 
     out = rows.join(days, ["horse_id", _DAY], "left")
@@ -170,13 +211,9 @@ def horse_history(runners: DataFrame, wanted: Column | None = None) -> DataFrame
         "avg_rank_at_distance": F.coalesce(_mean(same_distance, "final_rank"), F.lit(NO_RANK_MEAN)),
     }).drop("_last10")
 
-    dist_days = past.where(F.col("race_distance").isNotNull()).groupBy("horse_id", "race_distance", _DAY).agg(
-        in_order(timed, "finish_time").alias("_times"))
     partition = ["horse_id", "race_distance"]
-    time_state = _state_rows(_rolling_days(dist_days, partition, "_times", 3, "last3"), partition, ["last3"])
-    dist_days = _with_carried(dist_days, {"_time_state": time_state}, partition, [])
-    dist_days = dist_days.select("horse_id", "race_distance", _DAY,
-                                 _mean("_time_state.last3", "finish_time").alias("prev_3_avg_time_same_distance"))
+    dist_days = _latest_before(past.where(F.col("race_distance").isNotNull()), partition, _timed(), 3, "finish_time")
+    dist_days = dist_days.select(*partition, _DAY, _mean("_latest", "finish_time").alias("prev_3_avg_time_same_distance"))
     out = out.join(dist_days, ["horse_id", "race_distance", _DAY], "left")
     return out.drop(_DAY)
 

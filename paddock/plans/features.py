@@ -19,10 +19,6 @@ def _runners_with_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_runners(spark, tables_dir).join(races, RK, "left")
 
 
-def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.horse_history(_runners_with_race(spark, tables_dir))
-
-
 def _career(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return history.career_history(load_runners(spark, tables_dir), list(columns))
 
@@ -35,7 +31,7 @@ def career_counts(spark: SparkSession, tables_dir: str, min_starts: int = 3) ->
 
 def recent_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rank over each runner's five latest earlier ranked starts."""
-    return _history(spark, tables_dir).select(*RUNNER_KEY, "prev_5_avg_rank")
+    return history.recent_rank(load_runners(spark, tables_dir))
 
 
 def career_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +41,12 @@ def career_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speed_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent average speed over the latest three and five earlier timed starts."""
-    return _history(spark, tables_dir).select(
-        *RUNNER_KEY, "prev_3_avg_speed_mps", "prev_5_avg_speed_mps", "speed_improvement_trend")
+    return history.speed_form(_runners_with_race(spark, tables_dir))
 
 
 def distance_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average time over the latest three earlier timed starts at the same distance."""
-    return _history(spark, tables_dir).select(*RUNNER_KEY, "prev_3_avg_time_same_distance")
+    return history.distance_form(_runners_with_race(spark, tables_dir))
 
 
 def year_form(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +129,7 @@ def time_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def composite_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dominance, consistency, distance fitness, synergy, momentum and championship scores."""
-    return field.racing_features(_rated(spark, tables_dir)).select(
+    return field.racing_features(_rated(spark, tables_dir), scaled=False).select(
         *RUNNER_KEY, "dominance_score", "consistency_score", "distance_fitness", "jockey_horse_synergy",
         "momentum", "championship_probability")
 
@@ -147,10 +142,15 @@ def practical_racing_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def championship_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-field rank of the championship score, with top-three and favourite flags."""
-    return field.racing_features(_rated(spark, tables_dir)).select(
+    return field.racing_features(_rated(spark, tables_dir), scaled=False).select(
         *RUNNER_KEY, "championship_rank", "is_top_candidate", "is_clear_favorite")
 
 
+def speed_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past finishing times made comparable across tracks, distances and fast or slow days."""
+    return field.speed_figures(read_table(spark, tables_dir, "race_entries"), read_table(spark, tables_dir, "races"))
+
+
 def latest_card(spark: SparkSession, tables_dir: str) -> str | None:
     """The latest day with a runner whose race and horse are stored."""
     rows = read_table(spark, tables_dir, "race_entries").join(read_table(spark, tables_dir, "races").select(*RK), RK, "left_semi")

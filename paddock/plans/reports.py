@@ -63,7 +63,7 @@ def null_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing share per feature group over analysis rows with racing features."""
     rows = field.smoothed_rates(analysis_rows(spark, tables_dir))
-    rows = field.racing_features(rows)
+    rows = field.racing_features(rows, scaled=False)  # no value is missing for want of scaling
     return profile.null_by_group(rows)
 
 
