@@ -48,7 +48,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         F.floor(leading * segments / 2**32).cast("long").alias("segment"), "run", "digest", "bare_bytes", "best.*", "copies")
     runs = (rows.agg(F.max("run")).first()[0] or 0) + 1
     while runs > 1:
-        level = level.withColumn("run", F.floor(F.col("run") / FAN).cast("long")).groupBy("segment", "run")
+        level = level.withColumns({"part": F.col("run"), "run": F.floor(F.col("run") / FAN).cast("long")}).groupBy("segment", "run")
         level = level.applyInArrow(_merge_runs, _ENTRY)
         runs = -(-runs // FAN)
     best = level.select("digest", F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"),
@@ -63,13 +63,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def _merge_runs(table: pa.Table) -> pa.Table:
     """Merge up to eight sorted runs; entries with one digest become the best of them."""
     entries = zip(*(table.column(c).to_pylist() for c in (
-        "digest", "shorter", "anonymous", "doc_id", "row", "bare_bytes", "copies")), strict=True)
+        "digest", "shorter", "anonymous", "doc_id", "row", "bare_bytes", "copies", "part")), strict=True)
     def key(e: tuple) -> tuple:
         return e[0], e[1], e[2], e[3] or 0, e[4]
 
     runs: dict[int, list] = {}
     for entry in entries:
-        runs.setdefault(entry[4] >> 33, []).append(entry)  # a row number starts with its partition
+        runs.setdefault(entry[7], []).append(entry)
     for run in runs.values():
         run.sort(key=key)
     out = []

@@ -91,48 +91,54 @@ def binomial_tail(hits: Column, trials: Column, chance: float) -> Column:
 
 
 def certified_cutoffs(signals: DataFrame, labels: DataFrame, most_lost: float = 0.05, doubt: float = 0.05) -> DataFrame:
-    """Lowest cutoff per language and signal that provably turns away few good documents.
+    """One rule per language, a cutoff for each useful signal, that provably turns away few good documents.
 
-    One half of the labelled documents proposes: cutoffs above which most
-    documents are bad. The other half tests each proposal with an exact
-    binomial bound. All signals of a language together lose at most
-    ``most_lost`` of its good documents, with at most ``doubt`` chance that any
-    of these statements is wrong (both are divided by the number of signals or
-    of tests). A language with too few labels gets no cutoff. Documents without
-    a language are one group of their own.
+    One half of the labelled documents chooses the rule: for every signal the
+    lowest cutoff above which most documents are bad and hardly a good one is
+    lost. The other half tests that whole rule once, with an exact binomial
+    bound: it loses at most ``most_lost`` of the language's good documents,
+    with at most ``doubt`` chance that this is wrong for any language (the
+    doubt is divided by their number). A language whose labels can't prove it
+    gets no rule. Documents without a language are one group of their own.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); of repeated labels the
-    lowest counts. Returns lang and one column per signal, null for no cutoff.
+    lowest counts. Returns _lang and one cutoff per signal, null for none.
     """
     labels = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("_labelled")).agg(F.min("quality").alias("quality"))
     judged = signals.join(labels, F.col("doc_id") == F.col("_labelled")).withColumn("tests", crc_rest(F.col("doc_id"), 2) == 1)
     shares = F.explode(F.array(*(F.struct(F.lit(n).alias("signal"), F.expr(e).alias("share")) for n, e in SIGNALS.items())))
-    cut = F.explode(F.array(*map(F.lit, CUTOFFS)))
-    count = {f"{half}_{name}": F.count_if(F.expr(f"{'tests' if half == 'test' else 'not tests'} and {rule}"))
-             for half in ("own", "test") for name, rule in {"bad": "quality = 0 and over", "good": "quality = 1 and over", "all_good": "quality = 1"}.items()}
-    found = judged.select("lang", "quality", "tests", shares.alias("s")).select("lang", "quality", "tests", "s.*", cut.alias("cutoff"))
-    found = found.withColumn("over", F.col("share") > F.col("cutoff")).groupBy("lang", "signal", "cutoff").agg(*(c.alias(n) for n, c in count.items()))
-    proposed = found.where("own_bad > own_good")
-    tests = proposed.agg(F.greatest(F.count("*"), F.lit(1)).alias("n_tests"))
-    chance = binomial_tail(F.col("test_good"), F.col("test_all_good"), most_lost / len(SIGNALS))
-    passed = proposed.crossJoin(F.broadcast(tests)).where(chance <= doubt / F.col("n_tests"))
-    return passed.groupBy("lang").pivot("signal", list(SIGNALS)).agg(F.min("cutoff"))
+    own = judged.where("not tests").select(F.col("lang").alias("_lang"), "quality", shares.alias("s")).select(
+        "_lang", "quality", "s.*", F.explode(F.array(*map(F.lit, CUTOFFS))).alias("cutoff"))
+    counts = own.groupBy("_lang", "signal", "cutoff").agg(
+        F.count_if(F.expr("quality = 0 and share > cutoff")).alias("bad"), F.count_if(F.expr("quality = 1 and share > cutoff")).alias("good"),
+        F.count_if(F.expr("quality = 1")).alias("all_good"))
+    useful = counts.where((F.col("bad") > F.col("good")) & (F.col("good") <= F.col("all_good") * (most_lost / 2 / len(SIGNALS))))
+    rules = useful.groupBy("_lang").pivot("signal", list(SIGNALS)).agg(F.min("cutoff")).withColumnsRenamed({n: f"{n}_cutoff" for n in SIGNALS})
+    tested = judged.where("tests and quality = 1").join(rules, F.col("lang").eqNullSafe(F.col("_lang"))).groupBy("_lang").agg(
+        F.count_if(_over()).alias("lost"), F.count("*").alias("good"))
+    number = rules.agg(F.greatest(F.count("*"), F.lit(1)).alias("languages"))
+    proven = tested.crossJoin(F.broadcast(number)).where(binomial_tail(F.col("lost"), F.col("good"), most_lost) <= doubt / F.col("languages"))
+    return rules.join(proven.select(F.col("_lang").alias("_proven")), F.col("_lang").eqNullSafe(F.col("_proven")), "left_semi")
+
+
+def _over() -> Column:
+    """Whether any signal is over its cutoff."""
+    over = F.lit(False)
+    for name, share in SIGNALS.items():
+        over = over | F.coalesce(F.expr(share) > F.col(f"{name}_cutoff"), F.lit(False))
+    return over
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Signals of every document, whether it fails the fixed rules, and whether it is kept.
 
     base_failed: fewer than 20 words, or over 30 % of them in repeated runs.
-    Other documents are kept unless a signal is over the certified cutoff of
-    their language. Returns one row per row of ``docs``.
+    Other documents are kept unless a signal is over its cutoff in the proven
+    rule of their language. Returns one row per row of ``docs``.
     """
     folder = shared_folder(docs.sparkSession)
     signals = written(text_signals(docs), folder, "signals")
-    cutoffs = certified_cutoffs(signals, labels)
-    cutoffs = written(cutoffs.select(F.col("lang").alias("_lang"), *(F.col(n).alias(f"{n}_cutoff") for n in SIGNALS)), folder, "cutoffs")
-    over = F.lit(False)
-    for name, share in SIGNALS.items():
-        over = over | F.coalesce(F.expr(share) > F.col(f"{name}_cutoff"), F.lit(False))
+    cutoffs = written(certified_cutoffs(signals, labels), folder, "cutoffs")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return signals.join(cutoffs, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~over).alias("kept"))
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & ~_over()).alias("kept"))

@@ -4,9 +4,11 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from corpus import SCHEMA, rows
 
+from paddock.llm import dedup
 from paddock.llm.dedup import drop_exact_copies, exact_copies
 from paddock.llm.jaccard import drop_near_duplicates, near_duplicates
 from paddock.llm.repeats import remove_repeats
@@ -85,3 +87,18 @@ def test_repeated_passages_of_rows_that_share_an_id(spark):
     got = remove_repeats(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")).collect()
     wanted = [(i, len(t), 60 if i > 1 and "p0" in t else 0, " ".join(w for w in t if i == 1 or w not in passage)) for i, t in texts]
     assert sorted(map(tuple, got)) == sorted(wanted)
+
+
+def test_every_round_merges_few_runs(monkeypatch):
+    widths, merge = [], dedup.merge
+    monkeypatch.setattr(dedup, "merge", lambda *runs, key: widths.append(len(runs)) or merge(*runs, key=key))
+    level = [(digest, run, run << 33) for digest in (b"a", b"b") for run in range(70)]
+    while len({run for _, run, _ in level}) > 1:
+        merged = []
+        for group in {run // dedup.FAN for _, run, _ in level}:
+            digest, part, row = map(list, zip(*[e for e in level if e[1] // dedup.FAN == group]))
+            same = dict.fromkeys(("segment", "shorter", "bare_bytes", "copies"), [1] * len(row))
+            table = pa.table({"run": [group] * len(row), "part": part, "digest": digest, "doc_id": row, "row": row, "anonymous": [False] * len(row), **same})
+            merged += [(r["digest"], group, r["row"]) for r in dedup._merge_runs(table).to_pylist()]
+        level = merged
+    assert max(widths) == dedup.FAN and sorted(level) == [(b"a", 0, 0), (b"b", 0, 0)]

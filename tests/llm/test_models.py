@@ -92,7 +92,7 @@ def test_certified_cutoffs_reject_symbols_but_not_good_texts(spark):
     docs = spark.createDataFrame([(i, marked if i % 5 == 0 else plain, "aa") for i in range(6000)], "doc_id long, text string, lang string")
     labels = docs.where("doc_id < 5500").select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
     assert {(r.kept, r.n_symbols > 0) for r in quality_rules(docs, labels).collect()} == {(True, False), (False, True)}
-    few = quality_rules(docs, labels.where("doc_id < 200"))  # too few labels prove nothing
+    few = quality_rules(docs, labels.where("doc_id < 60"))  # too few labels prove nothing
     assert few.where("not kept").count() == 0
 
 
