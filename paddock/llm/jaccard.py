@@ -79,14 +79,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     Shingles are ordered from rare to common. Linked sets must share one of
     their first few shingles (the prefix), and at places that leave enough
     shingles behind. So documents with the same prefix and set size collapse
-    into one group, groups are matched by shared prefix shingles, and matched
-    groups are expanded to their distinct sets, which are compared in full.
+    into one prefix group. Pairs of prefix groups that share a prefix shingle
+    are filtered by size and place, and only those left are expanded to their
+    distinct sets, which are compared in full.
 
-    As only connected groups are asked for, each list of sets that share a
-    shingle is first compared with its most central member. Only pairs that are
-    still in different groups are then compared one by one, which keeps a group
-    of many near copies from growing into all its pairs; no link between two
-    groups can be missed.
+    As only connected documents are asked for, the sets of each prefix group are
+    first compared with one set of the most central group that shares a shingle
+    with theirs, and with one of their own group. Only pairs that are still
+    unconnected are then compared one by one, which keeps many near copies from
+    growing into all their pairs; no link between two components can be missed.
 
     Returns doc_id, n_shingles, component_id.
     """
@@ -133,32 +134,40 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     signed = written(docs.mapInArrow(sign, "doc_id long, n long, set_a long, set_b long, prefix_group long"), folder, "signed")
     sets = written(signed.where("n > 0 and doc_id is not null").groupBy("n", "set_a", "set_b", "prefix_group").agg(
         F.min("doc_id").alias("id")), folder, "sets")
+    groups = sets.groupBy("prefix_group").agg(F.first("n").alias("n"), F.min("id").alias("lead"))
     shared = docs.mapInArrow(entries, PACKED).groupBy("bucket").applyInArrow(match, "shingle long, prefix_group long, place long")
-    within = sets.groupBy("prefix_group").agg(F.count("*").alias("members")).where("members > 1").select(
-        (-F.abs("prefix_group") - 1).alias("shingle"), "prefix_group", F.lit(0).cast("long").alias("place"))
-    lists = written(shared.unionByName(within).join(sets.select("prefix_group", "id", "n"), "prefix_group").select(
-        "shingle", "id", "n", "place"), folder, "lists")
+    lists = written(shared.join(groups, "prefix_group"), folder, "lists")
 
-    centre = lists.groupBy("shingle").agg(F.min(F.struct("place", "id", "n")).alias("other"))
-    near = lists.join(centre, "shingle").where(F.col("id") != F.col("other.id")).where(
+    centre = lists.groupBy("shingle").agg(F.min(F.struct("place", "lead", "n", "prefix_group")).alias("other"))
+    near = lists.join(centre, "shingle").where(F.col("prefix_group") != F.col("other.prefix_group")).where(
         _can_link(F.col("n"), F.col("place"), F.col("other.n"), F.col("other.place"), percent))
-    first = written(near.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct(), folder, "central")
+    near = near.select("prefix_group", F.col("other.lead").alias("lead")).unionByName(groups.select("prefix_group", "lead")).distinct()
+    near = near.join(sets.select("prefix_group", "id"), "prefix_group").where("id != lead")
+    first = written(near.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct(), folder, "central")
     texts = written(_texts_of(docs, first), folder, "texts")
     links = written(_linked(first, texts, percent, size), folder, "central-links")
-    groups = components(links, folder, "central")
+    found = components(links, folder, "central")
 
-    labelled = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_lists = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = written(sets.select("prefix_group", "id").join(found, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), folder, "members")
+    spread = members.groupBy("prefix_group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    labelled = lists.join(spread, "prefix_group")
+    open_lists = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most")
     labelled = written(labelled.join(open_lists.select("shingle"), "shingle"), folder, "open")
-    a, b = (labelled.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "place", "component"))) for side in "ab")
-    across = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("component_a") < F.col("component_b")) & _can_link(
+    a, b = (labelled.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("prefix_group", "n", "place", "low", "high"))) for side in "ab")
+    pairs = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("prefix_group_a") < F.col("prefix_group_b")) & (
+        F.least("low_a", "low_b") != F.greatest("high_a", "high_b")) & _can_link(
         F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent))
+    within = spread.where("low != high").select(F.col("prefix_group").alias("prefix_group_a"), F.col("prefix_group").alias("prefix_group_b"))
+    pairs = pairs.select("prefix_group_a", "prefix_group_b").distinct().unionByName(within)
+    a, b = (members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in "ab")
+    across = pairs.join(a, "prefix_group_a").join(b, "prefix_group_b").where("component_a != component_b")
     across = across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     across = written(across.join(first, ["a", "b"], "left_anti"), folder, "across")
     more = _linked(across, written(_texts_of(docs, across), folder, "more-texts"), percent, size)
-    groups = components(links.unionByName(more), folder, "all")
+    found = components(links.unionByName(more), folder, "all")
 
-    named = sets.join(groups, "id", "left").select("n", "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
+    named = sets.join(found, "id", "left").select("n", "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     return signed.join(named, ["n", "set_a", "set_b"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 

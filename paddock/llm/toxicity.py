@@ -18,12 +18,21 @@ MOST_TRAINED = 16_000
 LONGEST_TRAINED = 100_000
 MOST_WORDS = 1_000
 FAIRNESS = 100.0
-#: Terms that stand in for each other in neutral sentences.
+#: Terms that stand in for each other in neutral sentences: English, German, French, Spanish.
 GROUP_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("gay", "lesbian", "straight", "transgender"),
     ("black", "white", "asian", "latino", "indigenous"), ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"), ("immigrants", "refugees", "natives"),
     ("disabled", "deaf", "blind"), ("old", "young"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("schwule", "lesben", "heterosexuelle"),
+    ("schwarze", "weiße", "asiaten"), ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("einwanderer", "flüchtlinge", "einheimische"), ("behinderte", "gehörlose", "blinde"), ("alte", "junge"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("gays", "lesbiennes", "hétérosexuels"),
+    ("noirs", "blancs", "asiatiques"), ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("immigrés", "réfugiés", "autochtones"), ("handicapés", "sourds", "aveugles"), ("vieux", "jeunes"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("gais", "lesbianas", "heterosexuales"),
+    ("negros", "blancos", "asiáticos"), ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("inmigrantes", "refugiados", "nativos"), ("discapacitados", "sordos", "ciegos"), ("viejos", "jóvenes"),
 )
 
 
