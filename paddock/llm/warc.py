@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from paddock.llm.tables import shared_folder, ship_package, shuffle_partitions, written
 
-PAGES_PER_FILE = 2000
+#: Largest payload in bytes and records per file: no file holds much more than 128 MB, but for single larger pages.
+FILE_SIZES = ((1 << 16, 2000), (1 << 20, 128), (1 << 24, 8), (1 << 62, 1))
 _CRLF = "\r\n"
 _CAPTURE = ("url_key string, captured_at string, page_id long, url string, record_type string, payload_bytes long, "
             "payload_digest string, refers_to long, block string, file string, offset long, length long")
@@ -29,8 +30,10 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes: int = 0) -> None:
-    """Write one WARC 1.1 record per row of ``pages`` (page_id, url, html) into files of at most 2,000 records.
+    """Write one WARC 1.1 record per row of ``pages`` (page_id, url, html) into files.
 
+    Pages of like size share files, fewer of them the larger they are, so that
+    each file can be read whole.
     Of records with equal payloads of at least ``least_bytes`` bytes, the one
     with the largest page_id is a response and the others revisit it; a revisit
     has the response's HTTP header but no payload. Rows that repeat that
@@ -66,7 +69,12 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes:
         F.when(revisit, f"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{_CRLF}").otherwise(""),
         F.lit(f"Content-Type: application/http; msgtype=response{_CRLF}"),
         header("Content-Length", F.octet_length(block).cast("string")), F.lit(_CRLF), block)
-    rows.select(record.alias("value")).write.option("lineSep", _CRLF * 2).option("maxRecordsPerFile", PAGES_PER_FILE).text(folder)
+    largest, least = sizes.agg(F.max("bytes")).first()[0] or 0, 0
+    for most, records in FILE_SIZES:
+        if not least or largest >= least:
+            part = rows.where(F.col("bytes").between(least, most - 1)).select(record.alias("value"))
+            part.write.mode("append").option("lineSep", _CRLF * 2).option("maxRecordsPerFile", records).text(folder)
+        least = most
 
 
 def url_key(url: str) -> str:
@@ -77,8 +85,8 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (slash + path or "/") if host else ""
 
 
-def parse_archive(content: bytes, file: str) -> Iterator[tuple]:
-    """Captures of an archive in file order; each record's length header says where the next one starts."""
+def parse_archive(content: bytes, file: str, payloads: bool = True) -> Iterator[tuple]:
+    """Captures of an archive in file order, with their text if ``payloads``; each record's length header says where the next one starts."""
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
@@ -95,7 +103,7 @@ def parse_archive(content: bytes, file: str) -> Iterator[tuple]:
         page, first = (re.fullmatch(r"<urn:page:(-?\d+)>", head.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To"))
         url = head.get("WARC-Target-URI")
         yield (url_key(url or ""), re.sub(r"\D", "", head["WARC-Date"])[:14], int(page[1]) if page else None, url, head["WARC-Type"], held, digest,
-               int(first[1]) if first else None, payload.decode() if head["WARC-Type"] == "response" else None, file, at, start + size + 4 - at)
+               int(first[1]) if first else None, payload.decode() if payloads and head["WARC-Type"] == "response" else None, file, at, start + size + 4 - at)
         at = start + size + 4
 
 
@@ -109,9 +117,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                found = sorted(parse_archive(content.as_py(), path.as_py()), key=_order)
+                found = sorted(parse_archive(content.as_py(), path.as_py(), payloads), key=_order)
                 for a in range(0, len(found), 500):
-                    yield _captures(found[a : a + 500], payloads)
+                    yield _captures(found[a : a + 500])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     return files.mapInArrow(parse, _CAPTURE)
@@ -121,10 +129,8 @@ def _order(capture: tuple) -> tuple:
     return tuple(capture[i] for i in _KEY)
 
 
-def _captures(rows: list[tuple], payloads: bool = True) -> pa.RecordBatch:
+def _captures(rows: list[tuple]) -> pa.RecordBatch:
     columns = [list(c) for c in zip(*rows, strict=True)]
-    if not payloads:
-        columns[_FIELDS.index("block")] = [None] * len(rows)
     types = [pa.int64() if part.endswith("long") else pa.string() for part in _CAPTURE.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=_FIELDS)
 

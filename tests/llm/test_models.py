@@ -118,9 +118,12 @@ def test_mix_meets_targets(spark):
 def test_archives_round_trip(spark):
     pages = [(i, f"http://www.h{i % 3}.example.org/{i % 7}?q={i}", f"<p>page {i % 9} é\r\n\r\nWARC/1.1\r\n</p>") for i in range(40)]
     pages += [(100, None, None), (101, "https://a b.example\n.org/x#top", ""), (102, "x", "last")]
+    pages += [(200 + i, "big", f"{i}" * 70_000) for i in range(3)] + [(300, "huge", "é" * 600_000)]
     folder = shared_folder(spark)
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4), folder, "2025-01-01T00:00:00Z")
     got = capture_histories(read_archives(spark, folder, payloads=True)).collect()
+    assert all(r.block is None for r in read_archives(spark, folder).collect())
+    assert not {r.file for r in got if r.payload_bytes >= 1 << 16} & {r.file for r in got if r.payload_bytes < 1 << 16}
     newest = {}
     for i, _, html in pages:
         newest[html or ""] = max(i, newest.get(html or "", i))
