@@ -106,6 +106,11 @@ def analysis_rows(runners: DataFrame, races: DataFrame, horses: DataFrame, wante
                       *label_columns(), *HISTORY_COLUMNS)
 
 
+def known_runners(entries: DataFrame, races: DataFrame, horses: DataFrame) -> DataFrame:
+    """Runners whose race and horse are stored."""
+    return entries.join(races.select(*RK), RK, "left_semi").join(horses.select("horse_id"), "horse_id", "left_semi")
+
+
 def card_rows(star: DataFrame, card_date: str, meet_code: str | None = None,
               race_no: int | None = None) -> DataFrame:
     """One race day's star-join rows, optionally one track and one race number.

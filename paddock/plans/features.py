@@ -153,8 +153,7 @@ def speed_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_card(spark: SparkSession, tables_dir: str) -> str | None:
     """The latest day with a runner whose race and horse are stored."""
-    rows = read_table(spark, tables_dir, "race_entries").join(read_table(spark, tables_dir, "races").select(*RK), RK, "left_semi")
-    return latest_day(rows.join(read_table(spark, tables_dir, "horses").select("horse_id"), "horse_id", "left_semi"))
+    return latest_day(analysis.known_runners(*(read_table(spark, tables_dir, name) for name in ("race_entries", "races", "horses"))))
 
 
 def card_scan(spark: SparkSession, tables_dir: str, card_date: str | None = None, meet_code: str | None = None,

@@ -34,7 +34,7 @@ RACE_SOURCE = (StructType().add("fetched_at", "timestamp_ntz").add("feed", "stri
 
 # Parsing jobs over landed pages.
 
-def _result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "result_pages")
 
 
@@ -43,18 +43,18 @@ def _profile_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.valid_items(normalize.result_items(_result_pages(spark, tables_dir)))
+    return normalize.valid_items(normalize.result_items(landed_results(spark, tables_dir)))
 
 
 def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed result page unwrapped to one row per item."""
-    return feeds.feed_items(_result_pages(spark, tables_dir))
+    return feeds.feed_items(landed_results(spark, tables_dir))
 
 
 def feed_scan(spark: SparkSession, tables_dir: str, start_date: str = "2025-03-15", end_date: str = "2025-06-10",
               meets: list[int] | None = None, first_page: int = 1, max_pages: int = 1000) -> DataFrame:
     """Landed result pages for chosen tracks, whole months of a date range and a page range."""
-    return feeds.feed_scan(_result_pages(spark, tables_dir), start_date, end_date, meets, first_page, max_pages)
+    return feeds.feed_scan(landed_results(spark, tables_dir), start_date, end_date, meets, first_page, max_pages)
 
 
 def valid_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def ingest_results(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """
     wh = warehouse or new_output_dir(spark, "warehouse")
     seed_warehouse(spark, tables_dir, wh)
-    load_result_pages(spark, _result_pages(spark, tables_dir), wh, run_time)
+    load_result_pages(spark, landed_results(spark, tables_dir), wh, run_time)
     return merged_entries(spark, wh)
 
 
@@ -296,7 +296,7 @@ def load_versions(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """
     wh = warehouse or new_output_dir(spark, "warehouse")
     seed_warehouse(spark, tables_dir, wh)
-    pages = _result_pages(spark, tables_dir)
+    pages = landed_results(spark, tables_dir)
     items = normalize.typed_items(normalize.result_items(pages))
     items = reuse(items.where("_valid").drop("_valid"))
     reports = []
@@ -380,7 +380,7 @@ def refresh_trainers(spark: SparkSession, tables_dir: str, warehouse: str | None
     return _refreshed(spark, warehouse, "trainers", stored, _merged_trainers(_profile_pages(spark, tables_dir), stored)[0])
 
 
-def _card_people(entries: DataFrame) -> DataFrame:
+def card_people(entries: DataFrame) -> DataFrame:
     """Everyone on the latest stored race day, as (kind, id)."""
     day = entries.where(F.col("race_date") == F.lit(latest_day(entries)).cast("date"))
     return reduce(DataFrame.unionByName, [day.select(F.lit(kind).alias("kind"), F.col(key).alias("id")) for kind, key in ingest.PEOPLE_KEYS])
@@ -396,15 +396,23 @@ def refresh_chosen(spark: SparkSession, tables_dir: str, chosen: DataFrame | Non
     readers never see one table refreshed and another not. A record that was
     landed makes its id 'updated' or 'added'; ids without one are 'not_found'.
     """
-    root = masters or new_output_dir(spark, "masters")
+    chosen = card_people(read_table(spark, tables_dir, "race_entries")) if chosen is None else chosen
+    return refresh_masters(spark, tables_dir, chosen, masters or new_output_dir(spark, "masters"), as_of)
+
+
+def refresh_masters(spark: SparkSession, tables_dir: str, chosen: DataFrame, root: str, as_of: str = AS_OF,
+                    stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the masters with the ``chosen`` ones refreshed as the next version under ``root``; what became of each.
+
+    ``stored`` are the masters so far; by default those of the newest version, or else of ``tables_dir``.
+    """
     pages = _profile_pages(spark, tables_dir)
-    chosen = _card_people(read_table(spark, tables_dir, "race_entries")) if chosen is None else chosen
     chosen = reuse(chosen.select("kind", "id").where("id is not null").distinct())
     merges = {"horse": ("horses", "horse_id", "name", partial(_merged_horses, as_of=as_of)),
               "jockey": ("jockeys", "jk_no", "name", _merged_jockeys), "trainer": ("trainers", "trainer_id", "trainer_name", _merged_trainers)}
     written, report = {}, []
     for kind, (table, key, name, merge) in merges.items():
-        held = read_version(spark, root, table)
+        held = stored[table] if stored else read_version(spark, root, table)
         held = read_table(spark, tables_dir, table).drop("updated_at") if held is None else held
         ids = chosen.where(F.col("kind") == kind)
         rows, incoming = merge(pages, held, only=ids)

@@ -501,16 +501,21 @@ def walk_forward(spark: SparkSession, tables_dir: str, start: str = TRAIN_RANGE[
         "auc double, top_pick_win_rate double")
 
 
-def _test_fold(scan: DataFrame, train_end: date, test_end: date) -> tuple[float, float]:
-    """AUC and the share of races won by their most probable runner, for a model of the rows up to ``train_end``."""
-    train = scan.where(F.col("race_date") <= train_end)
+def ensemble_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Win probability ``p`` of ``rows`` by a winner ensemble that learns, codes and scales on ``train`` alone."""
     codes = prepare.fit_codes(train)
-    train, test = (models.with_vector(prepare.apply_codes(rows, codes), prepare.BASIC_FEATURES) for rows in (
-        train, scan.where((F.col("race_date") > train_end) & (F.col("race_date") <= test_end))))
+    train, rows = (models.with_vector(prepare.apply_codes(side, codes), prepare.BASIC_FEATURES) for side in (train, rows))
     train = fit_frame(train)
-    scored = _score_winners(test, *_fit_basic(train, len(prepare.BASIC_FEATURES)))
+    scored = _score_winners(rows, *_fit_basic(train, len(prepare.BASIC_FEATURES)))
     scored = reuse(scored.select(*RUNNER_KEY, "entry_number", "is_winner", F.col("p_ensemble").alias("p")))
     train.unpersist()
+    return scored
+
+
+def _test_fold(scan: DataFrame, train_end: date, test_end: date) -> tuple[float, float]:
+    """AUC and the share of races won by their most probable runner, for a model of the rows up to ``train_end``."""
+    day = F.col("race_date")
+    scored = ensemble_scores(scan.where(day <= train_end), scan.where((day > train_end) & (day <= test_end)))
     auc = evaluate.roc_auc(scored.withColumn("m", F.lit("ensemble")), ["m"]).first()["auc"]
     return auc, picks.top_runner(scored, "p").agg(F.avg("is_winner")).first()[0]
 
@@ -555,7 +560,7 @@ def score_ranking(spark: SparkSession, tables_dir: str, card_date: str | None =
         schema = ("race_date date, meet_code string, race_id int, horse_id string, entry_number int, "
                   "win_score double, score_rank int")
         return spark.createDataFrame([], schema)
-    start, end = _training_range(card_date, start, end)
+    start, end = training_range(card_date, start, end)
     regressors, classes, codes = ranking_models(spark, tables_dir, start, end)
     card = model_rows(spark, tables_dir, card_date).join(card_keys, RUNNER_KEY, "left_semi")
     scored = models.with_vector(prepare.apply_codes(card, codes), models.RANKING_FEATURES)
@@ -618,7 +623,7 @@ def class_accuracy(spark: SparkSession, tables_dir: str, smoothing: float = 1.0)
     return evaluate.class_accuracy(rows, "probs", "actual").select(F.col("rows").cast("bigint"), "class_accuracy")
 
 
-def _training_range(card_date: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> tuple[str, str]:
+def training_range(card_date: str, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]) -> tuple[str, str]:
     """The training dates for a card: the given ones if they end before it, else the year before the card."""
     day = date.fromisoformat(card_date)
     if date.fromisoformat(end) < day:
@@ -639,7 +644,7 @@ def score_card(spark: SparkSession, tables_dir: str, card_date: str | None = Non
     card_date = card_date or latest_card(spark, tables_dir)
     name, meta = "basic", current_meta(spark, tables_dir, "basic")
     if meta is None or meta["saved_for"] >= card_date:
-        start, end = _training_range(card_date)
+        start, end = training_range(card_date)
         name = "basic" if (start, end) == TRAIN_RANGE else _ranged("basic", start, end)
         if current_meta(spark, tables_dir, name) is None:
             train_basic(spark, tables_dir, start, end, model_dir(spark, tables_dir, name))
@@ -651,7 +656,7 @@ def score_precision(spark: SparkSession, tables_dir: str, card_date: str | None
                     meet_code: str | None = None, race_no: int | None = None) -> DataFrame:
     """As ``score_card``, with the precision ensemble, its saved medians for missing values, and its tuned weights and threshold."""
     card_date = card_date or latest_card(spark, tables_dir)
-    start, end = _training_range(card_date)
+    start, end = training_range(card_date)
     path = model_dir(spark, tables_dir, _ranged("precision", start, end))
     if current_meta(spark, tables_dir, _ranged("precision", start, end)) is None:
         train_precision(spark, tables_dir, start, end)

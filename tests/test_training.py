@@ -6,25 +6,10 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from paddock.operators import models
 from paddock.plans import training
 
 
-def smaller(make):
-    """The estimators of ``make``, each with three trees or rounds of depth 3."""
-    def made(*args):
-        found = make(*args)
-        for est in found.values() if isinstance(found, dict) else [found]:
-            est.set(est.maxDepth, 3)
-            est.set(est.maxIter if est.hasParam("maxIter") else est.numTrees, 3)
-        return found
-    return made
-
-
-@pytest.fixture(autouse=True)
-def small_models(monkeypatch):
-    for name in ("basic_estimators", "precision_estimators", "rank_regressors", "class_forest"):
-        monkeypatch.setattr(models, name, smaller(getattr(models, name)))
+pytestmark = pytest.mark.usefixtures("small_models")
 
 
 @pytest.fixture(scope="module")
