@@ -66,6 +66,7 @@ def _covered(runs: str) -> str:
 
 def log_factorial(n: Column) -> Column:
     """ln n! by Stirling's series at n + 8, less the factors in between; exact to about 12 digits."""
+    n = n.cast("double")  # the products below pass the largest long from n = 55,000 on
     z = n + F.lit(8.0)
     series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
     return series - F.log((n + 1) * (n + 2) * (n + 3) * (n + 4)) - F.log((n + 5) * (n + 6) * (n + 7))

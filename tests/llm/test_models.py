@@ -5,7 +5,7 @@ import re
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
-from math import comb
+from math import comb, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,13 @@ def test_quality_signals_and_bound(spark):
         assert abs(r.p - sum(comb(r.n, i) * 0.02**i * 0.98 ** (r.n - i) for i in range(r.k + 1))) < 1e-9
 
 
+def test_binomial_tail_of_many_trials(spark):
+    n, k, p = 2_000_000, 99_500, 0.05
+    terms = (lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(p) + (n - i) * log(1 - p) for i in range(k - 15_000, k + 1))
+    got = spark.createDataFrame([(k, n)], "k long, n long").select(binomial_tail(F.col("k"), F.col("n"), p)).first()[0]
+    assert abs(got - sum(map(exp, terms))) < 1e-6
+
+
 def test_certified_cutoffs_reject_symbols_but_not_good_texts(spark):
     plain = " ".join(f"w{i}" for i in range(30))
     marked = " ".join(f"w{i}%%%" for i in range(30))
