@@ -1,6 +1,7 @@
 """Point-in-time history checked against a direct per-runner computation in pandas."""
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -8,6 +9,7 @@ from conftest import data_dir
 
 from paddock import RUNNER_KEY
 from paddock.operators import history
+from paddock.session import reuse
 from paddock.sources.tables import latest_runners, race_rows, read_table
 
 
@@ -110,3 +112,11 @@ def test_asof_matches_window_form(spark):
     d = history.asof_distance(runners, races, day)
     cols = ["races_at_distance", "avg_rank_at_distance"]
     assert d.select(*RUNNER_KEY, *cols).exceptAll(full.select(*RUNNER_KEY, *cols)).count() == 0
+
+
+def test_kept_rows_take_little_room(spark):
+    rows = spark.range(100_000).selectExpr("id % 7 as a", "'the same text in each row' as b", "cast(null as double) as c")
+    kept = reuse(rows)
+    files = [f.removeprefix("file:") for f in kept.inputFiles()]
+    assert sum(map(os.path.getsize, files)) < 500_000 and kept.dtypes == rows.dtypes
+    assert kept.groupBy("a", "b", "c").count().count() == 7
