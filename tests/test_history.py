@@ -114,6 +114,16 @@ def test_asof_matches_window_form(spark):
     assert d.select(*RUNNER_KEY, *cols).exceptAll(full.select(*RUNNER_KEY, *cols)).count() == 0
 
 
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_newest_runners_lie_by_race(spark):
+    entries = spark.createDataFrame([], "race_date date, meet_code string, race_id int, horse_id string, final_rank int, "
+                                        "jk_no string, updated_at timestamp")
+    assert exchanges(latest_runners(entries).groupBy("race_date", "meet_code", "race_id").count()) == 1
+
+
 def test_kept_rows_take_little_room(spark):
     rows = spark.range(100_000).selectExpr("id % 7 as a", "'the same text in each row' as b", "cast(null as double) as c")
     kept = reuse(rows)
