@@ -118,6 +118,12 @@ def exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_starts_are_brought_together_once(spark):
+    runners = spark.createDataFrame([], "race_date date, meet_code string, race_id int, horse_id string, race_distance int, "
+                                        "final_rank int, finish_time double")
+    assert exchanges(history.horse_history(runners)) == 1
+
+
 def test_newest_runners_lie_by_race(spark):
     entries = spark.createDataFrame([], "race_date date, meet_code string, race_id int, horse_id string, final_rank int, "
                                         "jk_no string, updated_at timestamp")
