@@ -37,6 +37,12 @@ def test_blocks_give_every_point_near_neighbours(spark):
     assert (whole["_b"].to_numpy().reshape(-1, 3) == np.argsort(apart, axis=1)[:, :3]).all()
 
 
+def test_new_winners_do_not_depend_on_partitions(spark):
+    points = table(spark, 50, 1100).select("_row", "is_winner", "features")
+    made = [{tuple(r["features"]) for r in oversample.oversample(points.repartition(n, "_row")).where("synthetic").collect()} for n in (2, 7)]
+    assert made[0] == made[1] and len(made[0]) == 115
+
+
 def test_neighbours_are_exact_across_blocks(spark):
     x = np.random.default_rng(8).normal(size=(900, 8)) * [1, 1, 1, 1, 2, 2, 5, 5]
     x[:150] = x[0]
