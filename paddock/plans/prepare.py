@@ -100,8 +100,10 @@ def ratio_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Analysis rows with smoothed rates, popularity and category codes fitted on all rows."""
-    rows = reuse(field.smoothed_rates(analysis_rows(spark, tables_dir)))
+    """Keys, rank and basic features of all analysis rows, with category codes fitted on all of them."""
+    rows = field.smoothed_rates(analysis_rows(spark, tables_dir))
+    needed = {*RUNNER_KEY, "final_rank", "entry_number", *prepare.CATEGORY_COLUMNS, *prepare.BASIC_FEATURES}
+    rows = reuse(rows.select(*[c for c in rows.columns if c in needed]))
     return prepare.model_rows(rows, prepare.fit_codes(rows))
 
 

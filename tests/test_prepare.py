@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import prepare
+from paddock.operators.analysis import ANALYSIS_COLUMNS
+from paddock.plans import prepare as plans
+from paddock.session import reuse
 
 
 def test_median_matches_pandas_and_all_null_stays_null(spark):
@@ -67,6 +70,23 @@ def test_scaler_uses_population_deviation(spark):
     assert all(v[1] == 0.0 for v in out)
 
 
+@pytest.mark.parametrize("job", ["model_matrix", "standardize"])
+def test_jobs_keep_only_the_columns_they_read(spark, monkeypatch, job):
+    kinds = {"race_date": "date", "race_id": "int", "final_rank": "int", "is_winner": "int"} | dict.fromkeys(
+        ["meet_code", "horse_id", "horse_name", *prepare.CATEGORY_COLUMNS], "string")
+    rows = spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'double')}" for c in ANALYSIS_COLUMNS))
+    kept = []
+
+    def noting(df):
+        kept.extend(df.columns)
+        return reuse(df)
+    monkeypatch.setattr(plans, "reuse", noting)
+    for read in ("analysis_rows", "training_scan"):
+        monkeypatch.setattr(plans, read, lambda *_: rows)
+    assert getattr(plans, job)(spark, "").count() == 0
+    assert "race_date" in kept and not {"horse_name", "finish_time", "prev_3_avg_speed_mps"} & set(kept)
+
+
 def test_class_weights_balanced_and_fixed(spark):
     train = spark.createDataFrame([(1,), (0,), (0,), (0,), (0,), (1,), (0,)], "is_winner int")
     balanced = {r.is_winner: (r.rows, r.weight) for r in prepare.class_weights(train).collect()}
