@@ -81,7 +81,7 @@ def encode_fit(spark: SparkSession, tables_dir: str, split_date: str = "2025-01-
 
 def encode_apply(spark: SparkSession, tables_dir: str, split_date: str = "2025-01-01") -> DataFrame:
     """Fitted codes applied to rows from the split date on; unseen values fall back."""
-    rows = reuse(analysis_rows(spark, tables_dir))
+    rows = reuse(analysis_rows(spark, tables_dir).select(*RUNNER_KEY, *prepare.CATEGORY_COLUMNS))
     codes = prepare.fit_codes(rows.where(F.col("race_date") < F.lit(split_date).cast("date")))
     later = rows.where(F.col("race_date") >= F.lit(split_date).cast("date"))
     out = prepare.apply_codes(later, codes)
