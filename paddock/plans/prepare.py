@@ -113,15 +113,15 @@ def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*RUNNER_KEY, prepare.feature_array(prepare.BASIC_FEATURES).alias("features"))
 
 
-def _split_training_rows(spark: SparkSession, tables_dir: str, **scan) -> DataFrame:
-    rows = reuse(training_scan(spark, tables_dir, **scan))
-    return prepare.time_split(rows)
+def _split_training_rows(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
+    """Keys, rank and winner label of the training rows with their split."""
+    rows = reuse(training_scan(spark, tables_dir).select(*RUNNER_KEY, "final_rank", "is_winner"))
+    return prepare.time_split(rows, test_size)
 
 
 def time_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Training rows split by date; the boundary date goes wholly to test."""
-    rows = reuse(training_scan(spark, tables_dir))
-    return prepare.time_split(rows, test_size).select(*RUNNER_KEY, "split")
+    return _split_training_rows(spark, tables_dir, test_size).select(*RUNNER_KEY, "split")
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_scaler_uses_population_deviation(spark):
     assert all(v[1] == 0.0 for v in out)
 
 
-@pytest.mark.parametrize("job", ["encode_apply", "model_matrix", "standardize"])
+@pytest.mark.parametrize("job", ["encode_apply", "class_weights", "label_balance", "time_split", "model_matrix", "standardize"])
 def test_jobs_keep_only_the_columns_they_read(spark, monkeypatch, job):
     kinds = {"race_date": "date", "race_id": "int", "final_rank": "int", "is_winner": "int"} | dict.fromkeys(
         ["meet_code", "horse_id", "horse_name", *prepare.CATEGORY_COLUMNS], "string")
