@@ -81,7 +81,7 @@ def encode_fit(spark: SparkSession, tables_dir: str, split_date: str = "2025-01-
 
 def encode_apply(spark: SparkSession, tables_dir: str, split_date: str = "2025-01-01") -> DataFrame:
     """Fitted codes applied to rows from the split date on; unseen values fall back."""
-    rows = reuse(analysis_rows(spark, tables_dir).select(*RUNNER_KEY, *prepare.CATEGORY_COLUMNS))
+    rows = reuse(analysis_rows(spark, tables_dir, prepare.CATEGORY_COLUMNS).select(*RUNNER_KEY, *prepare.CATEGORY_COLUMNS))
     codes = prepare.fit_codes(rows.where(F.col("race_date") < F.lit(split_date).cast("date")))
     later = rows.where(F.col("race_date") >= F.lit(split_date).cast("date"))
     out = prepare.apply_codes(later, codes)
@@ -115,7 +115,8 @@ def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _split_training_rows(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Keys, rank and winner label of the training rows with their split."""
-    rows = reuse(training_scan(spark, tables_dir).select(*RUNNER_KEY, "final_rank", "is_winner"))
+    rows = training_scan(spark, tables_dir, columns=["final_rank", "is_winner", "prev_total_races"])
+    rows = reuse(rows.select(*RUNNER_KEY, "final_rank", "is_winner"))
     return prepare.time_split(rows, test_size)
 
 

@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 
 from paddock import RUNNER_KEY
-from paddock.operators import history
+from paddock.operators import analysis, history
 from paddock.session import reuse
 from paddock.sources.tables import latest_runners, race_rows, read_table
 
@@ -130,6 +130,23 @@ def test_newest_runners_lie_by_race(spark):
     assert exchanges(latest_runners(entries).groupBy("race_date", "meet_code", "race_id").count()) == 1
 
 
+def test_only_named_columns_are_carried_through_history(spark):
+    key = ["date_add(date'2024-01-01', int(id)) race_date", "'1' meet_code", "1 race_id"]
+
+    def table(given, columns):
+        known = [c.split()[-1] for c in given]
+        return spark.range(6).selectExpr(*given, *[f"double(id) {c}" for c in columns if c not in known])
+    runners = table([*key, "string(id % 2) horse_id", "string(id % 3) jk_no", "int(id % 3 + 1) final_rank"], analysis.ENTRY_COLUMNS)
+    races = table([*key, "1000 race_distance"], analysis.RACE_COLUMNS)
+    horses = table(["string(id) horse_id", "'수컷' gender"], ["age", "rank", "name", *analysis.HORSE_COLUMNS[4:]])
+    few = analysis.analysis_rows(runners, races, horses, columns=["prev_wins", "weather", "is_winner", "jockey_total_wins"])
+    assert few.columns == [*RUNNER_KEY, "weather", "jockey_total_wins", "is_winner", "prev_wins"]
+    assert "budam" not in few._jdf.queryExecution().toString()
+    whole = analysis.analysis_rows(runners, races, horses)
+    assert whole.columns == analysis.ANALYSIS_COLUMNS
+    assert few.count() == 6 and sorted(few.collect()) == sorted(whole.select(few.columns).collect())
+
+
 def test_kept_rows_take_little_room(spark):
     rows = spark.range(100_000).selectExpr("id % 7 as a", "'the same text in each row' as b", "cast(null as double) as c")
     kept = reuse(rows)

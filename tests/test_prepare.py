@@ -82,7 +82,7 @@ def test_jobs_keep_only_the_columns_they_read(spark, monkeypatch, job):
         return reuse(df)
     monkeypatch.setattr(plans, "reuse", noting)
     for read in ("analysis_rows", "training_scan"):
-        monkeypatch.setattr(plans, read, lambda *_: rows)
+        monkeypatch.setattr(plans, read, lambda *_, **__: rows)
     assert getattr(plans, job)(spark, "").count() == 0
     assert "race_date" in kept and not {"horse_name", "finish_time", "prev_3_avg_speed_mps"} & set(kept)
 
