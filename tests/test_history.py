@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from conftest import data_dir
 
-from paddock import RUNNER_KEY
+from paddock import RUNNER_KEY, session
 from paddock.operators import analysis, history
 from paddock.session import reuse
 from paddock.sources.tables import latest_runners, race_rows, read_table
@@ -124,6 +124,19 @@ def test_starts_are_brought_together_once(spark):
     assert exchanges(history.horse_history(runners)) == 1
 
 
+def test_tasks_grow_with_the_starts_and_change_no_row(spark, monkeypatch):
+    days = spark.range(200).selectExpr("date_add(date'2024-01-01', int(id div 20)) race_date", "string(id % 2) meet_code", "int(id % 3) race_id",
+                                       "string(id % 20) horse_id", "'1' jk_no", "1200 race_distance", "int(1 + id % 7) final_rank",
+                                       "70D + id % 5 finish_time", "timestamp'2025-01-01' updated_at")
+    few = history.horse_history(latest_runners(days)).collect()
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    runners = latest_runners(days)
+    many = history.horse_history(runners)
+    assert runners.rdd.getNumPartitions() == many.rdd.getNumPartitions() == 100
+    assert sorted(many.collect()) == sorted(few)
+
+
 def test_newest_runners_lie_by_race(spark):
     entries = spark.createDataFrame([], "race_date date, meet_code string, race_id int, horse_id string, final_rank int, "
                                         "jk_no string, updated_at timestamp")
