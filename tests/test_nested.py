@@ -3,7 +3,9 @@
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from paddock import session
 from paddock.operators import analysis
+from paddock.plans import features
 from paddock.sources.tables import latest_runners, race_rows, read_table
 
 
@@ -23,3 +25,14 @@ def test_flatten_round_trip(spark):
     assert back.exceptAll(horses).count() == 0
     missing = flat.join(horses, "horse_id", "left_anti").where(F.col("horse_horse_id").isNotNull()).count()
     assert missing == 0
+
+
+def test_many_horses_bring_bounded_tasks_and_the_same_rows(spark, monkeypatch):
+    tables = data_dir("sf0.001")
+    found = {job: job(spark, tables).collect() for job in (features.star_join, features.flatten_nested)}
+    monkeypatch.setattr(analysis, "BROADCAST_HORSES", 0)
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    for job, few in found.items():
+        many = job(spark, tables)
+        assert "hashpartitioning(horse_id" in many._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, many.collect())) == sorted(map(str, few))
