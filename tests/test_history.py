@@ -166,3 +166,29 @@ def test_kept_rows_take_little_room(spark):
     files = [f.removeprefix("file:") for f in kept.inputFiles()]
     assert sum(map(os.path.getsize, files)) < 500_000 and kept.dtypes == rows.dtypes
     assert kept.groupBy("a", "b", "c").count().count() == 7
+
+
+def test_people_counts_move_rows_once_and_change_no_value(spark, monkeypatch):
+    runners = reuse(spark.range(300).selectExpr(
+        "date_add(date'2024-01-01', int(id div 10)) race_date", "'1' meet_code", "int(id % 3) race_id", "string(id) horse_id",
+        "if(id % 11 = 0, null, string(id % 4)) jk_no", "if(id % 13 = 0, null, string(id % 5)) trainer_id", "int(1 + id % 3) final_rank"))
+    few = history.people_form(runners).collect()
+    monkeypatch.setattr(history, "BROADCAST_DAYS", 10)
+    many = history.people_form(runners)
+    assert exchanges(many) == 1
+    assert sorted(many.collect()) == sorted(few) and len(few) == 300
+    assert all(r["jockey_total_races"] == 0 for r, n in ((r, int(r["horse_id"])) for r in few) if n % 11 == 0)
+
+
+def test_wide_rows_stay_with_their_horse(spark, monkeypatch):
+    """Rows with history are moved for neither jockeys nor trainers, and not at all for people that no column names."""
+    monkeypatch.setattr(history, "BROADCAST_DAYS", 10)
+    tables = [read_table(spark, data_dir("sf0.001"), name) for name in ("race_entries", "races", "horses")]
+    given = latest_runners(tables[0]), race_rows(tables[1]), tables[2]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # by race day, by horse, and the table of horses
+        assert exchanges(analysis.analysis_rows(*given)) == 3
+        assert exchanges(analysis.analysis_rows(*given, columns=["prev_total_races"])) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
