@@ -10,7 +10,7 @@ from conftest import data_dir
 from paddock import RUNNER_KEY, session
 from paddock.operators import analysis, history
 from paddock.session import reuse
-from paddock.sources.tables import latest_runners, race_rows, read_table
+from paddock.sources.tables import latest_runners, leading_columns, race_rows, read_table
 
 
 def brute_force(runners: pd.DataFrame) -> pd.DataFrame:
@@ -192,3 +192,12 @@ def test_wide_rows_stay_with_their_horse(spark, monkeypatch):
         assert exchanges(analysis.analysis_rows(*given, columns=["prev_total_races"])) == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_columns_behind_the_wanted_ones_decide_nothing(spark):
+    rows = spark.range(40).selectExpr("date'2024-01-01' race_date", "'1' meet_code", "1 race_id", "string(id % 4) horse_id", "int(id % 3) final_rank",
+                                      "double(id % 5) finish_time", "double(-id) win_odds", "timestamp'2025-01-01' updated_at")
+    wanted = [*RUNNER_KEY, "final_rank", "finish_time"]
+    few = latest_runners(leading_columns(rows, wanted))
+    assert few.columns == [*wanted, "updated_at"]
+    assert sorted(few.select(wanted).collect()) == sorted(latest_runners(rows).select(wanted).collect())
