@@ -7,6 +7,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from paddock.plans import training
+from paddock.session import reuse
 
 
 pytestmark = pytest.mark.usefixtures("small_models")
@@ -99,3 +100,13 @@ def test_later_results_leave_a_fold_s_training_rows_alone(spark, tables, tmp_pat
     assert seen.keys() == before.keys()
     same = {last for last in before if seen[last] == before[last]}
     assert same == {last for last in before if last < change} != set(before)
+
+
+def test_only_rows_of_the_training_dates_are_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(training, "reuse", lambda rows: written.append(reuse(rows)) or written[-1])
+    start, end = training.TRAIN_RANGE
+    data, _ = training.training_split(spark, data_dir("sf0.001"), start, end)
+    assert data.count() > 0
+    for rows in written:
+        assert rows.where(f"race_date < '{start}' or race_date > '{end}'").isEmpty()
