@@ -1,4 +1,4 @@
-"""Forests fitted in parts."""
+"""Forests fitted in parts, and how training rows are partitioned."""
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,6 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from paddock.operators import models
+from paddock.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +44,9 @@ def test_a_regression_forest_in_parts_predicts_the_mean(rows, monkeypatch):
     assert [part.getNumTrees for part in forest.stages] == [3, 3]
     error = models.add_prediction(forest, rows, "p").agg(F.avg(F.abs(F.col("p") - F.col("label")))).first()[0]
     assert error < 0.1
+
+
+def test_few_rows_are_fitted_in_few_partitions(spark, rows, monkeypatch):
+    assert training.fit_frame(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(training, "FIT_ROWS", 200)
+    assert training.fit_frame(rows).rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
